@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.rules import Rules
-from orderlens.operators import enrich, profit
+from orderlens.operators import enrich, mart, metrics_reports, profit, reports
 from orderlens.sources.raw import RawTables, load_raw_tables
 
 # Parameters the jobs run with: recency is measured from a fixed date so that
@@ -112,3 +112,208 @@ def high_value_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.best_sellers(product_table(spark, data_dir), "total_sales", 5000)
+
+
+# --- reports over the profit mart --------------------------------------------
+
+
+def mart_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mart.mart_by_year(mart_table(spark, data_dir))
+
+
+def mart_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mart.mart_by_category(mart_table(spark, data_dir))
+
+
+def mart_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mart.mart_by_subcategory(mart_table(spark, data_dir))
+
+
+def mart_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mart.mart_by_customer(mart_table(spark, data_dir))
+
+
+def mart_by_customer_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mart.mart_by_customer_year(mart_table(spark, data_dir))
+
+
+def mart_by_year_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mart.mart_by_year_category(mart_table(spark, data_dir))
+
+
+def mart_by_customer_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mart.mart_by_customer_category(mart_table(spark, data_dir))
+
+
+def mart_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mart.mart_yearly_summary(mart_table(spark, data_dir))
+
+
+def mart_category_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mart.mart_category_comparison(mart_table(spark, data_dir))
+
+
+def mart_category_year_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mart.mart_category_year_reach(mart_table(spark, data_dir))
+
+
+def mart_subcategory_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mart.mart_subcategory_reach(mart_table(spark, data_dir))
+
+
+def top_profit_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mart.top_profit_combinations(mart_table(spark, data_dir))
+
+
+def mart_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mart.mart_top_customers(mart_table(spark, data_dir))
+
+
+# --- reports over the customer and product metric tables ---------------------
+
+
+def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics_reports.segment_distribution(customer_table(spark, data_dir))
+
+
+def activity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics_reports.activity_distribution(customer_table(spark, data_dir))
+
+
+def segment_activity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics_reports.segment_activity_matrix(customer_table(spark, data_dir))
+
+
+def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics_reports.segment_summary(customer_table(spark, data_dir))
+
+
+def category_product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics_reports.category_product_summary(product_table(spark, data_dir))
+
+
+def margin_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics_reports.margin_distribution(product_table(spark, data_dir))
+
+
+def subcategory_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics_reports.subcategory_profitability(product_table(spark, data_dir))
+
+
+def performance_flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics_reports.performance_flag_summary(product_table(spark, data_dir))
+
+
+def top_products_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics_reports.top_products_by_sales(product_table(spark, data_dir))
+
+
+# --- reports over enriched lines --------------------------------------------
+
+
+def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.customer_summary(enriched_lines(spark, data_dir))
+
+
+def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.customer_order_summary(enriched_lines(spark, data_dir))
+
+
+def subcategory_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.subcategory_summary(enriched_lines(spark, data_dir))
+
+
+def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.country_summary(enriched_lines(spark, data_dir))
+
+
+def yearly_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.yearly_customer_activity(enriched_lines(spark, data_dir))
+
+
+def customer_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.customer_loyalty(enriched_lines(spark, data_dir))
+
+
+def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.category_performance(enriched_lines(spark, data_dir))
+
+
+def subcategory_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.subcategory_performance(enriched_lines(spark, data_dir))
+
+
+def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_trends(enriched_lines(spark, data_dir))
+
+
+def seasonal_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.seasonal_performance(enriched_lines(spark, data_dir))
+
+
+def country_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.country_performance(enriched_lines(spark, data_dir))
+
+
+def market_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.market_penetration(enriched_lines(spark, data_dir))
+
+
+def margin_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.margin_analysis(enriched_lines(spark, data_dir))
+
+
+def cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cross_sell(enriched_lines(spark, data_dir))
+
+
+def trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.trend_summary(enriched_lines(spark, data_dir))
+
+
+def profitability_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.profitability_counts(enriched_lines(spark, data_dir))
+
+
+def yearly_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.yearly_date_range(enriched_lines(spark, data_dir))
+
+
+def order_profit_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.order_profit_listing(enriched_lines(spark, data_dir))
+
+
+def top_orders_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_orders_by_sales(enriched_lines(spark, data_dir))
+
+
+def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_customers(enriched_lines(spark, data_dir))
+
+
+def top_products_by_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_products_by_profit(enriched_lines(spark, data_dir))
+
+
+def distinct_order_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.distinct_order_customers(enriched_lines(spark, data_dir))
+
+
+def distinct_order_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.distinct_order_products(enriched_lines(spark, data_dir))
+
+
+def top_performers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_performers(enriched_lines(spark, data_dir))
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.customer_lifetime_value(enriched_lines(spark, data_dir), JOB_RULES)
+
+
+def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.executive_summary(enriched_lines(spark, data_dir), year=2023)
+
+
+def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.table_preview(raw_tables(spark, data_dir).orders, n=20)
