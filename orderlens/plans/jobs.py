@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.rules import Rules
-from orderlens.operators import enrich, mart, metrics_reports, profit, reports
+from orderlens.operators import enrich, mart, metrics_reports, profit, reports, trends
 from orderlens.sources.raw import RawTables, load_raw_tables
 
 # Parameters the jobs run with: recency is measured from a fixed date so that
@@ -317,3 +317,30 @@ def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.table_preview(raw_tables(spark, data_dir).orders, n=20)
+
+
+# --- growth, ranking and cohort reports -------------------------------------
+
+
+def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.yoy_growth(enriched_lines(spark, data_dir))
+
+
+def customer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.customer_ranking(enriched_lines(spark, data_dir))
+
+
+def product_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.product_moving_average(enriched_lines(spark, data_dir))
+
+
+def top_ranked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.top_ranked_customers(enriched_lines(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.cohort_retention(enriched_lines(spark, data_dir))
+
+
+def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.customer_concentration(enriched_lines(spark, data_dir))
