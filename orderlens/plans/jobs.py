@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.rules import Rules
-from orderlens.operators import enrich, mart, metrics_reports, profit, reports, trends
-from orderlens.sources.raw import RawTables, load_raw_tables
+from orderlens.operators import approx, enrich, mart, metrics_reports, profit, quality, reports, trends
+from orderlens.sources.raw import RawTables, load_raw_tables, read_table
 
 # Parameters the jobs run with: recency is measured from a fixed date so that
 # reruns give the same tables.
@@ -344,3 +344,101 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.customer_concentration(enriched_lines(spark, data_dir))
+
+
+# --- approximate reports ----------------------------------------------------------
+
+
+def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_monthly_active_customers(enriched_lines(spark, data_dir))
+
+
+def approx_country_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_country_reach(enriched_lines(spark, data_dir))
+
+
+def approx_customer_profit_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_customer_profit_quartiles(enriched_lines(spark, data_dir))
+
+
+# --- data-quality checks and validation suites ---------------------------------------
+
+DATE_YEARS = (2020, 2025)
+
+
+def _profit_reports(enriched: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "yearly_profit": profit.yearly_profit(enriched),
+        "category_profit": profit.category_profit(enriched),
+        "customer_profit": profit.customer_profit(enriched),
+        "customer_yearly_profit": profit.customer_yearly_profit(enriched),
+        "profit_mart_build": profit.profit_aggregations(enriched),
+    }
+
+
+def dq_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return quality.dq_referential_integrity(raw.orders, raw.customers, "customer_id", "customer").unionByName(
+        quality.dq_referential_integrity(raw.orders, raw.products, "product_id", "product")
+    )
+
+
+def dq_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return (
+        quality.dq_key_uniqueness(raw.customers, "customer_sheet", "customer_id")
+        .unionByName(quality.dq_key_uniqueness(raw.products, "product_catalog", "product_id"))
+        .unionByName(quality.dq_key_uniqueness(raw.orders, "order_records", "order_id"))
+    )
+
+
+def dq_metric_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dq_metric_bounds(customer_table(spark, data_dir), product_table(spark, data_dir))
+
+
+def dq_date_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dq_date_validity(
+        enriched_lines(spark, data_dir), read_table(spark, data_dir, "order_records"), DATE_YEARS
+    )
+
+
+def dq_reconcile_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    enriched = enriched_lines(spark, data_dir)
+    return quality.dq_reconcile_report_totals(enriched, _profit_reports(enriched))
+
+
+def validate_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return quality.validate_raw_tables(
+        spark, {"customers": raw.customers, "products": raw.products, "orders": raw.orders}
+    )
+
+
+def validate_customer_product_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validate_customer_product_metrics(
+        customer_table(spark, data_dir), product_table(spark, data_dir), JOB_RULES
+    )
+
+
+def validate_enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    enriched = enrich.enriched_orders(raw.orders, raw.customers, raw.products)
+    return quality.validate_enriched_orders(raw.orders, enriched, raw.customers, raw.products)
+
+
+def validate_profit_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    enriched = enriched_lines(spark, data_dir)
+    return quality.validate_profit_mart(enriched, profit.profit_aggregations(enriched))
+
+
+def validate_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    enriched = enriched_lines(spark, data_dir)
+    return quality.validate_sql_reports(
+        enriched,
+        read_table(spark, data_dir, "order_records"),
+        _profit_reports(enriched),
+        reports.customer_summary(enriched),
+        trends.top_ranked_customers(enriched),
+        reports.yearly_date_range(enriched),
+        DATE_YEARS,
+    )
