@@ -13,7 +13,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.rules import Rules
-from orderlens.operators import approx, enrich, mart, metrics_reports, profit, quality, reports, trends
+from orderlens.operators import (
+    affinity,
+    approx,
+    customer_scores,
+    enrich,
+    mart,
+    metrics_reports,
+    profit,
+    quality,
+    reports,
+    trends,
+)
 from orderlens.sources.raw import RawTables, load_raw_tables, read_table
 
 # Parameters the jobs run with: recency is measured from a fixed date so that
@@ -442,3 +453,36 @@ def validate_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         reports.yearly_date_range(enriched),
         DATE_YEARS,
     )
+
+
+# --- catalog, scores and affinity ----------------------------------------------------
+
+
+def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register raw and derived tables under fixed names; report each view's row count through SQL."""
+    from orderlens.sources.views import DERIVED_VIEW_NAMES, RAW_VIEW_NAMES, register_raw_views, register_views
+
+    raw = raw_tables(spark, data_dir)
+    register_raw_views(spark, data_dir, raw)
+    enriched = enrich.enriched_orders(raw.orders, raw.customers, raw.products)
+    register_views(
+        {
+            "enriched_customers": enrich.customer_metrics(raw.orders, raw.customers, JOB_RULES),
+            "enriched_products": enrich.product_performance(raw.orders, raw.products, JOB_RULES),
+            "enriched_orders": enriched,
+            "profit_aggregations": profit.profit_aggregations(enriched),
+        }
+    )
+    query = " UNION ALL ".join(
+        f"SELECT '{name}' AS view_name, count(*) AS row_count FROM {name}" for name in RAW_VIEW_NAMES + DERIVED_VIEW_NAMES
+    )
+    return spark.sql(query)
+
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return customer_scores.rfm_scores(raw.orders, raw.customers, JOB_RULES)
+
+
+def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return affinity.product_affinity(enriched_lines(spark, data_dir))
