@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.functions.rules import Rules
 from orderlens.operators import (
@@ -486,3 +487,25 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.product_affinity(enriched_lines(spark, data_dir))
+
+
+# --- file formats -----------------------------------------------------------------------
+
+
+def file_format_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the raw tables as workbooks, JSON arrays and CSV files, read them back and compare."""
+    from orderlens.plans.round_trip import file_format_round_trip as round_trip
+    from orderlens.plans.round_trip import scratch_folder
+    from orderlens.sources.schemas import CUSTOMER_SHEET_SCHEMA, ORDER_RECORDS_SCHEMA, PRODUCT_CATALOG_SCHEMA
+
+    def as_declared(name, schema):
+        df = read_table(spark, data_dir, name)
+        return df.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields))
+
+    return round_trip(
+        spark,
+        as_declared("customer_sheet", CUSTOMER_SHEET_SCHEMA),
+        as_declared("product_catalog", PRODUCT_CATALOG_SCHEMA),
+        as_declared("order_records", ORDER_RECORDS_SCHEMA),
+        scratch_folder(spark, "file-round-trip"),
+    )
