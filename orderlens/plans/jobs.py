@@ -509,3 +509,39 @@ def file_format_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         as_declared("order_records", ORDER_RECORDS_SCHEMA),
         scratch_folder(spark, "file-round-trip"),
     )
+
+
+# --- incremental and streaming ----------------------------------------------------------
+
+INGEST_FILES_PER_RUN = 10_000
+
+
+def order_ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the landing files in arrival order, a bounded number per run, until none is pending."""
+    from orderlens.plans.incremental import OrderIngest
+    from orderlens.plans.round_trip import scratch_folder
+
+    ingest = OrderIngest(spark, scratch_folder(spark, "order-ingest"))
+    ingest.run(read_table(spark, data_dir, "order_records"), INGEST_FILES_PER_RUN)
+    return ingest.table()
+
+
+def stream_customer_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the order files of a folder and report each customer's last order date."""
+    from orderlens.plans.round_trip import scratch_folder
+    from orderlens.streaming.trends import customer_recency_table, order_stream, run_customer_recency
+
+    state = scratch_folder(spark, "stream-customer-recency")
+    run_customer_recency(order_stream(spark, data_dir), state)
+    return customer_recency_table(spark, state, JOB_RULES.as_of)
+
+
+def stream_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the order files of a folder, enrich them and keep monthly trends."""
+    from orderlens.plans.round_trip import scratch_folder
+    from orderlens.streaming.trends import monthly_trends_table, order_stream, run_monthly_trends
+
+    raw = raw_tables(spark, data_dir)
+    state = scratch_folder(spark, "stream-monthly-trends")
+    run_monthly_trends(order_stream(spark, data_dir), raw.customers, raw.products, state)
+    return monthly_trends_table(spark, state)
