@@ -35,12 +35,14 @@ from orderlens.sources.schemas import (
 )
 
 
-def enriched_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def enriched_orders(
+    orders: DataFrame, customers: DataFrame, products: DataFrame, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Order lines joined to every customer and product row of equal ID.
 
     Lines with a NULL or unmatched ID drop; a key listed twice yields two rows.
     ``profit`` is rounded per line; ``order_year`` and ``order_month`` come
-    from ``order_date``.
+    from ``order_date``.  Order columns named in ``carry`` are kept at the end.
     """
     require_columns(orders, ORDER_LINE_COLUMNS, "order lines")
     require_columns(customers, CUSTOMER_COLUMNS, "customers")
@@ -65,6 +67,7 @@ def enriched_orders(orders: DataFrame, customers: DataFrame, products: DataFrame
         F.month("order_date").alias("order_month"),
         "source_file",
         "received_at",
+        *carry,
     )
 
 
