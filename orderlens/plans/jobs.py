@@ -545,3 +545,14 @@ def stream_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     state = scratch_folder(spark, "stream-monthly-trends")
     run_monthly_trends(order_stream(spark, data_dir), raw.customers, raw.products, state)
     return monthly_trends_table(spark, state)
+
+
+# --- full rebuild ----------------------------------------------------------------------
+
+
+def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild every table and report into a new run folder and publish it."""
+    from orderlens.plans.refresh import nightly_refresh as rebuild
+    from orderlens.plans.round_trip import scratch_folder
+
+    return rebuild(spark, data_dir, scratch_folder(spark, "warehouse"), JOB_RULES)
