@@ -40,8 +40,13 @@ TABLE_FILES = {
 
 
 def parse_iso_date(text: Column) -> Column:
-    """Date of an exact ``yyyy-MM-dd`` text, else NULL (never an error)."""
-    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
+    """Date of an exact ``yyyy-MM-dd`` text, else NULL (never an error).
+
+    The pattern admits only the exact shape; the cast then rejects impossible
+    dates such as 2022-02-30.  A cast is a plain parser, much cheaper per row
+    than a pattern-based ``to_date``.
+    """
+    return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
 
 
 def type_customers(raw: DataFrame) -> DataFrame:
