@@ -1,0 +1,62 @@
+"""Joins that spread hot keys over many tasks.
+
+One customer can own a tenth (or more) of all order lines.  In a sort-merge
+join every line of that customer would land in one task.  ``frequent_values``
+finds the keys that hold at least ``min_share`` of the rows -- at most
+``1 / min_share`` keys, whatever the data size -- and ``salted_join`` spreads
+the lines of those keys over ``splits`` salt values while repeating only
+those keys' dimension rows once per salt.  Other keys join as usual with salt
+0, so the input is scanned once and the extra dimension rows are bounded by
+``splits / min_share`` keys' worth.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALT_SPLITS = 32
+
+
+def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) -> dict[str, list]:
+    """Per column, the non-NULL values found in at least ``min_share`` of the rows.
+
+    The row count comes first (for Parquet input it is read from file
+    footers), then one aggregation over all listed columns keeps the values
+    above the threshold; at most ``1 / min_share`` values per column qualify.
+    """
+    total = df.count()
+    found: dict[str, list] = {c: [] for c in columns}
+    if total == 0 or not columns:
+        return found
+    threshold = max(1, int(total * min_share))
+    pairs = None
+    for c in columns:
+        part = df.select(F.lit(c).alias("_column"), F.col(c).cast("string").alias("_value")).where(F.col("_value").isNotNull())
+        pairs = part if pairs is None else pairs.unionByName(part)
+    counts = pairs.groupBy("_column", "_value").agg(F.count(F.lit(1)).alias("_n"))
+    for row in counts.where(F.col("_n") >= threshold).select("_column", "_value").collect():
+        found[row[0]].append(row[1])
+    return found
+
+
+def salted_join(
+    fact: DataFrame, dimension: DataFrame, key: str, hot: list, splits: int = SALT_SPLITS, spread: Sequence[str] = ()
+) -> DataFrame:
+    """Inner join on ``key``; lines of ``hot`` keys are spread over ``splits`` salts.
+
+    ``spread`` names the fact columns hashed to pick a line's salt (all fact
+    columns when empty); the hash is deterministic, so a retried task sends
+    each line to the same salt.
+    """
+    if not hot:
+        return fact.join(dimension, key, "inner")
+    is_hot = F.col(key).isin(hot)
+    hashed = [F.col(c) for c in (spread or fact.columns)]
+    fact_salt = F.when(is_hot, F.pmod(F.xxhash64(*hashed), F.lit(splits))).otherwise(F.lit(0)).cast("int")
+    dim_salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(splits - 1))).otherwise(F.array(F.lit(0)))
+    salted_fact = fact.withColumn("_salt", fact_salt)
+    salted_dim = dimension.withColumn("_salt", F.explode(dim_salts))
+    return salted_fact.join(salted_dim, [key, "_salt"], "inner").drop("_salt")

@@ -31,6 +31,8 @@ from orderlens.sources.raw import RawTables, load_raw_tables, read_table
 # Parameters the jobs run with: recency is measured from a fixed date so that
 # reruns give the same tables.
 JOB_RULES = Rules(as_of=dt.date(2025, 1, 1))
+# IDs holding at least this share of all order lines are joined map-side.
+HOT_KEY_SHARE = 0.01
 
 
 def raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
@@ -39,7 +41,7 @@ def raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
 
 def enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_tables(spark, data_dir)
-    return enrich.enriched_orders(raw.orders, raw.customers, raw.products)
+    return enrich.enriched_orders(raw.orders, raw.customers, raw.products, hot_share=HOT_KEY_SHARE)
 
 
 def customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,7 +436,7 @@ def validate_customer_product_metrics(spark: SparkSession, data_dir: str) -> Dat
 
 def validate_enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_tables(spark, data_dir)
-    enriched = enrich.enriched_orders(raw.orders, raw.customers, raw.products)
+    enriched = enrich.enriched_orders(raw.orders, raw.customers, raw.products, hot_share=HOT_KEY_SHARE)
     return quality.validate_enriched_orders(raw.orders, enriched, raw.customers, raw.products)
 
 
@@ -465,7 +467,7 @@ def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
     raw = raw_tables(spark, data_dir)
     register_raw_views(spark, data_dir, raw)
-    enriched = enrich.enriched_orders(raw.orders, raw.customers, raw.products)
+    enriched = enrich.enriched_orders(raw.orders, raw.customers, raw.products, hot_share=HOT_KEY_SHARE)
     register_views(
         {
             "enriched_customers": enrich.customer_metrics(raw.orders, raw.customers, JOB_RULES),

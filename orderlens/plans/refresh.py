@@ -176,7 +176,13 @@ def current_run(warehouse: str) -> str | None:
 
 
 def nightly_refresh(
-    spark: SparkSession, data_dir: str, warehouse: str, rules: Rules, run: str | None = None, parallel_jobs: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str,
+    rules: Rules,
+    run: str | None = None,
+    parallel_jobs: int = 4,
+    hot_share: float | None = 0.01,
 ) -> DataFrame:
     """Rebuild every table from the landing data; returns (table_name, row_count) per report of the new run.
 
@@ -193,7 +199,7 @@ def nightly_refresh(
     orders = stored("raw_tables_load", raw.orders)
     customers_raw, products_raw = raw.customers, raw.products
     typed = RawTables(customers=customers_raw, products=products_raw, orders=orders)
-    enriched = stored("enriched_orders_build", enrich.enriched_orders(orders, customers_raw, products_raw))
+    enriched = stored("enriched_orders_build", enrich.enriched_orders(orders, customers_raw, products_raw, hot_share=hot_share))
     core = Core(
         raw=typed,
         raw_orders=read_table(spark, data_dir, "order_records"),

@@ -60,3 +60,23 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     shuffled = enrich.enriched_orders(raw.orders.repartition(13), raw.customers.repartition(3), raw.products.repartition(2))
     for report in (profit.profit_aggregations, reports.category_performance, trends.customer_ranking, trends.product_moving_average):
         assert _rows(report(base)) == _rows(report(shuffled.orderBy(F.rand(5))))
+
+
+def test_salted_join_matches_plain_join_and_spreads_hot_keys(spark):
+    from orderlens.functions.skew import SALT_SPLITS, frequent_values, salted_join
+
+    # one made-up key owns half of the lines; the dimension lists it twice
+    fact = spark.createDataFrame(
+        [(i, "hot" if i % 2 == 0 else f"k{i % 50}", i * 1.5) for i in range(4000)] + [(9999, None, 0.0)],
+        "line long, key string, amount double",
+    )
+    dim = spark.createDataFrame(
+        [("hot", "H1"), ("hot", "H2")] + [(f"k{i}", f"N{i}") for i in range(50)] + [(None, "nobody")],
+        "key string, label string",
+    )
+    hot = frequent_values(fact, ["key"], 0.1)["key"]
+    assert hot == ["hot"]
+    salted = salted_join(fact, dim, "key", hot, spread=["line"])
+    assert _rows(salted.select("line", "key", "amount", "label")) == _rows(fact.join(dim, "key").select("line", "key", "amount", "label"))
+    salts = fact.where(F.col("key") == "hot").select(F.pmod(F.xxhash64("line"), F.lit(SALT_SPLITS)).alias("s")).distinct().count()
+    assert salts == SALT_SPLITS
