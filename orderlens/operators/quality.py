@@ -237,6 +237,59 @@ def dq_rank_order(ranked: DataFrame, rank: str, measure: str) -> DataFrame:
     return flagged.agg(F.count_if("rises").cast("bigint").alias("measured"))
 
 
+# --- landing checks ----------------------------------------------------------------
+
+
+def dq_repeated_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table: rows, distinct rows and exact repeats (rows beyond the first of each distinct row)."""
+    frames = []
+    for name, df in tables.items():
+        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        frames.append(
+            per_row.agg(
+                F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
+                F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
+            ).select(
+                F.lit(name).alias("table_name"),
+                "row_count",
+                "distinct_rows",
+                (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows"),
+                (F.col("row_count") == F.col("distinct_rows")).alias("passed"),
+            )
+        )
+    return _union(frames)
+
+
+def dq_late_arrivals(orders: DataFrame, late_days: int = 30) -> DataFrame:
+    """Per order month: lines, lines received more than ``late_days`` after the order date, and the longest lag."""
+    lag = F.datediff(F.to_date("received_at"), F.col("order_date"))
+    return orders.groupBy(F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(lag > late_days).alias("late_lines"),
+        F.max(lag).alias("max_lag_days"),
+    )
+
+
+def dq_sheet_conflicts(customers: DataFrame, products: DataFrame) -> DataFrame:
+    """IDs listed more than once in a sheet, with how many different listings they have."""
+
+    def conflicts(df: DataFrame, key: str, kind: str) -> DataFrame:
+        others = [c for c in df.columns if c != key]
+        grouped = df.groupBy(key).agg(
+            F.count(F.lit(1)).alias("listed_rows"),
+            F.count_distinct(F.struct(*others)).alias("distinct_versions"),
+        )
+        return grouped.where(F.col("listed_rows") > 1).select(
+            F.lit(kind).alias("key_kind"),
+            F.col(key).alias("key_id"),
+            "listed_rows",
+            "distinct_versions",
+            (F.col("distinct_versions") > 1).alias("conflicting"),
+        )
+
+    return conflicts(customers, "customer_id", "customer").unionByName(conflicts(products, "product_id", "product"))
+
+
 # --- validation suites -----------------------------------------------------------
 
 RAW_REQUIRED = {
@@ -480,3 +533,28 @@ DQ_METRIC_BOUNDS_SQL = (
         + [_bounds_sql("prod", "profit_margin", "profit_margin BETWEEN -100 AND 1000 AND NOT isnan(profit_margin)")]
     )
 )
+
+DQ_REPEATED_ROWS_SQL = """SELECT 'customer_sheet' AS table_name, (SELECT count(*) FROM customer_sheet) AS row_count,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM customer_sheet)) AS distinct_rows,
+       (SELECT count(*) FROM customer_sheet) - (SELECT count(*) FROM (SELECT DISTINCT * FROM customer_sheet)) AS repeated_rows,
+       (SELECT count(*) FROM customer_sheet) = (SELECT count(*) FROM (SELECT DISTINCT * FROM customer_sheet)) AS passed
+UNION ALL SELECT 'product_catalog', (SELECT count(*) FROM product_catalog), (SELECT count(*) FROM (SELECT DISTINCT * FROM product_catalog)),
+       (SELECT count(*) FROM product_catalog) - (SELECT count(*) FROM (SELECT DISTINCT * FROM product_catalog)),
+       (SELECT count(*) FROM product_catalog) = (SELECT count(*) FROM (SELECT DISTINCT * FROM product_catalog))
+UNION ALL SELECT 'order_records', (SELECT count(*) FROM order_records), (SELECT count(*) FROM (SELECT DISTINCT * FROM order_records)),
+       (SELECT count(*) FROM order_records) - (SELECT count(*) FROM (SELECT DISTINCT * FROM order_records)),
+       (SELECT count(*) FROM order_records) = (SELECT count(*) FROM (SELECT DISTINCT * FROM order_records))"""
+
+DQ_LATE_ARRIVALS_SQL = f"""WITH {TYPED_ORDER_LINES_CTE}
+SELECT CAST(year(order_date) AS INTEGER) AS order_year, CAST(month(order_date) AS INTEGER) AS order_month, count(*) AS lines,
+       count(*) FILTER (WHERE date_diff('day', order_date, CAST(received_at AS DATE)) > 30) AS late_lines,
+       CAST(max(date_diff('day', order_date, CAST(received_at AS DATE))) AS INTEGER) AS max_lag_days
+FROM typed_lines GROUP BY 1, 2"""
+
+DQ_SHEET_CONFLICTS_SQL = """SELECT 'customer' AS key_kind, customer_id AS key_id, count(*) AS listed_rows,
+       count(DISTINCT (customer_name, country)) AS distinct_versions, count(DISTINCT (customer_name, country)) > 1 AS conflicting
+FROM customer_sheet GROUP BY customer_id HAVING count(*) > 1
+UNION ALL
+SELECT 'product', product_id, count(*), count(DISTINCT (product_name, category, sub_category)),
+       count(DISTINCT (product_name, category, sub_category)) > 1
+FROM product_catalog GROUP BY product_id HAVING count(*) > 1"""

@@ -421,6 +421,22 @@ def dq_reconcile_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dq_reconcile_report_totals(enriched, _profit_reports(enriched))
 
 
+def dq_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact repeated rows in each landing table, as received."""
+    return quality.dq_repeated_rows({name: read_table(spark, data_dir, name) for name in ("customer_sheet", "product_catalog", "order_records")})
+
+
+def dq_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order month, how many lines arrived more than 30 days after the order date."""
+    return quality.dq_late_arrivals(raw_tables(spark, data_dir).orders, late_days=30)
+
+
+def dq_sheet_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer and product IDs listed more than once, and whether the listings differ."""
+    raw = raw_tables(spark, data_dir)
+    return quality.dq_sheet_conflicts(raw.customers, raw.products)
+
+
 def validate_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_tables(spark, data_dir)
     return quality.validate_raw_tables(

@@ -129,6 +129,8 @@ def report_builders(rules: Rules, year: int = 2023, years: tuple[int, int] = (20
             "dq_metric_bounds": lambda c: quality.dq_metric_bounds(c.customers, c.products),
             "dq_date_validity": lambda c: quality.dq_date_validity(c.enriched, c.raw_orders, years),
             "dq_reconcile_report_totals": lambda c: quality.dq_reconcile_report_totals(c.enriched, _profit_reports(c)),
+            "dq_late_arrivals": lambda c: quality.dq_late_arrivals(c.raw.orders),
+            "dq_sheet_conflicts": lambda c: quality.dq_sheet_conflicts(c.raw.customers, c.raw.products),
         }
     )
     return builders
