@@ -12,7 +12,7 @@
 5. the global position is offset + local row number + 1.
 
 Ranks with ties come from the first and last position of each value, joined
-back on the value (a hot value is handled by adaptive skew-join splitting).
+back on the value; a value shared by many rows is spread over salted tasks.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.lineage import materialize
+from orderlens.functions.skew import frequent_values, salted_join
 
 _LOCAL_BITS = 33
 
@@ -47,17 +48,21 @@ def with_global_positions(df: DataFrame, order: list[Column]) -> DataFrame:
     )
 
 
-def with_value_ranks(positioned: DataFrame, value: str) -> DataFrame:
+def with_value_ranks(positioned: DataFrame, value: str, hot_share: float = 0.01) -> DataFrame:
     """Add ``_rank_asc`` (1 + rows with a lower value) and ``_rank_desc`` (1 + rows with a higher value).
 
     ``positioned`` must carry ``_pos`` and ``_n`` from an ascending order on
-    ``value`` with NULLs first, so NULL counts as the lowest value.
+    ``value`` with NULLs first, so NULL counts as the lowest value.  Each row
+    gets the first and last position of its value; a value shared by at least
+    ``hot_share`` of the rows is spread over salted tasks in that join.
     """
-    bounds = positioned.groupBy(value).agg(F.min("_pos").alias("_first"), F.max("_pos").alias("_last"))
-    joined = positioned.join(bounds, positioned[value].eqNullSafe(bounds[value])).drop(bounds[value])
+    keyed = positioned.withColumn("_vkey", F.coalesce(F.col(value).cast("string"), F.lit("NULL")))
+    bounds = keyed.groupBy("_vkey").agg(F.min("_pos").alias("_first"), F.max("_pos").alias("_last"))
+    hot = frequent_values(keyed, ["_vkey"], hot_share)["_vkey"]
+    joined = salted_join(keyed, bounds, "_vkey", hot, spread=["_pos"])
     return joined.withColumns(
         {"_rank_asc": F.col("_first"), "_rank_desc": F.col("_n") - F.col("_last") + 1}
-    ).drop("_first", "_last")
+    ).drop("_first", "_last", "_vkey")
 
 
 def ntile_of_position(pos: Column, n: Column, tiles: int) -> Column:
