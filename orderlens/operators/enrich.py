@@ -86,6 +86,27 @@ def enriched_orders(
     )
 
 
+def order_date_parts(orders: DataFrame) -> DataFrame:
+    """Add ``order_year`` and ``order_month`` (1-12) from ``order_date``; NULL when the date is NULL."""
+    return orders.withColumns({"order_year": F.year("order_date"), "order_month": F.month("order_date")})
+
+
+def round_profit(orders: DataFrame) -> DataFrame:
+    """Replace ``profit`` by its value rounded half away from zero to two decimals."""
+    return orders.withColumn("profit", r2("profit").cast(LINE_PROFIT))
+
+
+def profit_margin(totals: DataFrame, profit: str = "total_profit", sales: str = "total_sales") -> DataFrame:
+    """Add ``profit_margin = r2(profit / sales * 100)``; NULL for zero or NULL sales.
+
+    The totals are read as two-decimal amounts, as the metric tables store them.
+    """
+    cents = "decimal(18,2)"
+    return totals.withColumn(
+        "profit_margin", margin_percent(F.col(profit).cast(cents), F.col(sales).cast(cents), 2, 2)
+    )
+
+
 def customer_recency(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per customer ID: the latest order date and the days since it."""
     return (

@@ -164,6 +164,43 @@ def dq_date_validity(
     )
 
 
+def dq_business_rules(orders: DataFrame, table: str = "orders") -> DataFrame:
+    """Lines with negative sales or a quantity of zero or less (zero sales are allowed; NULLs not counted)."""
+    return _counts_to_rows(
+        orders,
+        table,
+        [("negative_sales", "sales", F.col("sales") < 0), ("nonpositive_quantity", "quantity", F.col("quantity") <= 0)],
+    )
+
+
+def dq_row_counts(source: DataFrame, derived: DataFrame, table: str = "enriched") -> DataFrame:
+    """Rows of ``derived`` minus rows of ``source``; passes at zero."""
+    d = derived.agg(F.count(F.lit(1)).alias("d")).withColumn("_k", F.lit(1))
+    s = source.agg(F.count(F.lit(1)).alias("s")).withColumn("_k", F.lit(1))
+    # two single-row counts
+    return d.join(s, "_k").select(
+        F.lit(table).alias("table_name"),
+        F.lit("row_count_match").alias("check_name"),
+        F.lit(None).cast("string").alias("column_name"),
+        (F.col("d") - F.col("s")).cast("bigint").alias("measured"),
+    ).withColumn("passed", F.col("measured") == 0)
+
+
+def dq_derived_metric(df: DataFrame, table: str, check: str, column: str, formula: Column, tolerance: float, where: Column | None = None) -> DataFrame:
+    """Rows where a stored ratio differs from its recomputation by more than ``tolerance`` (NULL counts)."""
+    bad = F.coalesce(F.abs(F.col(column) - formula) > tolerance, F.lit(True))
+    if where is not None:
+        bad = where & bad
+    return _counts_to_rows(df, table, [(check, column, bad)])
+
+
+def dq_segment_consistency(cust: DataFrame, rules: Rules = DEFAULT_RULES, table: str = "customers") -> DataFrame:
+    """Customers whose value segment is NULL or disagrees with the thresholds applied to total sales."""
+    seg = F.col("customer_segment")
+    bad = seg.isNull() | (seg != customer_segment(F.col("total_sales"), rules))
+    return _counts_to_rows(cust, table, [("segment_mismatch", "customer_segment", bad)])
+
+
 # --- reconciliation ------------------------------------------------------------
 
 
@@ -318,27 +355,25 @@ def validate_raw_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) ->
 
 def validate_customer_product_metrics(cust: DataFrame, prod: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Completeness, recomputed ratios and segment labels of the metric tables."""
-    margin = F.col("profit_margin")
-    recomputed = F.col("total_profit") / F.col("total_sales") * 100
-    margin_bad = (F.col("total_sales") > 0) & F.coalesce(F.abs(margin - recomputed) > 0.1, F.lit(True))
-    aov = F.col("average_order_value")
-    aov_bad = F.coalesce(F.abs(aov - F.col("total_sales") / F.col("total_orders")) > 0.01, F.lit(True))
-    expected = customer_segment(F.col("total_sales"), rules)
-    seg = F.col("customer_segment")
-    seg_bad = seg.isNull() | (seg != expected)
-    c = _counts_to_rows(
-        cust,
-        "customers",
-        [("null_count", x, F.col(x).isNull()) for x in cust.columns]
-        + [("aov_mismatch", "average_order_value", aov_bad), ("segment_mismatch", "customer_segment", seg_bad)],
-    )
-    p = _counts_to_rows(
-        prod,
-        "products",
-        [("null_count", x, F.col(x).isNull()) for x in prod.columns]
-        + [("margin_mismatch", "profit_margin", margin_bad)],
+    return _union(
+        [
+            dq_completeness(cust, "customers"),
+            dq_derived_metric(
+                cust, "customers", "aov_mismatch", "average_order_value", F.col("total_sales") / F.col("total_orders"), 0.01
+            ),
+            dq_segment_consistency(cust, rules),
+            dq_completeness(prod, "products"),
+            dq_derived_metric(
+                prod,
+                "products",
+                "margin_mismatch",
+                "profit_margin",
+                F.col("total_profit") / F.col("total_sales") * 100,
+                0.1,
+                where=F.col("total_sales") > 0,
+            ),
+        ]
     )
-    return _union([c, p])
 
 
 ATTRIBUTE_SOURCES = {
@@ -371,26 +406,16 @@ def dq_join_accuracy(enriched: DataFrame, customers: DataFrame, products: DataFr
 
 def validate_enriched_orders(orders: DataFrame, enriched: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Completeness, value rules, row counts, copied attributes and rounding of enriched lines."""
-    nulls = dq_completeness(enriched, "enriched")
-    rules = _counts_to_rows(
-        orders,
-        "orders",
-        [("negative_sales", "sales", F.col("sales") < 0), ("nonpositive_quantity", "quantity", F.col("quantity") <= 0)],
-    )
-    e_count = enriched.agg(F.count(F.lit(1)).alias("e")).withColumn("_k", F.lit(1))
-    o_count = orders.agg(F.count(F.lit(1)).alias("o")).withColumn("_k", F.lit(1))
-    # two single-row counts
-    row_match = e_count.join(o_count, "_k").select(
-        F.lit("enriched").alias("table_name"),
-        F.lit("row_count_match").alias("check_name"),
-        F.lit(None).cast("string").alias("column_name"),
-        (F.col("e") - F.col("o")).cast("bigint").alias("measured"),
-    ).withColumn("passed", F.col("measured") == 0)
-    accuracy = dq_join_accuracy(enriched, customers, products)
     scale = dq_rounding(enriched, "enriched", "profit", 2).withColumn("check_name", F.lit("profit_scale"))
-    return _union([nulls, rules, row_match, accuracy, scale]).select(
-        "table_name", "check_name", "column_name", "measured", "passed"
-    )
+    return _union(
+        [
+            dq_completeness(enriched, "enriched"),
+            dq_business_rules(orders, "orders"),
+            dq_row_counts(orders, enriched, "enriched"),
+            dq_join_accuracy(enriched, customers, products),
+            scale,
+        ]
+    ).select("table_name", "check_name", "column_name", "measured", "passed")
 
 
 MART_KEYS = ("order_year", "category", "sub_category", "customer_name")

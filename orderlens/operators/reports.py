@@ -18,7 +18,6 @@ from orderlens.functions.rules import (
     Rules,
     cross_sell_type,
     loyalty_segment,
-    margin_band,
     season,
     value_segment,
 )
@@ -332,11 +331,19 @@ def top_performers(enriched: DataFrame) -> DataFrame:
     )
 
 
-def table_preview(orders: DataFrame, n: int = 20) -> DataFrame:
-    """The first n typed order lines by key, then by the other columns."""
-    first = ["order_id", "customer_id", "product_id", "received_at"]
-    rest = [c for c in ORDER_LINE_COLUMNS if c not in first]
-    return orders.select(*ORDER_LINE_COLUMNS).orderBy(*(F.col(c).asc_nulls_first() for c in first + rest)).limit(n)
+def table_preview(
+    orders: DataFrame, n: int = 20, columns: list[str] | None = None, order_by: list[str] | None = None
+) -> DataFrame:
+    """The first n rows by ``order_by`` (then the other columns), projected to ``columns``.
+
+    By default: typed order lines ordered by order, customer, product and
+    arrival, NULLs first.  The order always covers every column, so the rows
+    returned do not depend on how the input is partitioned.
+    """
+    columns = list(columns or ORDER_LINE_COLUMNS)
+    first = list(order_by or ["order_id", "customer_id", "product_id", "received_at"])
+    rest = [c for c in columns if c not in first]
+    return orders.select(*columns).orderBy(*(F.col(c).asc_nulls_first() for c in first + rest)).limit(n)
 
 
 # Reference queries (DuckDB) over views named order_records, customer_sheet, product_catalog.

@@ -136,3 +136,30 @@ def test_missing_required_column_is_named(spark):
     orders = _orders(spark, [(1, "1", "p", AS_OF, 1, 10, 1)])
     with pytest.raises(ValueError, match="country"):
         enrich.enriched_orders(orders, customers, products)
+
+
+def test_standalone_projections(spark):
+    orders = _orders(spark, [(1, "1", "p", dt.date(2023, 2, 28), 2, 10, -0.125), (2, "1", "p", None, 0, 0, 312.345)])
+    parts = enrich.order_date_parts(orders).select("order_year", "order_month").collect()
+    assert [tuple(r) for r in parts] == [(2023, 2), (None, None)]
+    assert [str(r.profit) for r in enrich.round_profit(orders).collect()] == ["-0.13", "312.35"]
+    totals = spark.createDataFrame([(20.0, 100.0), (1.0, 0.0), (1.0, None)], "total_profit double, total_sales double")
+    assert [r.profit_margin for r in enrich.profit_margin(totals).collect()] == [20.0, None, None]
+
+
+def test_business_rules_and_segment_consistency(spark):
+    from orderlens.operators import quality
+
+    orders = _orders(spark, [(1, "1", "p", AS_OF, 0, -5, 1), (2, "1", "p", AS_OF, 3, 0, 1), (3, "1", "p", AS_OF, None, None, 1)])
+    got = {r.check_name: r.measured for r in quality.dq_business_rules(orders).collect()}
+    assert got == {"negative_sales": 1, "nonpositive_quantity": 1}
+    cust = spark.createDataFrame(
+        [(10000.01, "High Value"), (10000.0, "High Value"), (1.0, None)], "total_sales double, customer_segment string"
+    )
+    assert quality.dq_segment_consistency(cust, RULES).collect()[0].measured == 2
+
+
+def test_table_preview_projection_and_order(spark):
+    orders = _orders(spark, [(3, "b", "p", AS_OF, 1, 1, 1), (1, "z", "p", AS_OF, 1, 1, 1), (2, "a", "p", AS_OF, 1, 1, 1)])
+    got = reports.table_preview(orders, n=2, columns=["order_id", "customer_id"], order_by=["customer_id"]).collect()
+    assert [tuple(r) for r in got] == [(2, "a"), (3, "b")]
