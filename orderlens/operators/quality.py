@@ -227,6 +227,41 @@ def dq_reconcile_report_totals(enriched: DataFrame, reports: Mapping[str, DataFr
     )
 
 
+def dq_reconcile_totals(
+    source: DataFrame, summary: DataFrame, measure: str, keys: Sequence[str] = (), tolerance: float = 0.01,
+    summary_measure: str | None = None,
+) -> DataFrame:
+    """Sums of ``measure`` in two tables, overall or per group (NULL keys match), and whether they agree.
+
+    A group present on one side only compares against zero.  ``passed`` needs
+    the difference to be strictly below ``tolerance``.
+    """
+    other = summary_measure or measure
+
+    def totals(df: DataFrame, column: str, alias: str) -> DataFrame:
+        value = F.sum(F.col(column).cast("decimal(38,4)")).alias(alias)
+        return df.groupBy(*keys).agg(value) if keys else df.agg(value)
+
+    a = totals(source, measure, "source_total")
+    b = totals(summary, other, "summary_total")
+    if keys:
+        cond = reduce(lambda x, y: x & y, [a[k].eqNullSafe(b[k]) for k in keys])
+        joined = a.join(b, cond, "full").select(
+            *(F.coalesce(a[k], b[k]).alias(k) for k in keys), "source_total", "summary_total"
+        )
+    else:
+        # two single-row totals
+        joined = a.withColumn("_k", F.lit(1)).join(b.withColumn("_k", F.lit(1)), "_k").drop("_k")
+    diff = F.abs(F.coalesce(F.col("source_total"), F.lit(0)) - F.coalesce(F.col("summary_total"), F.lit(0)))
+    return joined.select(
+        *keys,
+        F.col("source_total").cast("double").alias("source_total"),
+        F.col("summary_total").cast("double").alias("summary_total"),
+        diff.cast("double").alias("difference"),
+        (diff < F.lit(tolerance)).alias("passed"),
+    )
+
+
 def _null_safe_anti(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
     return left.join(right, cond, "left_anti")

@@ -126,3 +126,13 @@ def test_metric_bounds(spark):
 def test_money_is_exact_decimal(clean):
     _, orders, _, _ = clean
     assert [r.profit for r in orders.orderBy("order_id").collect()] == [Decimal("2.1250"), Decimal("1.0000"), Decimal("-1.5000")]
+
+
+def test_reconcile_totals_by_group(spark):
+    lines = spark.createDataFrame([("a", 1.005), ("a", 2.0), (None, 5.0), ("b", 1.0)], "k string, v double")
+    summary = spark.createDataFrame([("a", 3.01), (None, 5.0), ("c", 0.5)], "k string, total double")
+    got = {r.k: r for r in quality.dq_reconcile_totals(lines, summary, "v", ["k"], 0.01, summary_measure="total").collect()}
+    assert got["a"].passed and got[None].passed
+    assert not got["b"].passed and not got["c"].passed
+    overall = quality.dq_reconcile_totals(lines, summary, "v", (), 1.0, summary_measure="total").collect()[0]
+    assert overall.difference == 0.495 and overall.passed
