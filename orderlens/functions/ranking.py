@@ -11,8 +11,9 @@
    offsets and broadcast them -- their size is bounded by the partition count;
 5. the global position is offset + local row number + 1.
 
-Ranks with ties come from the first and last position of each value, joined
-back on the value; a value shared by many rows is spread over salted tasks.
+Ranks with ties come from the first and last position of each value, found
+per (partition, value) so that a value shared by many rows stays spread over
+the partitions it spans.
 """
 
 from __future__ import annotations
@@ -21,13 +22,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.lineage import materialize
-from orderlens.functions.skew import frequent_values, salted_join
 
 _LOCAL_BITS = 33
 
 
 def with_global_positions(df: DataFrame, order: list[Column]) -> DataFrame:
-    """Add ``_pos`` (1-based position in ``order``) and ``_n`` (row count)."""
+    """Add ``_pos`` (1-based position in ``order``), ``_n`` (row count) and ``_pid`` (sorted partition)."""
     tagged = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     tagged = tagged.withColumns(
         {
@@ -43,26 +43,27 @@ def with_global_positions(df: DataFrame, order: list[Column]) -> DataFrame:
         F.sum("_cnt").over(Window.partitionBy(F.lit(1))).alias("_n"),
     )
     positioned = tagged.join(F.broadcast(offsets), "_pid")
-    return positioned.withColumn("_pos", F.col("_offset") + F.col("_local") + 1).drop(
-        "_mid", "_pid", "_local", "_offset"
-    )
+    return positioned.withColumn("_pos", F.col("_offset") + F.col("_local") + 1).drop("_mid", "_local", "_offset")
 
 
-def with_value_ranks(positioned: DataFrame, value: str, hot_share: float = 0.01) -> DataFrame:
+def with_value_ranks(positioned: DataFrame, value: str) -> DataFrame:
     """Add ``_rank_asc`` (1 + rows with a lower value) and ``_rank_desc`` (1 + rows with a higher value).
 
-    ``positioned`` must carry ``_pos`` and ``_n`` from an ascending order on
-    ``value`` with NULLs first, so NULL counts as the lowest value.  Each row
-    gets the first and last position of its value; a value shared by at least
-    ``hot_share`` of the rows is spread over salted tasks in that join.
+    ``positioned`` comes from ``with_global_positions`` with an ascending order
+    on ``value``, NULLs first, so NULL counts as the lowest value.  A row's
+    ranks follow from the first and last position of its value.  Those are
+    found per (sorted partition, value) first, so a value shared by very many
+    rows is spread over the partitions it spans; the per-value bounds then
+    come from at most one row per partition.
     """
     keyed = positioned.withColumn("_vkey", F.coalesce(F.col(value).cast("string"), F.lit("NULL")))
-    bounds = keyed.groupBy("_vkey").agg(F.min("_pos").alias("_first"), F.max("_pos").alias("_last"))
-    hot = frequent_values(keyed, ["_vkey"], hot_share)["_vkey"]
-    joined = salted_join(keyed, bounds, "_vkey", hot, spread=["_pos"])
+    local = keyed.groupBy("_pid", "_vkey").agg(F.min("_pos").alias("_lfirst"), F.max("_pos").alias("_llast"))
+    bounds = local.groupBy("_vkey").agg(F.min("_lfirst").alias("_first"), F.max("_llast").alias("_last"))
+    local_bounds = local.join(bounds, "_vkey").select("_pid", "_vkey", "_first", "_last")
+    joined = keyed.join(local_bounds, ["_pid", "_vkey"])
     return joined.withColumns(
         {"_rank_asc": F.col("_first"), "_rank_desc": F.col("_n") - F.col("_last") + 1}
-    ).drop("_first", "_last", "_vkey")
+    ).drop("_first", "_last", "_vkey", "_pid")
 
 
 def ntile_of_position(pos: Column, n: Column, tiles: int) -> Column:

@@ -19,6 +19,11 @@ from pyspark.sql import functions as F
 
 SALT_SPLITS = 32
 
+# Hot keys found per input plan.  Any list of keys gives the same join result,
+# so a stale entry can only make a plan less balanced, never wrong.
+_FOUND: dict[tuple, dict[str, list]] = {}
+_FOUND_LIMIT = 64
+
 
 def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) -> dict[str, list]:
     """Per column, the non-NULL values found in at least ``min_share`` of the rows.
@@ -26,7 +31,11 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
     The row count comes first (for Parquet input it is read from file
     footers), then one aggregation over all listed columns keeps the values
     above the threshold; at most ``1 / min_share`` values per column qualify.
+    Results are remembered per input plan for the life of the process.
     """
+    cache_key = (df.semanticHash(), tuple(columns), min_share)
+    if cache_key in _FOUND:
+        return _FOUND[cache_key]
     total = df.count()
     found: dict[str, list] = {c: [] for c in columns}
     if total == 0 or not columns:
@@ -39,6 +48,9 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
     counts = pairs.groupBy("_column", "_value").agg(F.count(F.lit(1)).alias("_n"))
     for row in counts.where(F.col("_n") >= threshold).select("_column", "_value").collect():
         found[row[0]].append(row[1])
+    if len(_FOUND) >= _FOUND_LIMIT:
+        _FOUND.pop(next(iter(_FOUND)))
+    _FOUND[cache_key] = found
     return found
 
 
