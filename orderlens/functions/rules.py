@@ -90,11 +90,17 @@ def margin_range(margin: Column) -> Column:
     )
 
 
-def margin_band(ratio: Column) -> Column:
-    """Band of an unrounded profit / sales ratio (a fraction, not a percent)."""
+def ratio_at_least(num: Column, den: Column, threshold: float) -> Column:
+    """Exact test ``num / den >= threshold`` for decimals; NULL when ``den`` is 0 or NULL."""
+    t = F.lit(threshold).cast("decimal(10,4)")
+    return F.when(den > 0, num >= den * t).when(den < 0, num <= den * t)
+
+
+def margin_band(profit_total: Column, sales_total: Column) -> Column:
+    """Band of the unrounded ratio profit / sales (a fraction), tested exactly; no ratio gives the low band."""
     return (
-        F.when(ratio >= 0.25, "High Margin (25%+)")
-        .when(ratio >= 0.15, "Medium Margin (15-25%)")
+        F.when(ratio_at_least(profit_total, sales_total, 0.25), "High Margin (25%+)")
+        .when(ratio_at_least(profit_total, sales_total, 0.15), "Medium Margin (15-25%)")
         .otherwise("Low Margin (<15%)")
     )
 

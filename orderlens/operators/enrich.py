@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.measures import LINE_PROFIT, margin_percent, mean_r2, r2, sum_r2
+from orderlens.functions.measures import LINE_PROFIT, margin_percent, mean_r2, r2
 from orderlens.functions.rules import (
     DEFAULT_RULES,
     Rules,
@@ -234,7 +234,6 @@ __all__ = [
     "enriched_orders",
     "high_value_customers",
     "product_performance",
-    "sum_r2",
 ]
 
 

@@ -20,9 +20,6 @@ from orderlens.functions.rules import DEFAULT_RULES, Rules, customer_segment
 from orderlens.operators.enrich import CUSTOMER_METRICS_SQL, ENRICHED_LINES_CTE, PRODUCT_PERFORMANCE_SQL
 from orderlens.sources.raw import TYPED_ORDER_LINES_CTE, parse_iso_date
 
-CHECK_SCHEMA = "table_name string, check_name string, column_name string, measured bigint, passed boolean"
-
-
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

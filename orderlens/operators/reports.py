@@ -18,6 +18,7 @@ from orderlens.functions.rules import (
     Rules,
     cross_sell_type,
     loyalty_segment,
+    margin_band,
     season,
     value_segment,
 )
@@ -154,12 +155,6 @@ def market_penetration(enriched: DataFrame) -> DataFrame:
     )
 
 
-def ratio_at_least(num: Column, den: Column, threshold: float) -> Column:
-    """Exact test ``num / den >= threshold`` for decimals; NULL when ``den`` is 0 or NULL."""
-    t = F.lit(threshold).cast("decimal(10,4)")
-    return F.when(den > 0, num >= den * t).when(den < 0, num <= den * t)
-
-
 def margin_analysis(enriched: DataFrame) -> DataFrame:
     grouped = enriched.groupBy("category", "sub_category").agg(
         N().alias("orders"),
@@ -169,12 +164,7 @@ def margin_analysis(enriched: DataFrame) -> DataFrame:
         F.sum("profit").alias("_p"),
         F.sum("sales").alias("_s"),
     )
-    band = (
-        F.when(ratio_at_least(F.col("_p"), F.col("_s"), 0.25), "High Margin (25%+)")
-        .when(ratio_at_least(F.col("_p"), F.col("_s"), 0.15), "Medium Margin (15-25%)")
-        .otherwise("Low Margin (<15%)")
-    )
-    return grouped.withColumn("margin_category", band).drop("_p", "_s")
+    return grouped.withColumn("margin_category", margin_band(F.col("_p"), F.col("_s"))).drop("_p", "_s")
 
 
 def cross_sell(enriched: DataFrame) -> DataFrame:
