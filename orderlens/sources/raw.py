@@ -106,17 +106,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session's parallelism.
+
+    A Parquet row group is read by one task, so a large file written as one
+    row group would otherwise be typed, joined and aggregated on one core.
+    Inputs that already arrive in many partitions are left as they are, so
+    no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def load_raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
     """Typed customers, products and order lines of one data folder."""
     return RawTables(
         customers=type_customers(read_table(spark, data_dir, "customer_sheet")),
         products=type_products(read_table(spark, data_dir, "product_catalog")),
-        orders=type_order_lines(read_table(spark, data_dir, "order_records")),
+        orders=type_order_lines(spread_input(read_table(spark, data_dir, "order_records"))),
     )
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return type_order_lines(read_table(spark, data_dir, "order_records"))
+    return type_order_lines(spread_input(read_table(spark, data_dir, "order_records")))
 
 
 __all__ = [
