@@ -33,7 +33,10 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
     above the threshold; at most ``1 / min_share`` values per column qualify.
     Results are remembered per input plan for the life of the process.
     """
-    cache_key = (df.semanticHash(), tuple(columns), min_share)
+    try:
+        cache_key = (df.semanticHash(), tuple(columns), min_share)
+    except Exception:
+        cache_key = None
     if cache_key in _FOUND:
         return _FOUND[cache_key]
     total = df.count()
@@ -48,9 +51,10 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
     counts = pairs.groupBy("_column", "_value").agg(F.count(F.lit(1)).alias("_n"))
     for row in counts.where(F.col("_n") >= threshold).select("_column", "_value").collect():
         found[row[0]].append(row[1])
-    if len(_FOUND) >= _FOUND_LIMIT:
-        _FOUND.pop(next(iter(_FOUND)))
-    _FOUND[cache_key] = found
+    if cache_key is not None:
+        if len(_FOUND) >= _FOUND_LIMIT:
+            _FOUND.pop(next(iter(_FOUND)))
+        _FOUND[cache_key] = found
     return found
 
 

@@ -114,8 +114,13 @@ def spread_input(df: DataFrame) -> DataFrame:
     Inputs that already arrive in many partitions are left as they are, so
     no shuffle is added at scale.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without access to the physical plan keep the scan as it is
+        return df
+    if partitions >= target:
         return df
     return df.repartition(target)
 
