@@ -173,3 +173,38 @@ def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> i
         "errorifexists"
     ).csv(path)
     return files
+
+
+def load_landing_files(
+    spark: SparkSession,
+    customer_workbooks: str,
+    product_csv: str,
+    order_json: str,
+    fallbacks: dict[str, DataFrame] | None = None,
+    allow_fallback: bool = False,
+):
+    """Typed tables read from the landing formats with declared schemas.
+
+    Customers come from spreadsheet workbooks, products from CSV files and
+    order lines from JSON-array files whose sales field is named ``Price``.
+    With ``allow_fallback``, a source that cannot be read is replaced by the
+    caller's substitute in ``fallbacks`` (keys ``customer_sheet``,
+    ``product_catalog``, ``order_records``).
+    """
+    from orderlens.sources.raw import RawTables, type_customers, type_order_lines, type_products
+    from orderlens.sources.schemas import CUSTOMER_SHEET_SCHEMA, ORDER_RECORDS_SCHEMA, PRODUCT_CATALOG_SCHEMA
+
+    order_schema = T.StructType(
+        [T.StructField("Price" if f.name == "price" else f.name, f.dataType) for f in ORDER_RECORDS_SCHEMA.fields]
+    )
+    subs = fallbacks or {}
+    customers = source_with_fallback(
+        lambda: source_excel(spark, customer_workbooks, CUSTOMER_SHEET_SCHEMA), subs.get("customer_sheet"), allow_fallback
+    )
+    products = source_with_fallback(
+        lambda: source_csv(spark, product_csv, PRODUCT_CATALOG_SCHEMA), subs.get("product_catalog"), allow_fallback
+    )
+    orders = source_with_fallback(
+        lambda: source_json(spark, order_json, order_schema), subs.get("order_records"), allow_fallback
+    )
+    return RawTables(customers=type_customers(customers), products=type_products(products), orders=type_order_lines(orders))

@@ -125,12 +125,28 @@ def spread_input(df: DataFrame) -> DataFrame:
     return df.repartition(target)
 
 
-def load_raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
-    """Typed customers, products and order lines of one data folder."""
+def load_raw_tables(
+    spark: SparkSession,
+    data_dir: str,
+    fallbacks: dict[str, DataFrame] | None = None,
+    allow_fallback: bool = False,
+) -> RawTables:
+    """Typed customers, products and order lines of one data folder.
+
+    With ``allow_fallback``, a table that cannot be read is replaced by the
+    caller's substitute in ``fallbacks`` (keyed by table name); otherwise the
+    read error is raised.
+    """
+    from orderlens.sources.files import source_with_fallback
+
+    def read(name: str) -> DataFrame:
+        substitute = (fallbacks or {}).get(name)
+        return source_with_fallback(lambda: read_table(spark, data_dir, name), substitute, allow_fallback)
+
     return RawTables(
-        customers=type_customers(read_table(spark, data_dir, "customer_sheet")),
-        products=type_products(read_table(spark, data_dir, "product_catalog")),
-        orders=type_order_lines(spread_input(read_table(spark, data_dir, "order_records"))),
+        customers=type_customers(read("customer_sheet")),
+        products=type_products(read("product_catalog")),
+        orders=type_order_lines(spread_input(read("order_records"))),
     )
 
 

@@ -164,3 +164,25 @@ def test_names_normalise_and_collide(spark):
     ]
     with pytest.raises(ValueError, match="both normalise"):
         normalise_names(spark.createDataFrame([(1, 2)], "`Order ID` int, order_id int"))
+
+
+def test_landing_files_load_into_typed_tables(spark, data_root):
+    from orderlens.sources.files import load_landing_files, write_csv, write_json_arrays, write_workbooks
+    from orderlens.sources.raw import read_table
+
+    folder = os.path.join(data_root, "sf0.001")
+    work = tempfile.mkdtemp(prefix="landing-")
+    write_workbooks(read_table(spark, folder, "customer_sheet"), f"{work}/customers", rows_per_file=100)
+    write_csv(read_table(spark, folder, "product_catalog"), f"{work}/products", rows_per_file=10)
+    write_json_arrays(read_table(spark, folder, "order_records").withColumnRenamed("price", "Price"), f"{work}/orders", rows_per_file=2000)
+    loaded = load_landing_files(spark, f"{work}/customers", f"{work}/products", f"{work}/orders")
+    expected = load_raw_tables(spark, folder)
+    assert _rows(loaded.customers) == _rows(expected.customers)
+    assert _rows(loaded.products) == _rows(expected.products)
+    assert _rows(loaded.orders) == _rows(expected.orders)
+    substitute = spark.createDataFrame([("x1", "Stand In", "Nowhere")], "customer_id string, customer_name string, country string")
+    missing = os.path.join(work, "no-such-folder")
+    with_fallback = load_landing_files(
+        spark, missing, f"{work}/products", f"{work}/orders", fallbacks={"customer_sheet": substitute}, allow_fallback=True
+    )
+    assert with_fallback.customers.count() == 1
