@@ -454,41 +454,69 @@ MART_KEYS = ("order_year", "category", "sub_category", "customer_name")
 
 
 def validate_profit_mart(enriched: DataFrame, mart: DataFrame) -> DataFrame:
-    """The mart reconciles with enriched lines: rounding, totals, key combinations and coverage."""
+    """The mart reconciles with enriched lines: rounding, totals, key combinations and coverage.
 
-    def scale_bad(c: str) -> Column:
-        v = F.col(c).cast("decimal(38,8)")
-        return v != F.round(v, 2)
-
-    scales = _counts_to_rows(
-        mart, None, [("profit_scale", "total_profit", scale_bad("total_profit")), ("margin_scale", "profit_margin", scale_bad("profit_margin"))]
-    ).drop("passed")
-    e_tot = enriched.agg(
-        F.round(F.sum("profit"), 2).alias("ep"), F.round(F.sum("sales"), 2).alias("es")
-    ).withColumn("_k", F.lit(1))
-    m_tot = mart.agg(
-        F.sum(F.col("total_profit").cast("decimal(18,2)")).alias("mp"),
-        F.sum(F.col("total_sales").cast("decimal(18,2)")).alias("ms"),
-    ).withColumn("_k", F.lit(1))
-    # two single-row totals
-    tot = e_tot.join(m_tot, "_k")
-
-    def mismatch(a: str, b: str) -> Column:
-        return F.when(F.coalesce(F.abs(F.col(a) - F.col(b)) >= 0.01, F.lit(True)), 1).otherwise(0).cast("bigint")
+    The lines are aggregated by the mart keys (the sums add up to the line
+    totals and the keys are the lines' distinct key combinations), joined to
+    the mart on those keys with NULL matching NULL, and every check is then
+    one aggregate of that join: the lines and the mart are each read once.
+    """
+    keys = list(MART_KEYS)
+    groups = enriched.groupBy(*keys).agg(
+        F.sum("profit").alias("_p"), F.sum("sales").alias("_s"), F.count(F.lit(1)).alias("_n")
+    )
+    m = mart.select(
+        *(F.col(k).alias(f"_m_{k}") for k in keys), "total_profit", "total_sales", "profit_margin", F.lit(True).alias("_in_mart")
+    )
+    g = groups.select(*(F.col(k).alias(f"_g_{k}") for k in keys), "_p", "_s", F.lit(True).alias("_in_lines"))
+    cond = reduce(lambda a, b: a & b, [g[f"_g_{k}"].eqNullSafe(m[f"_m_{k}"]) for k in keys])
+    joined = g.join(m, cond, "full")
+    in_lines = F.coalesce(F.col("_in_lines"), F.lit(False))
+    in_mart = F.coalesce(F.col("_in_mart"), F.lit(False))
 
-    totals = tot.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("total_mismatch").alias("check_name"), F.lit("total_profit").alias("column_name"), mismatch("mp", "ep").alias("measured")),
-                F.struct(F.lit("total_mismatch").alias("check_name"), F.lit("total_sales").alias("column_name"), mismatch("ms", "es").alias("measured")),
+    def more_than_two_decimals(c: str) -> Column:
+        v = F.col(c).cast("decimal(38,8)")
+        return in_mart & (v != F.round(v, 2))
+
+    def distinct_with_null(c: str, present: Column) -> Column:
+        return F.countDistinct(F.col(c)) + F.max((present & F.col(c).isNull()).cast("int"))
+
+    def mismatch(a: Column, b: Column) -> Column:
+        return F.when(F.coalesce(F.abs(a - b) >= 0.01, F.lit(True)), 1).otherwise(0)
+
+    stats = joined.agg(
+        F.count_if(more_than_two_decimals("total_profit")).alias("profit_scale"),
+        F.count_if(more_than_two_decimals("profit_margin")).alias("margin_scale"),
+        mismatch(
+            F.sum(F.col("total_profit").cast("decimal(18,2)")), F.round(F.sum("_p"), 2)
+        ).alias("profit_total"),
+        mismatch(F.sum(F.col("total_sales").cast("decimal(18,2)")), F.round(F.sum("_s"), 2)).alias("sales_total"),
+        F.count_if(in_lines & ~in_mart).alias("missing"),
+        F.count_if(in_mart & ~in_lines).alias("extra"),
+        *(
+            (distinct_with_null(f"_g_{k}", in_lines) - distinct_with_null(f"_m_{k}", in_mart)).alias(f"gap_{k}")
+            for k in keys
+        ),
+    )
+    checks = [
+        ("profit_scale", "total_profit", "profit_scale"),
+        ("margin_scale", "profit_margin", "margin_scale"),
+        ("total_mismatch", "total_profit", "profit_total"),
+        ("total_mismatch", "total_sales", "sales_total"),
+        ("missing_combination", None, "missing"),
+        ("extra_combination", None, "extra"),
+    ] + [("coverage_gap", k, f"gap_{k}") for k in keys]
+    rows = F.array(
+        *(
+            F.struct(
+                F.lit(check).alias("check_name"),
+                F.lit(column).cast("string").alias("column_name"),
+                F.coalesce(F.col(src), F.lit(0)).cast("bigint").alias("measured"),
             )
-        ).alias("r")
-    ).select("r.*")
-    combos = dq_combination_completeness(enriched, mart, MART_KEYS).select(
-        "check_name", F.lit(None).cast("string").alias("column_name"), "measured"
+            for check, column, src in checks
+        )
     )
-    coverage = dq_dimension_coverage(enriched, mart, MART_KEYS)
-    return _union([scales, totals, combos, coverage]).withColumn("passed", F.col("measured") == 0)
+    return stats.select(F.explode(rows).alias("r")).select("r.*").withColumn("passed", F.col("measured") == 0)
 
 
 def validate_sql_reports(
