@@ -27,7 +27,7 @@ def _orders(spark, rows):
 
 @pytest.fixture(scope="module")
 def small(spark):
-    # three customers, three products and four lines, dated relative to AS_OF
+    # made-up customers, products and lines for the test, dated relative to AS_OF
     customers = spark.createDataFrame(
         [("1", "Ann Lee", "USA"), ("2", "Bo Chen", "Canada"), ("3", "Cy Diaz", "Mexico")],
         "customer_id string, customer_name string, country string",

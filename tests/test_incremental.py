@@ -27,6 +27,7 @@ def _rows(df):
 
 
 def _landing(spark):
+    # made-up landing files for the test
     rows = []
     for f in range(7):
         received = dt.datetime(2024, 1, 1) + dt.timedelta(hours=f)
@@ -111,6 +112,7 @@ def _sheet(spark, rows, kind):
 
 
 def test_upserts_and_mart_refresh_equal_full_build(spark):
+    # made-up sheet rows and order lines for the test
     root = tempfile.mkdtemp(prefix="upsert-")
     store, mart = EnrichedStore(spark, f"{root}/e"), MartStore(spark, f"{root}/m")
     first = _lines(spark, [(1, "c1", "p1", 1, "10.5", "1.125"), (2, "c2", "p2", 2, "20", "2"), (3, "c9", "p1", 3, "5", "1")])

@@ -14,6 +14,7 @@ TS = dt.datetime(2024, 1, 1)
 
 @pytest.fixture(scope="module")
 def clean(spark):
+    # made-up customers, products and order rows for the test
     customers = spark.createDataFrame(
         [("c1", "Ann", "US"), ("c2", "Bo", "CA")], "customer_id string, customer_name string, country string"
     )
