@@ -86,7 +86,12 @@ def customer_recency_table(spark: SparkSession, state_dir: str, as_of: dt.date)
 def run_monthly_trends(
     stream: DataFrame, customers: DataFrame, products: DataFrame, state_dir: str, available_now: bool = True
 ) -> None:
-    """Keep monthly totals and the distinct customers and products seen per month."""
+    """Keep monthly totals and the distinct customers and products seen per month.
+
+    Each micro-batch writes, under its ``batch_id``, the months it touched with
+    their added lines, sales and profit, and the customer and product names
+    newly seen in them; ``monthly_trends_table`` combines everything so far.
+    """
     c = customers.select(*CUSTOMER_COLUMNS)
     p = products.select(*PRODUCT_COLUMNS)
     typed = type_order_lines(stream)
