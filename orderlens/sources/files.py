@@ -4,9 +4,9 @@ Readers take a declared schema and never infer types unless asked.  Each file
 format is read in parallel across files: CSV and JSON by Spark's readers,
 workbooks by ``binaryFile`` plus ``mapInPandas`` (a workbook is one task).
 
-Writers produce several files per table.  Rows go to files by a hash bucket of
-the whole row; the bucket count grows with the row count, so a file holds a
-bounded number of rows at any scale.
+Writers produce several files per table: rows are split round-robin into a
+number of files that grows with the row count, so a file holds a bounded
+number of rows at any scale, even when many rows are copies of one row.
 """
 
 from __future__ import annotations
@@ -105,10 +105,6 @@ def _file_count(df: DataFrame, rows_per_file: int) -> int:
     return max(MIN_FILES, math.ceil(df.count() / rows_per_file))
 
 
-def _bucketed(df: DataFrame, files: int) -> DataFrame:
-    return df.withColumn("_file", F.pmod(F.xxhash64(*df.columns), F.lit(files)))
-
-
 def _filesystem(path: str):
     """A pyarrow filesystem and the path within it (plain paths and file: URIs are local)."""
     import pyarrow.fs as pafs
@@ -121,24 +117,28 @@ def _filesystem(path: str):
     return pafs.LocalFileSystem(), path
 
 
-def _write_blobs(df: DataFrame, path: str, render: Callable[[pd.DataFrame], bytes], suffix: str) -> int:
-    """Write one file per ``_file`` group through the path's filesystem; returns the rows written.
+def _write_blobs(df: DataFrame, path: str, files: int, render: Callable[[list[pd.DataFrame]], bytes], suffix: str) -> int:
+    """Write one file per partition of a round-robin split; returns the rows written.
 
-    File names depend only on the group, so a retried task rewrites the same file.
+    Round-robin spreads rows evenly even when many of them are copies of one
+    row, and Spark makes it repeatable, so a retried task rewrites the same
+    file name with the same rows.
     """
-    cols = [c for c in df.columns if c != "_file"]
-
-    def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        fs, root = _filesystem(path)
-        fs.create_dir(root, recursive=True)
-        bucket = int(pdf["_file"].iloc[0])
-        target = f"{root}/part-{bucket:05d}{suffix}"
-        with fs.open_output_stream(target + ".tmp") as out:
-            out.write(render(pdf[cols]))
-        fs.move(target + ".tmp", target)
-        return pd.DataFrame({"rows": [len(pdf)]})
-
-    written = df.groupBy("_file").applyInPandas(write_group, "rows long")
+    from pyspark import TaskContext
+
+    def write_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [b for b in batches if len(b)]
+        rows = sum(len(b) for b in parts)
+        if rows:
+            fs, root = _filesystem(path)
+            fs.create_dir(root, recursive=True)
+            target = f"{root}/part-{TaskContext.get().partitionId():05d}{suffix}"
+            with fs.open_output_stream(target + ".tmp") as out:
+                out.write(render(parts))
+            fs.move(target + ".tmp", target)
+        yield pd.DataFrame({"rows": [rows]})
+
+    written = df.repartition(files).mapInPandas(write_partition, "rows long")
     return int(written.agg(F.sum("rows")).first()[0] or 0)
 
 
@@ -146,32 +146,32 @@ def write_workbooks(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE
     """Write ``df`` as several one-sheet workbooks of text cells (NULL leaves a cell empty)."""
     header = df.columns
     text = df.select(*(F.col(c).cast("string").alias(c) for c in header))
-    bucketed = _bucketed(text, _file_count(df, rows_per_file))
 
-    def render(pdf: pd.DataFrame) -> bytes:
-        rows = [[None if v is None or (isinstance(v, float) and math.isnan(v)) else v for v in r] for r in pdf.itertuples(index=False)]
+    def render(parts: list[pd.DataFrame]) -> bytes:
+        rows = [
+            [None if v is None or (isinstance(v, float) and math.isnan(v)) else v for v in r]
+            for part in parts
+            for r in part.itertuples(index=False)
+        ]
         return workbook.write_sheet(list(header), rows)
 
-    return _write_blobs(bucketed, path, render, ".xlsx")
+    return _write_blobs(text, path, _file_count(df, rows_per_file), render, ".xlsx")
 
 
 def write_json_arrays(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> int:
     """Write ``df`` as several files, each one JSON array with one object per line."""
-    as_json = df.select(F.to_json(F.struct(*df.columns)).alias("doc"), *df.columns)
-    bucketed = _bucketed(as_json, _file_count(df, rows_per_file)).select("doc", "_file")
+    docs = df.select(F.to_json(F.struct(*df.columns)).alias("doc"))
 
-    def render(pdf: pd.DataFrame) -> bytes:
-        return ("[\n" + ",\n".join(pdf["doc"]) + "\n]\n").encode("utf-8")
+    def render(parts: list[pd.DataFrame]) -> bytes:
+        return ("[\n" + ",\n".join(doc for part in parts for doc in part["doc"]) + "\n]\n").encode("utf-8")
 
-    return _write_blobs(bucketed, path, render, ".json")
+    return _write_blobs(docs, path, _file_count(df, rows_per_file), render, ".json")
 
 
 def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> int:
     """Write ``df`` as several CSV files with a header row."""
     files = _file_count(df, rows_per_file)
-    _bucketed(df, files).repartition(files, "_file").drop("_file").write.options(**CSV_OPTIONS).mode(
-        "errorifexists"
-    ).csv(path)
+    df.repartition(files).write.options(**CSV_OPTIONS).mode("errorifexists").csv(path)
     return files
 
 
