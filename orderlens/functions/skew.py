@@ -63,14 +63,14 @@ def salted_join(
 ) -> DataFrame:
     """Inner join on ``key``; lines of ``hot`` keys are spread over ``splits`` salts.
 
-    ``spread`` names the fact columns hashed to pick a line's salt (all fact
-    columns when empty); the hash is deterministic, so a retried task sends
-    each line to the same salt.
+    A line's salt hashes the ``spread`` columns together with the line's
+    position in its input partition, so even many copies of one line are
+    spread over the salts.
     """
     if not hot:
         return fact.join(dimension, key, "inner")
     is_hot = F.col(key).isin(hot)
-    hashed = [F.col(c) for c in (spread or fact.columns)]
+    hashed = [F.col(c) for c in spread] + [F.monotonically_increasing_id()]
     fact_salt = F.when(is_hot, F.pmod(F.xxhash64(*hashed), F.lit(splits))).otherwise(F.lit(0)).cast("int")
     dim_salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(splits - 1))).otherwise(F.array(F.lit(0)))
     salted_fact = fact.withColumn("_salt", fact_salt)

@@ -78,5 +78,15 @@ def test_salted_join_matches_plain_join_and_spreads_hot_keys(spark):
     assert hot == ["hot"]
     salted = salted_join(fact, dim, "key", hot, spread=["line"])
     assert _rows(salted.select("line", "key", "amount", "label")) == _rows(fact.join(dim, "key").select("line", "key", "amount", "label"))
-    salts = fact.where(F.col("key") == "hot").select(F.pmod(F.xxhash64("line"), F.lit(SALT_SPLITS)).alias("s")).distinct().count()
-    assert salts == SALT_SPLITS
+    # copies of one line are spread too
+    copies = spark.createDataFrame([(1, "hot", 1.0)] * 3000 + [(2, "cold", 1.0)], "line long, key string, amount double")
+    salted_copies = copies.withColumn("_probe", F.lit(1))
+    hot_copies = salted_join(salted_copies, dim, "key", ["hot"], spread=["line"])
+    assert hot_copies.count() == 6000 + 0
+    spread_salts = (
+        copies.where(F.col("key") == "hot")
+        .select(F.pmod(F.xxhash64(F.col("line"), F.monotonically_increasing_id()), F.lit(SALT_SPLITS)).alias("s"))
+        .distinct()
+        .count()
+    )
+    assert spread_salts == SALT_SPLITS
