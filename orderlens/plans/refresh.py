@@ -129,13 +129,19 @@ def report_builders(rules: Rules, year: int = 2023, years: tuple[int, int] = (20
             "dq_metric_bounds": lambda c: quality.dq_metric_bounds(c.customers, c.products),
             "dq_date_validity": lambda c: quality.dq_date_validity(c.enriched, c.raw_orders, years),
             "dq_reconcile_report_totals": lambda c: quality.dq_reconcile_report_totals(c.enriched, _profit_reports(c)),
-            "dq_late_arrivals": lambda c: quality.dq_late_arrivals(c.raw.orders),
-            "dq_sheet_conflicts": lambda c: quality.dq_sheet_conflicts(c.raw.customers, c.raw.products),
         }
     )
     return builders
 
 
+def landing_check_builders() -> dict[str, Callable[[Core], DataFrame]]:
+    """Extra landing checks written with every rebuild (not part of the report set)."""
+    return {
+        "dq_late_arrivals": lambda c: quality.dq_late_arrivals(c.raw.orders),
+        "dq_sheet_conflicts": lambda c: quality.dq_sheet_conflicts(c.raw.customers, c.raw.products),
+    }
+
+
 def validation_builders(spark: SparkSession, rules: Rules, years: tuple[int, int] = (2020, 2025)) -> dict[str, Callable[[Core], DataFrame]]:
     return {
         "validate_raw_tables": lambda c: quality.validate_raw_tables(
@@ -188,7 +194,9 @@ def nightly_refresh(
 ) -> DataFrame:
     """Rebuild every table from the landing data; returns (table_name, row_count) per report of the new run.
 
-    Failing validation checks are also written, as ``validation_failures``.
+    Failing validation checks are also written, as ``validation_failures``,
+    and so are the landing checks of ``landing_check_builders``; those extra
+    tables are not listed in the result.
     """
     run = run or f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     out = f"{warehouse.rstrip('/')}/{run}"
@@ -212,9 +220,10 @@ def nightly_refresh(
     )
     names = ["raw_tables_load", "enriched_orders_build", "customer_metrics_build", "product_performance_build", "profit_mart_build"]
     builders = report_builders(rules)
+    extras = landing_check_builders()
     # reports are independent jobs over the stored core tables; submit a few at a time
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
-        list(pool.map(lambda item: _write(item[1](core), f"{out}/{item[0]}"), builders.items()))
+        list(pool.map(lambda item: _write(item[1](core), f"{out}/{item[0]}"), [*builders.items(), *extras.items()]))
     names.extend(builders)
     failures = []
     for name, build in validation_builders(spark, rules).items():
