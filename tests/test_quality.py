@@ -137,3 +137,30 @@ def test_reconcile_totals_by_group(spark):
     assert not got["b"].passed and not got["c"].passed
     overall = quality.dq_reconcile_totals(lines, summary, "v", (), 1.0, summary_measure="total").collect()[0]
     assert overall.difference == 0.495 and overall.passed
+
+
+def test_table_profile_and_schema_contract(spark, clean):
+    _, orders, customers, _ = clean
+    profile = {r.table_name: r for r in quality.dq_table_profile({"orders": orders, "empty": customers.limit(0)}).collect()}
+    assert (profile["orders"].row_count, profile["orders"].column_count, profile["orders"].passed) == (3, 9, True)
+    assert not profile["empty"].passed
+    contract = {r.column_name: r.measured for r in quality.dq_schema_contract(
+        spark, orders, "orders", {"order_id": "integer", "order_date": "date", "sales": "numeric", "missing": "string", "customer_id": "date"}
+    ).collect()}
+    assert contract == {"order_id": 1, "order_date": 1, "sales": 1, "missing": 0, "customer_id": 0}
+
+
+def test_combinations_and_coverage_match_nulls(spark):
+    a = spark.createDataFrame([(1, None), (1, "x"), (2, "y")], "k int, v string")
+    b = spark.createDataFrame([(1, None), (2, "y"), (3, "z")], "k int, v string")
+    got = {r.check_name: r.measured for r in quality.dq_combination_completeness(a, b, ["k", "v"]).collect()}
+    assert got == {"missing_combination": 1, "extra_combination": 1}
+    gaps = {r.column_name: r.measured for r in quality.dq_dimension_coverage(a, b, ["k", "v"]).collect()}
+    assert gaps == {"k": -1, "v": 0}
+
+
+def test_rank_order(spark):
+    ok = spark.createDataFrame([(1, 9.0), (2, 5.0), (2, 5.0), (4, 1.0)], "customer_rank int, customer_profit double")
+    bad = spark.createDataFrame([(1, 9.0), (2, 10.0)], "customer_rank int, customer_profit double")
+    assert quality.dq_rank_order(ok, "customer_rank", "customer_profit").first().measured == 0
+    assert quality.dq_rank_order(bad, "customer_rank", "customer_profit").first().measured == 1
