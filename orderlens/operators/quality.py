@@ -212,7 +212,7 @@ def dq_reconcile_report_totals(enriched: DataFrame, reports: Mapping[str, DataFr
             for name, df in reports.items()
         ]
     ).withColumn("_k", F.lit(1))
-    # the reference side is a single row
+    # the line total is a single row
     joined = totals.join(F.broadcast(reference), "_k")
     diff = F.abs(F.col("report_total") - F.col("reference_total"))
     return joined.select(
