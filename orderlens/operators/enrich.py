@@ -62,8 +62,10 @@ def enriched_orders(
         joined = orders.join(c, "customer_id", "inner").join(p, "product_id", "inner")
     else:
         hot = frequent_values(orders, ["customer_id", "product_id"], hot_share)
+        # inner joins drop NULL IDs anyway; filtering first lets the scan skip them
+        keyed = orders.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
         # salts hash columns the joins read anyway, so the scan stays pruned
-        with_customer = salted_join(orders, c, "customer_id", hot["customer_id"], spread=["order_id", "product_id"])
+        with_customer = salted_join(keyed, c, "customer_id", hot["customer_id"], spread=["order_id", "product_id"])
         joined = salted_join(with_customer, p, "product_id", hot["product_id"], spread=["order_id", "customer_id"])
     return joined.select(
         "order_id",

@@ -48,6 +48,7 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     assert orders_scan
     for line in orders_scan:
         assert "ReadSchema" in line and "received_at" not in line and "source_file" not in line and "quantity" not in line
+        assert "PushedFilters: [IsNotNull(customer_id), IsNotNull(product_id)]" in line
 
 
 def _rows(df):
