@@ -189,7 +189,7 @@ def nightly_refresh(
     warehouse: str,
     rules: Rules,
     run: str | None = None,
-    parallel_jobs: int = 4,
+    parallel_jobs: int = 8,
     hot_share: float | None = 0.01,
 ) -> DataFrame:
     """Rebuild every table from the landing data; returns (table_name, row_count) per report of the new run.
