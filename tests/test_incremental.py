@@ -188,3 +188,20 @@ def test_landing_files_load_into_typed_tables(spark, data_root):
         spark, missing, f"{work}/products", f"{work}/orders", fallbacks={"customer_sheet": substitute}, allow_fallback=True
     )
     assert with_fallback.customers.count() == 1
+
+
+def test_nightly_rebuild_is_repeatable_and_published(spark, data_root):
+    from orderlens.plans.jobs import JOB_RULES
+    from orderlens.plans.refresh import current_run, nightly_refresh
+
+    folder = os.path.join(data_root, "sf0.001")
+    warehouse = tempfile.mkdtemp(prefix="warehouse-")
+    first = nightly_refresh(spark, folder, warehouse, JOB_RULES, run="first")
+    assert current_run(warehouse) == "first"
+    second = nightly_refresh(spark, folder, warehouse, JOB_RULES, run="second")
+    assert current_run(warehouse) == "second"
+    assert _rows(first) == _rows(second)
+    for table in ("profit_mart_build", "customer_ranking", "validate_profit_mart"):
+        a = spark.read.parquet(f"{warehouse}/first/{table}")
+        b = spark.read.parquet(f"{warehouse}/second/{table}")
+        assert _rows(a) == _rows(b)
