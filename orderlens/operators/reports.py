@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.measures import exact_ratio, mean_r2
+from orderlens.functions.measures import exact_ratio, margin_percent, mean_r2
 from orderlens.functions.rules import (
     DEFAULT_RULES,
     Rules,
@@ -279,24 +279,45 @@ def distinct_order_products(enriched: DataFrame) -> DataFrame:
     return enriched.select("order_id", "product_id", "product_name", "category", "sub_category").distinct()
 
 
-def _headline(df: DataFrame, label: str) -> DataFrame:
-    return df.agg(
-        F.lit(label).alias("metric_category"),
-        cd("customer_name").alias("total_customers"),
-        cd("product_name").alias("total_products"),
-        N().alias("total_orders"),
-        S().alias("total_sales"),
-        P().alias("total_profit"),
-        M().alias("overall_profit_margin"),
-        cd("country").alias("countries_served"),
-    )
+def executive_summary(enriched: DataFrame, year: int = 2023) -> DataFrame:
+    """All-time headline metrics and one year's, as two rows, from a single pass over the lines.
 
+    The year's measures are conditional aggregates, so an empty year gives
+    zero counts and NULL sums and margin.
+    """
+    in_year = F.col("order_year") == year
+
+    def measures(cond: Column | None, prefix: str) -> list[Column]:
+        def pick(c: str) -> Column:
+            return F.col(c) if cond is None else F.when(cond, F.col(c))
+
+        rows = N() if cond is None else F.count_if(cond)
+        return [
+            F.countDistinct(pick("customer_name")).alias(f"{prefix}customers"),
+            F.countDistinct(pick("product_name")).alias(f"{prefix}products"),
+            rows.alias(f"{prefix}orders"),
+            F.round(F.sum(pick("sales")), 2).cast("double").alias(f"{prefix}sales"),
+            F.round(F.sum(pick("profit")), 2).cast("double").alias(f"{prefix}profit"),
+            margin_percent(F.sum(pick("profit")), F.sum(pick("sales")), 2, 4).alias(f"{prefix}margin"),
+            F.countDistinct(pick("country")).alias(f"{prefix}countries"),
+        ]
+
+    wide = enriched.agg(*measures(None, "a_"), *measures(in_year, "y_"))
+
+    def row(label: str, prefix: str) -> Column:
+        return F.struct(
+            F.lit(label).alias("metric_category"),
+            F.col(f"{prefix}customers").alias("total_customers"),
+            F.col(f"{prefix}products").alias("total_products"),
+            F.col(f"{prefix}orders").cast("bigint").alias("total_orders"),
+            F.col(f"{prefix}sales").alias("total_sales"),
+            F.col(f"{prefix}profit").alias("total_profit"),
+            F.col(f"{prefix}margin").alias("overall_profit_margin"),
+            F.col(f"{prefix}countries").alias("countries_served"),
+        )
 
-def executive_summary(enriched: DataFrame, year: int = 2023) -> DataFrame:
-    """All-time headline metrics and one year's, as two rows."""
-    all_time = _headline(enriched, "Total Business Metrics")
-    one_year = _headline(enriched.where(F.col("order_year") == year), f"{year} Performance")
-    return all_time.unionByName(one_year)
+    both = F.array(row("Total Business Metrics", "a_"), row(f"{year} Performance", "y_"))
+    return wide.select(F.explode(both).alias("r")).select("r.*")
 
 
 def _top_group(enriched: DataFrame, dimension: str, keys: list[str], name: str, category: Column) -> DataFrame:

@@ -163,3 +163,13 @@ def test_table_preview_projection_and_order(spark):
     orders = _orders(spark, [(3, "b", "p", AS_OF, 1, 1, 1), (1, "z", "p", AS_OF, 1, 1, 1), (2, "a", "p", AS_OF, 1, 1, 1)])
     got = reports.table_preview(orders, n=2, columns=["order_id", "customer_id"], order_by=["customer_id"]).collect()
     assert [tuple(r) for r in got] == [(2, "a"), (3, "b")]
+
+
+def test_executive_summary_empty_year(small):
+    orders, customers, products = small
+    enriched = enrich.enriched_orders(orders, customers, products)
+    rows = {r.metric_category: r for r in reports.executive_summary(enriched, year=1999).collect()}
+    assert rows["Total Business Metrics"].total_orders == 4 and rows["Total Business Metrics"].total_sales == 3300.0
+    empty = rows["1999 Performance"]
+    assert (empty.total_customers, empty.total_products, empty.total_orders, empty.countries_served) == (0, 0, 0, 0)
+    assert empty.total_sales is None and empty.total_profit is None and empty.overall_profit_margin is None
