@@ -320,25 +320,35 @@ def executive_summary(enriched: DataFrame, year: int = 2023) -> DataFrame:
     return wide.select(F.explode(both).alias("r")).select("r.*")
 
 
-def _top_group(enriched: DataFrame, dimension: str, keys: list[str], name: str, category: Column) -> DataFrame:
-    grouped = enriched.groupBy(*keys).agg(F.sum("profit").alias("_p"))
-    best = top_k(grouped, 1, "_p", keys)
-    return best.select(
-        F.lit(dimension).alias("dimension"),
-        F.col(name).alias("name"),
-        category.cast("string").alias("category"),
-        F.round("_p", 2).cast("double").alias("total_profit"),
-    )
-
-
 def top_performers(enriched: DataFrame) -> DataFrame:
-    """The top customer, product and country by profit, as three rows."""
-    return (
-        _top_group(enriched, "Top Customer", ["customer_name"], "customer_name", F.lit(None))
-        .unionByName(
-            _top_group(enriched, "Top Product", ["product_name", "category"], "product_name", F.col("category"))
-        )
-        .unionByName(_top_group(enriched, "Top Country", ["country"], "country", F.lit(None)))
+    """The top customer, product and country by profit, as three rows, from one pass over the lines.
+
+    Each line is counted once under each dimension, the sums are taken in one
+    aggregation, and the best group per dimension is picked by ``min_by``:
+    highest exact sum first, NULL sums last, ties by the group keys ascending
+    (NULLs last).
+    """
+    none = F.lit(None).cast("string")
+    keyed = enriched.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit(0).alias("_d"), F.col("customer_name").alias("name"), none.alias("category"), F.col("profit").alias("p")),
+                F.struct(F.lit(1).alias("_d"), F.col("product_name").alias("name"), F.col("category").alias("category"), F.col("profit").alias("p")),
+                F.struct(F.lit(2).alias("_d"), F.col("country").alias("name"), none.alias("category"), F.col("profit").alias("p")),
+            )
+        ).alias("r")
+    ).select("r.*")
+    sums = keyed.groupBy("_d", "name", "category").agg(F.sum("p").alias("_s"))
+    order = F.struct(
+        F.col("_s").isNull(), -F.col("_s"), F.col("name").isNull(), F.col("name"), F.col("category").isNull(), F.col("category")
+    )
+    best = sums.groupBy("_d").agg(F.min_by(F.struct("name", "category", "_s"), order).alias("b"))
+    dimension = F.when(F.col("_d") == 0, "Top Customer").when(F.col("_d") == 1, "Top Product").otherwise("Top Country")
+    return best.select(
+        dimension.alias("dimension"),
+        F.col("b.name").alias("name"),
+        F.col("b.category").alias("category"),
+        F.round(F.col("b._s"), 2).cast("double").alias("total_profit"),
     )
 
 
