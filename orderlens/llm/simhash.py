@@ -84,27 +84,40 @@ def linked_fingerprints(prints: DataFrame) -> DataFrame:
     variants = prints.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("bit")).select(
         key.alias("key"), _rotated(value, 63 - bit).alias("rotated")
     )
+    # one sum holds both counts: members in the low 32 bits, those with the deleted bit set above them
+    one = F.lit(1).cast("bigint")
     groups = variants.groupBy("key").agg(
-        F.count(F.lit(1)).alias("members"), F.min("rotated").alias("low"), F.max("rotated").alias("high")
+        F.sum(F.when(F.col("rotated") < 0, one + (1 << 32)).otherwise(one)).alias("tally"),
+        F.min("rotated").alias("low"),
+        F.max("rotated").alias("high"),
     )
+    members, set_bits = F.col("tally").bitwiseAND(F.lit((1 << 32) - 1)), F.call_function("shiftright", F.col("tally"), F.lit(32))
     bit_of_key = F.call_function("shiftright", F.col("key"), F.lit(SEGMENT_BITS))
-    differs = (F.col("low") < 0) & (F.col("high") >= 0)
+    first_key = bit_of_key % SEGMENT_BITS == 0
     # fingerprints with an equal segment meet under all its keys; its first key is enough for them
-    shared = groups.where((F.col("members") > 1) & (differs | (bit_of_key % SEGMENT_BITS == 0)))
-    pairs = shared.where((F.col("members") == 2) & (F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= 2)).select(
+    shared = groups.where((members > 1) & (first_key | ((F.col("low") < 0) & (F.col("high") >= 0))))
+    pairs = shared.where((members == 2) & (F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= 2)).select(
         _rotated(F.col("low"), 1 + bit_of_key).alias("a"), _rotated(F.col("high"), 1 + bit_of_key).alias("b")
     )
-    crowded = variants.join(shared.where(F.col("members") > 2).select("key"), "key", "left_semi")
+    crowded = variants.join(shared.where(members > 2).select("key", (2 * set_bits <= members).alias("few_set")), "key")
     # the free bits: the deleted one, now the sign, and the other segment, whose place depends on the key
     offset = F.when(bit_of_key < SEGMENT_BITS, 31 - bit_of_key).otherwise(63 - bit_of_key)
-    neighbour = F.expr(f"explode(sequence(-1, {SEGMENT_BITS}))").alias("flip")
-    place = F.when(F.col("flip") == SEGMENT_BITS, F.lit(63)).otherwise((F.col("flip") + F.col("offset")) % 64)
-    flipped = F.when(F.col("flip") < 0, F.col("rotated")).otherwise(
-        F.col("rotated").bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int")))
+    # under other keys than the first, only fingerprints on either side of the deleted bit are left to link:
+    # those of the smaller side look for their neighbours among the rest
+    smaller_side = (F.col("rotated") < 0) == F.col("few_set")
+    flips = (
+        F.when(first_key, F.sequence(F.lit(-1), F.lit(SEGMENT_BITS)))
+        .when(smaller_side, F.sequence(F.lit(-1), F.lit(SEGMENT_BITS - 1)))
+        .otherwise(F.array(F.lit(-1)))
+    )
+    place = F.when(F.col("flip") == SEGMENT_BITS, F.lit(63)).otherwise(F.col("flip") + F.col("offset"))
+    start = F.when(first_key, F.col("rotated")).otherwise(F.col("rotated").bitwiseAND(F.lit((1 << 63) - 1)))
+    centre = F.when(F.col("flip") < 0, start).otherwise(
+        start.bitwiseXOR(F.call_function("shiftleft", one, place.cast("int")))
     )
     near = (
-        crowded.select("key", "rotated", offset.alias("offset"), neighbour)
-        .groupBy("key", flipped.alias("centre"))
+        crowded.select("key", "rotated", offset.alias("offset"), F.explode(flips).alias("flip"))
+        .groupBy("key", centre.alias("centre"))
         .agg(F.collect_set("rotated").alias("near"))
         .where(F.size("near") > 1)
         .select("key", F.array_min("near").alias("low"), F.explode("near").alias("high"))
@@ -128,7 +141,9 @@ def simhash_components(
         docs.select(F.col(id_column).alias("id"), fingerprint_column(F.col(text_column), shingle_words).alias("fingerprint"))
     )
     classes = prints.groupBy("fingerprint").agg(F.min("id").alias("root"), F.count(F.lit(1)).alias("copies"))
-    roots = classes.select("fingerprint", "root")
+    # few bytes, but each row becomes 64: spread over as many tasks as a shuffle has
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    roots = classes.select("fingerprint", "root").repartition(tasks, "fingerprint")
     links = linked_fingerprints(roots) if max_bits else roots.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b")).limit(0)
     links = links.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
     edges = (
