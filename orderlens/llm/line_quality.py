@@ -23,9 +23,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.lineage import materialize
 from orderlens.llm.text import SPACE, WORD, let
 
 SYMBOLS = "#*$%&|<>"
+# Lists with up to this many hashes in all (8 MB) go to every executor; longer ones are joined by a shuffle on the host.
+BROADCAST_LINES = 1_000_000
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -111,7 +114,10 @@ def boilerplate_lines(docs: DataFrame, rules: LineRules, host_column: str = "sou
 
 def line_quality(docs: DataFrame, rules: LineRules = LineRules(), host_column: str = "source") -> DataFrame:
     """``docs`` with the base measures, ``base_failed``, ``words_left``, ``kept`` and ``clean_text``."""
-    lists = boilerplate_lines(docs, rules, host_column).withColumnRenamed("host", "_host")
+    lists = materialize(boilerplate_lines(docs, rules, host_column).withColumnRenamed("host", "_host"))
+    held = lists.agg(F.coalesce(F.sum(F.size("boilerplate")), F.lit(0)) + F.count(F.lit(1))).first()[0]
+    if held <= BROADCAST_LINES:
+        lists = F.broadcast(lists)
     text = F.coalesce(F.col("text"), F.lit(""))
     measured = docs.withColumns(base_measures(F.col("text")) | {"_key": F.coalesce(F.col(host_column).cast("string"), F.lit(""))})
     joined = measured.join(lists, F.col("_key") == F.col("_host"), "left")

@@ -5,15 +5,15 @@ hashes.  Two documents are linked if their fingerprints differ in at most two
 bits, and documents linked through others form one component.
 
 Links are found with deletion-variant signatures.  A fingerprint is cut into
-two segments of 32 bits, so of two linked fingerprints at least one segment
-differs by at most one bit.  Every fingerprint is indexed under each segment
-with one bit deleted (64 keys); linked fingerprints share a key.  A key with two
-fingerprints is verified directly.  Under a key with more, fingerprints can
-differ only in the deleted bit and in the other segment; they are keyed again
-by themselves and by each of their one-bit neighbours in those bits.
-Fingerprints that share such a key differ in at most two bits, so each key
-links at most 34 fingerprints to their smallest: no list of pairs is formed,
-however many near copies there are.
+two segments of 32 bits.  Two linked fingerprints either share a whole segment,
+or each segment differs by one bit.  So every fingerprint is indexed under both
+whole segments and under the first one with each of its bits deleted (34 keys),
+and linked fingerprints share a key.  A key with two fingerprints is verified
+directly.  Under a key with more, they can differ only in the deleted bit and in
+the other segment; they are keyed again by that segment and by its one-bit
+neighbours.  Fingerprints that share such a key differ in at most two bits, so
+each key links at most 34 fingerprints to their smallest: no list of pairs is
+formed, however many near copies there are.
 
 Defined results: a null text counts as empty; empty texts have fingerprint zero
 and link like any other; rows repeated under one id are one document; an empty
@@ -35,6 +35,8 @@ from orderlens.llm.components import connected_components
 
 SEED = 42
 SEGMENT_BITS = 32
+# Keys 0 to 31 delete that bit of the first segment; these two hold a whole segment.
+WHOLE_FIRST, WHOLE_SECOND = 32, 33
 _BLOCK = 1 << 16
 
 
@@ -74,47 +76,47 @@ def _rotated(value: Column, bits: Column) -> Column:
 
 def linked_fingerprints(prints: DataFrame) -> DataFrame:
     """Links (a, b), a < b, that connect all distinct fingerprints within two bits of each other."""
-    value, bit = F.col("fingerprint"), F.col("bit")
-    deleted = value.bitwiseAND(F.bitwise_not(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)))
-    segment = F.call_function("shiftrightunsigned", deleted, (bit >= SEGMENT_BITS).cast("int") * SEGMENT_BITS)
-    key = F.call_function("shiftleft", bit.cast("bigint"), F.lit(SEGMENT_BITS)).bitwiseOR(
-        segment.bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1))
+    one, low_half = F.lit(1).cast("bigint"), F.lit((1 << SEGMENT_BITS) - 1)
+    value, slot = F.col("fingerprint"), F.col("slot")
+    deleted = value.bitwiseAND(F.bitwise_not(F.call_function("shiftleft", one, slot)))
+    segment = (
+        F.when(slot < SEGMENT_BITS, deleted.bitwiseAND(low_half))
+        .when(slot == WHOLE_FIRST, value.bitwiseAND(low_half))
+        .otherwise(F.call_function("shiftrightunsigned", value, F.lit(SEGMENT_BITS)))
     )
-    # rotated so that the deleted bit is the sign: the smallest and largest value tell whether it differs
-    variants = prints.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("bit")).select(
-        key.alias("key"), _rotated(value, 63 - bit).alias("rotated")
+    key = F.call_function("shiftleft", slot.cast("bigint"), F.lit(SEGMENT_BITS)).bitwiseOR(segment)
+
+    def turn(slot: Column) -> Column:
+        """Rotation that makes a deleted bit the sign, so the smallest and largest value tell whether it differs."""
+        return F.when(slot < SEGMENT_BITS, 63 - slot).otherwise(0)
+
+    variants = prints.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(WHOLE_SECOND))).alias("slot")).select(
+        key.alias("key"), _rotated(value, turn(slot)).alias("rotated")
     )
-    # one sum holds both counts: members in the low 32 bits, those with the deleted bit set above them
-    one = F.lit(1).cast("bigint")
+    # one sum holds both counts: members in the low 32 bits, those with a negative value above them
     groups = variants.groupBy("key").agg(
         F.sum(F.when(F.col("rotated") < 0, one + (1 << 32)).otherwise(one)).alias("tally"),
         F.min("rotated").alias("low"),
         F.max("rotated").alias("high"),
     )
-    members, set_bits = F.col("tally").bitwiseAND(F.lit((1 << 32) - 1)), F.call_function("shiftright", F.col("tally"), F.lit(32))
-    bit_of_key = F.call_function("shiftright", F.col("key"), F.lit(SEGMENT_BITS))
-    first_key = bit_of_key % SEGMENT_BITS == 0
-    # fingerprints with an equal segment meet under all its keys; its first key is enough for them
-    shared = groups.where((members > 1) & (first_key | ((F.col("low") < 0) & (F.col("high") >= 0))))
+    members, negative = F.col("tally").bitwiseAND(low_half), F.call_function("shiftright", F.col("tally"), F.lit(32))
+    slot_of_key = F.call_function("shiftright", F.col("key"), F.lit(SEGMENT_BITS))
+    whole = slot_of_key >= SEGMENT_BITS
+    back = 64 - turn(slot_of_key)
+    shared = groups.where((members > 1) & (whole | ((F.col("low") < 0) & (F.col("high") >= 0))))
     pairs = shared.where((members == 2) & (F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= 2)).select(
-        _rotated(F.col("low"), 1 + bit_of_key).alias("a"), _rotated(F.col("high"), 1 + bit_of_key).alias("b")
+        _rotated(F.col("low"), back).alias("a"), _rotated(F.col("high"), back).alias("b")
     )
-    crowded = variants.join(shared.where(members > 2).select("key", (2 * set_bits <= members).alias("few_set")), "key")
-    # the free bits: the deleted one, now the sign, and the other segment, whose place depends on the key
-    offset = F.when(bit_of_key < SEGMENT_BITS, 31 - bit_of_key).otherwise(63 - bit_of_key)
-    # under other keys than the first, only fingerprints on either side of the deleted bit are left to link:
+    crowded = variants.join(shared.where(members > 2).select("key", (2 * negative <= members).alias("few_set")), "key")
+    # where the other segment lies after the rotation
+    offset = F.when(~whole, 31 - slot_of_key).when(slot_of_key == WHOLE_FIRST, SEGMENT_BITS).otherwise(0)
+    # under a deleted bit only fingerprints on either side of it are left to link:
     # those of the smaller side look for their neighbours among the rest
-    smaller_side = (F.col("rotated") < 0) == F.col("few_set")
-    flips = (
-        F.when(first_key, F.sequence(F.lit(-1), F.lit(SEGMENT_BITS)))
-        .when(smaller_side, F.sequence(F.lit(-1), F.lit(SEGMENT_BITS - 1)))
-        .otherwise(F.array(F.lit(-1)))
-    )
-    place = F.when(F.col("flip") == SEGMENT_BITS, F.lit(63)).otherwise(F.col("flip") + F.col("offset"))
-    start = F.when(first_key, F.col("rotated")).otherwise(F.col("rotated").bitwiseAND(F.lit((1 << 63) - 1)))
-    centre = F.when(F.col("flip") < 0, start).otherwise(
-        start.bitwiseXOR(F.call_function("shiftleft", one, place.cast("int")))
-    )
+    searches = whole | ((F.col("rotated") < 0) == F.col("few_set"))
+    flips = F.when(searches, F.sequence(F.lit(-1), F.lit(SEGMENT_BITS - 1))).otherwise(F.array(F.lit(-1)))
+    start = F.when(whole, F.col("rotated")).otherwise(F.col("rotated").bitwiseAND(F.lit((1 << 63) - 1)))
+    place = (F.col("flip") + F.col("offset")).cast("int")
+    centre = F.when(F.col("flip") < 0, start).otherwise(start.bitwiseXOR(F.call_function("shiftleft", one, place)))
     near = (
         crowded.select("key", "rotated", offset.alias("offset"), F.explode(flips).alias("flip"))
         .groupBy("key", centre.alias("centre"))
@@ -122,7 +124,7 @@ def linked_fingerprints(prints: DataFrame) -> DataFrame:
         .where(F.size("near") > 1)
         .select("key", F.array_min("near").alias("low"), F.explode("near").alias("high"))
         .where(F.col("low") != F.col("high"))
-        .select(_rotated(F.col("low"), 1 + bit_of_key).alias("a"), _rotated(F.col("high"), 1 + bit_of_key).alias("b"))
+        .select(_rotated(F.col("low"), back).alias("a"), _rotated(F.col("high"), back).alias("b"))
     )
     return pairs.unionByName(near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
