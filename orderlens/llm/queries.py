@@ -6,17 +6,26 @@ match or piece of the whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.llm import lexicon, packing, simhash
 from orderlens.llm import line_quality as lines
-from orderlens.llm import simhash
+
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def vocabulary(name: str, tokenizer_dir: str | None = None) -> str:
+    """Path of a vocabulary file; the folder defaults to the one named by TOKENIZER_DIR."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def line_frequency_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base measures of each document and whether the line-frequency rules keep it."""
     scored = lines.line_quality(read(spark, data_dir, "documents").select("doc_id", "text", "source"))
@@ -29,3 +38,27 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint (hexadecimal) and near-duplicate component of each document."""
     found = simhash.simhash_components(read(spark, data_dir, "documents"), shingle_words=3, max_bits=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def lexicon_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document encoded through the lexicon and decoded again: token count and hashes of ids and text."""
+    path = vocabulary(BYTE_VOCABULARY, tokenizer_dir)
+    encoded = lexicon.encode_texts(read(spark, data_dir, "documents").select("doc_id", "text"), path).select("doc_id", "ids")
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(lexicon.decode_ids(F.col("ids"), path), 256).alias("decoded_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    pieces = packing.token_pieces(docs, vocabulary(BYTE_VOCABULARY, tokenizer_dir))
+    checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    packed = packing.pack(checked)
+    return packed.select(
+        "doc_id", "piece", "start", F.col("length").cast("bigint").alias("length"), "ids_crc32", "sequence_id",
+        F.col("offset").cast("bigint").alias("offset"),
+    )
