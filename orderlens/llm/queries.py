@@ -11,10 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import lexicon, packing, simhash
+from orderlens.llm import language, lexicon, packing, simhash, token_counts, toxicity
 from orderlens.llm import line_quality as lines
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -62,3 +63,36 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         "doc_id", "piece", "start", F.col("length").cast("bigint").alias("length"), "ids_crc32", "sequence_id",
         F.col("offset").cast("bigint").alias("offset"),
     )
+
+
+def prefix_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is over 4096 tokens."""
+    docs = read(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    counted = docs.select(
+        "doc_id",
+        F.octet_length("text").cast("bigint").alias("n_bytes"),
+        token_counts.count_tokens(F.col("text"), vocabulary(PIECE_MODEL, tokenizer_dir)).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def fold(key: str, folds: int):
+    """Stable fold of a row by its key."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % folds
+
+
+def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of each document; every fifth is held out from learning."""
+    docs = read(spark, data_dir, "documents")
+    model = language.fit_language_model(docs.where(fold("doc_id", 5) != 0).select("doc_id", "text", "lang"))
+    found = docs.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), language.language_of(F.col("text"), model).alias("l"))
+    return found.select("doc_id", "held_out", F.col("l.lang").alias("lang_pred"), F.col("l.score").alias("score"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of each document; every third is held out from learning."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read(spark, data_dir, "labels").where(fold("doc_id", 3) != 1).select("doc_id", "toxic")
+    model = toxicity.fit_toxicity_model(docs, docs.join(labels, "doc_id"))
+    scored = docs.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), toxicity.toxicity_of(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
