@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import language, lexicon, packing, simhash, token_counts, toxicity
+from orderlens.llm import disclosure, language, lexicon, neighbours, packing, secret_scan, simhash, token_counts, toxicity
 from orderlens.llm import line_quality as lines
+from orderlens.llm.text import count_kind, spans_text
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -96,3 +97,30 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity_model(docs, docs.join(labels, "doc_id"))
     scored = docs.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), toxicity.toxicity_of(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def _span_digests(kinds: tuple[str, ...], known: str) -> list:
+    """Count of each kind, a hash of the known spans and the text of all spans."""
+    return [
+        *(count_kind(F.col(known), kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(spans_text(F.col(known)), 256).alias("base_sha256"),
+        spans_text(F.col("spans")).alias("spans"),
+    ]
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data and disclosing terms of each document, as counts and spans."""
+    found = disclosure.sanitise(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *_span_digests(disclosure.KINDS, "personal"))
+
+
+def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of each document, as counts and spans."""
+    found = secret_scan.scan_secrets(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *_span_digests(secret_scan.KINDS[:3], "known_spans"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth one, among all others."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, k=20)
