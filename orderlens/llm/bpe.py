@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import heapq
 import json
-from functools import lru_cache
+from collections.abc import Callable
+from functools import cached_property, lru_cache
 
 import numpy as np
 import regex
@@ -92,6 +93,13 @@ class ByteVocabulary:
             a, b = pair.split(" ") if isinstance(pair, str) else pair
             self.pairs[vocabulary[a], vocabulary[b]] = rank << SYMBOL_BITS | vocabulary[a + b]
 
+    @cached_property
+    def pair_arrays(self) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs as sorted numbers, and their values."""
+        keys = np.array([a << SYMBOL_BITS | b for a, b in self.pairs], np.int64)
+        order = np.argsort(keys)
+        return keys[order], np.fromiter(self.pairs.values(), np.int64, len(keys))[order]
+
     def encode_word(self, word: bytes) -> list[int]:
         """Ids of one pre-token by exact merging."""
         return merge([self.byte_ids[b] for b in word], self.pairs)
@@ -114,17 +122,72 @@ def space_pieces(text: str) -> list[str] | None:
     return [first, *map(" ".__add__, rest)]
 
 
-class PieceCache(dict):
-    """Ids of text pieces, as little-endian 32-bit numbers, found once per process; emptied when full."""
+class RecentCache(dict):
+    """Values found once for each short text; of the others, those not asked for lately are forgotten.
+
+    At most twice ``size`` values are kept: the texts asked for since the last change
+    of generation, and those of the generation before.
+    """
 
-    def __init__(self, encode, limit: int = 700_000):
+    def __init__(self, find: Callable[[str], object], size: int = 120_000, longest: int = 32):
         super().__init__()
-        self.encode, self.limit = encode, limit
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self.limit:
-            self.clear()
-        ids = np.array(self.encode(piece), "<u4").tobytes()
-        if len(piece) <= 64:
-            self[piece] = ids
-        return ids
+        self.find, self.size, self.longest = find, size, longest
+        self.before: dict[str, object] = {}
+
+    def __missing__(self, text: str) -> object:
+        value = self.before.get(text)
+        if value is None:
+            value = self.find(text)
+        if len(text) <= self.longest:
+            if len(self) >= self.size:
+                self.before = dict(self)
+                self.clear()
+            self[text] = value
+        return value
+
+
+def merge_words(words: list[bytes], vocabulary: ByteVocabulary) -> list[bytes]:
+    """Ids of each pre-token, as little-endian 32-bit numbers; all short words merge in step."""
+    out = [b""] * len(words)
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    keys, values = vocabulary.pair_arrays
+    for shortest, width in ((0, 6), (6, 10), (10, 16), (16, SHORT)):
+        chosen = np.flatnonzero((lengths > shortest) & (lengths <= width))
+        if not len(chosen):
+            continue
+        columns = np.arange(width)
+        filled = columns < lengths[chosen, None]
+        symbols = np.full((len(chosen), width + 1), -1, np.int64)
+        symbols[:, :width][filled] = np.asarray(vocabulary.byte_ids)[np.frombuffer(b"".join(words[i] for i in chosen), np.uint8)]
+
+        def value(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            key = left << SYMBOL_BITS | right
+            at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+            return np.where((keys[at] == key) & (right >= 0), values[at], NO_MERGE)
+
+        ranks = value(symbols[:, :-1], symbols[:, 1:])
+        active = np.arange(len(chosen))
+        while True:
+            place = ranks[active].argmin(axis=1)
+            best = ranks[active, place]
+            active, place, best = (x[best != NO_MERGE] for x in (active, place, best))
+            if not len(active):
+                break
+            # everything after the merged pair moves one place to the left
+            source = np.minimum(columns + (columns > place[:, None]), width)
+            own, moved = symbols[active], ranks[active]
+            own[:, :width] = np.take_along_axis(own, source, axis=1)
+            moved = np.take_along_axis(np.pad(moved, ((0, 0), (0, 1)), constant_values=NO_MERGE), source, axis=1)
+            rows = np.arange(len(active))
+            own[rows, place] = best & ((1 << SYMBOL_BITS) - 1)
+            moved[rows, place] = value(own[rows, place], own[rows, place + 1])
+            later = rows[place > 0]
+            moved[later, place[later] - 1] = value(own[later, place[later] - 1], own[later, place[later]])
+            symbols[active], ranks[active] = own, moved
+        ends = np.cumsum((symbols >= 0).sum(axis=1)) * 4
+        ids = symbols[symbols >= 0].astype("<u4").tobytes()
+        for i, start, end in zip(chosen.tolist(), [0, *ends.tolist()], ends.tolist(), strict=False):
+            out[i] = ids[start:end]
+    for i in np.flatnonzero(lengths > SHORT):
+        out[i] = np.array(vocabulary.encode_word(words[i]), "<u4").tobytes()
+    return out

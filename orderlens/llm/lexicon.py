@@ -19,6 +19,7 @@ import os
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -29,7 +30,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.bpe import PRETOKEN, ByteVocabulary, PieceCache, byte_vocabulary, space_pieces
+from orderlens.llm.bpe import PRETOKEN, ByteVocabulary, RecentCache, byte_vocabulary, merge_words, space_pieces
 
 
 class Transducer:
@@ -144,38 +145,52 @@ class Encoder:
 
     def __init__(self, vocabulary: ByteVocabulary, lexicon: Transducer):
         self.vocabulary, self.lexicon = vocabulary, lexicon
-        self.words = PieceCache(lambda word: vocabulary.encode_word(word.encode()))
-        # pieces between spaces repeat so often that their ids are kept as well
-        self.pieces: dict[str, bytes] = {}
-
-    def learn(self, pieces: set[str]) -> None:
-        """Find the ids of new pieces; all their new words go through the lexicon in one walk."""
-        if len(self.pieces) > self.words.limit:
-            self.pieces.clear()
-        new = {p: PRETOKEN.findall(p) for p in pieces if p not in self.pieces}
-        words = [w for w in set(chain.from_iterable(new.values())) if w not in self.words]
-        for word, ids in zip(words, self.lexicon.lookup([w.encode() for w in words]), strict=True):
-            if ids is not None:
-                self.words[word] = ids.tobytes()
-        find = self.words.__getitem__
-        self.pieces.update((p, b"".join(map(find, found))) for p, found in new.items())
+        special = {s: np.array([i], "<u4").tobytes() for s, i in vocabulary.special.items()}
+        self.special = special
+        self.cut = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
+        # pieces between spaces repeat so often that the ids of recent ones are kept
+        self.known = RecentCache(lambda piece: None)
+
+    def learn(self, pieces: set[str]) -> dict[str, bytes]:
+        """Ids of each piece; all words of new pieces go through the lexicon in one walk, the rest are merged."""
+        found = {p: self.known[p] for p in pieces}
+        new = {p: PRETOKEN.findall(p) for p, ids in found.items() if ids is None}
+        words = list(set(chain.from_iterable(new.values())))
+        encoded = [w.encode() for w in words]
+        ids = [None if i is None else i.tobytes() for i in self.lexicon.lookup(encoded)]
+        unseen = [k for k, i in enumerate(ids) if i is None]
+        for k, merged in zip(unseen, merge_words([encoded[k] for k in unseen], self.vocabulary), strict=True):
+            ids[k] = merged
+        own = dict(zip(words, ids, strict=True)).__getitem__
+        for piece, parts in new.items():
+            found[piece] = b"".join(map(own, parts))
+            if piece in self.known:
+                self.known[piece] = found[piece]
+        return found
 
     def split(self, text: str) -> list[str]:
         return space_pieces(text) or PRETOKEN.findall(text)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        special = self.vocabulary.special
         parts = []
         for text in texts:
-            own = [text]
-            if any(s in text for s in special):
-                own = regex.split("(" + "|".join(map(regex.escape, special)) + ")", text)
-            parts.append([[part] if part in special else self.split(part) for part in own])
-        needed = set(chain.from_iterable(chain.from_iterable(parts)))
-        self.learn(needed)
-        known = {p: self.pieces[p] for p in needed} | {s: np.array([i], "<u4").tobytes() for s, i in special.items()}
-        return [b"".join(map(known.__getitem__, chain.from_iterable(own))) for own in parts]
+            own = self.cut.split(text) if self.cut and any(s in text for s in self.special) else [text]
+            parts.append([p for part in own for p in ([part] if part in self.special else self.split(part))])
+        ids = self.learn(set(chain.from_iterable(parts)) - self.special.keys()) | self.special
+        return [b"".join(map(ids.__getitem__, own)) for own in parts]
+
+
+def in_portions(texts: pa.Array, encode: Callable[[list[str]], list[bytes]], characters: int = 1_000_000) -> list[bytes]:
+    """``encode`` over texts of about so many characters at a time, which bounds the memory for their pieces."""
+    out, portion, held = [], [], 0
+    for text in texts:
+        portion.append(text.as_py() or "")
+        held += len(portion[-1])
+        if held >= characters:
+            out += encode(portion)
+            portion, held = [], 0
+    return out + encode(portion)
 
 
 @lru_cache(maxsize=2)
@@ -195,7 +210,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, lexicon_words: int = 200
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return id_lists(_encoder(vocabulary_path, lexicon).encode([t or "" for t in texts.to_pylist()]))
+        return id_lists(in_portions(texts, _encoder(vocabulary_path, lexicon).encode))
 
     return docs.withColumn("ids", encode(F.col("text")))
 
@@ -206,8 +221,7 @@ def decode_ids(ids: Column, vocabulary_path: str) -> Column:
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         token = byte_vocabulary(vocabulary_path).tokens.__getitem__
-        lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-        texts = (b"".join(map(token, lists[i].values.to_numpy().tolist())) for i in range(len(lists)))
-        return pa.array([t.decode("utf-8", "replace") for t in texts], pa.string())
+        texts = (b"".join(map(token, ids.values.to_numpy().tolist())).decode("utf-8", "replace") for ids in lists)
+        return pa.array(texts, pa.string())
 
     return decode(ids)

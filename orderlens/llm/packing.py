@@ -17,6 +17,7 @@ id; repeated rows are packed each; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_right
 from functools import lru_cache
 
@@ -28,15 +29,20 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderlens.functions.lineage import materialize
-from orderlens.llm.bpe import PieceCache, byte_vocabulary, space_pieces
+from orderlens.llm.bpe import byte_vocabulary
 
 #: The vocabulary's own split pattern, as its library reads it.
 LIBRARY_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PIECE_TYPE = "array<struct<piece:int,start:bigint,length:int,ids:binary>>"
 
 
+#: Scripts whose letters and signs have long been settled.  Others may belong to other classes in another
+#: version of Unicode, so there the vocabulary's own library decides.
+SETTLED = re.compile("[\u0000-\u04ff\u2000-\u2064\u20a0-\u20ac\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3]*")
+
+
 class TextEncoder:
-    """Ids of whole texts, by the tokenizer library, remembered for pieces between spaces."""
+    """Ids of whole texts: by the faster of two libraries with the same vocabulary where both must agree."""
 
     def __init__(self, path: str):
         self.exact = Tokenizer.from_file(path)
@@ -44,19 +50,13 @@ class TextEncoder:
         self.special = list(vocabulary.special)
         ranks = {token: i for i, token in enumerate(vocabulary.tokens) if i not in vocabulary.special.values()}
         self.fast = tiktoken.Encoding("plain", pat_str=LIBRARY_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.pieces = PieceCache(self.encode_piece)
-
-    def encode_piece(self, piece: str) -> list[int]:
-        # rare signs may belong to other classes in another Unicode version, so the tokenizer's own library decides
-        if piece and max(piece) < "ɐ" and len(piece) < 1000:
-            return self.fast.encode_ordinary(piece)
-        return self.exact.encode(piece, add_special_tokens=False).ids
 
     def encode(self, text: str) -> bytes:
-        pieces = None if any(s in text for s in self.special) else space_pieces(text)
-        if pieces is None:
-            return np.array(self.exact.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join(map(self.pieces.__getitem__, pieces))
+        """Little-endian 32-bit ids."""
+        # a very long word takes the faster library quadratic time
+        if SETTLED.fullmatch(text) and not any(s in text for s in self.special) and max(map(len, text.split()), default=0) < 10_000:
+            return self.fast.encode_to_numpy(text).astype("<u4", copy=False).tobytes()
+        return np.array(self.exact.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -75,8 +75,8 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, capacity: int = 2048, cl
     def cut(texts: pa.Array) -> pa.Array:
         encode = _encoder(vocabulary_path).encode
         counts, numbers, starts, lengths, parts = [0], [], [], [], []
-        for text in texts.to_pylist():
-            ids = encode(text or "") + closing
+        for text in texts:
+            ids = encode(text.as_py() or "") + closing
             total = len(ids) // 4
             ends = range((total - 1) % capacity + 1, total + 1, capacity)
             at = 0

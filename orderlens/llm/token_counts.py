@@ -27,16 +27,32 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.bpe import SYMBOL_BITS, merge
+from orderlens.llm.bpe import SYMBOL_BITS, RecentCache, merge
 
 SPACE_SIGN = "▁"
 WORD = regex.compile(f"{SPACE_SIGN}*[^{SPACE_SIGN}]+|{SPACE_SIGN}+")
 
 
+#: Stands for a character that is no piece, and for the beginning of a word.
+OUTSIDE = -1
+
+
+class Known(dict):
+    """Answers found once for each key."""
+
+    def __init__(self, find):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, key):
+        found = self[key] = self.find(key)
+        return found
+
+
 class PrefixCounter:
     """Prefix tables for a SentencePiece BPE model with byte fallback and no text normalisation."""
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         pieces = {
             model.id_to_piece(i): model.get_score(i)
@@ -54,48 +70,47 @@ class PrefixCounter:
             for i in range(1, len(piece))
             if piece[:i] in self.ids and piece[i:] in self.ids
         }
-        self.pieces, self.longest, self.limit = pieces, max(map(len, pieces)), limit
+        self.pieces, self.longest = pieces, max(map(len, pieces))
         self.symbols = {i: s for s, i in self.ids.items()}
         # two characters that no piece holds side by side always belong to different tokens
         self.joined = {piece[i : i + 2] for piece in pieces for i in range(len(piece) - 1)}
-        self.totals: dict[str, int] = {}
-        self.fits = lru_cache(maxsize=limit)(self._fits)
+        self.totals = RecentCache(self.total, size=400_000)
+        self.alone, self.fits = Known(lambda token: self._encodes_to(token)), Known(lambda pair: self._encodes_to(*pair))
 
-    def _fits(self, left: int, right: int) -> bool:
-        characters = [self.ids[c] for c in self.symbols[left] + self.symbols[right]]
-        return merge(characters, self.pairs) == [left, right]
+    def _encodes_to(self, *tokens: int) -> bool:
+        """Whether the tokens' joint text is encoded as these tokens."""
+        text = "".join(self.symbols[t] for t in tokens)
+        if any(len(s) == 1 and s not in self.pieces for s in (self.symbols[t] for t in tokens)):
+            return False
+        return merge([self.ids[c] for c in text], self.pairs) == list(tokens)
 
     def table(self, word: str) -> list[int]:
         """Tokens of each prefix of ``word``, from the empty one on."""
-        counts, last = [0], [None]
+        counts, last = [0], [OUTSIDE]
+        ids, fits = self.ids, self.fits
         for end in range(1, len(word) + 1):
-            for begin in range(max(0, end - self.longest), end - 1):
-                token = self.ids.get(word[begin:end])
-                if token is not None and (begin == 0 or (last[begin] is not None and self.fits(last[begin], token))):
-                    # a token after a character outside the vocabulary always fits
-                    break
-                if token is not None and begin and last[begin] is None and word[begin - 1] not in self.pieces:
+            # exactly one token can end here, and short ones are the most common
+            for begin in range(end - 1, max(-1, end - 1 - self.longest), -1):
+                token = ids.get(word[begin:end])
+                if token is None:
+                    continue
+                before = last[begin]
+                # the first token, and one after a character outside the vocabulary, have nothing to merge with
+                fitting = self.alone[token] if before == OUTSIDE else fits[before, token]
+                if fitting:
+                    counts.append(counts[begin] + 1)
+                    last.append(token)
                     break
             else:
-                begin = end - 1
-                token = self.ids.get(word[begin]) if word[begin] in self.pieces else None
-            counts.append(counts[begin] + (1 if token is not None else len(word[begin].encode("utf-8", "replace"))))
-            last.append(token)
+                counts.append(counts[-1] + len(word[end - 1].encode("utf-8", "replace")))
+                last.append(OUTSIDE)
         return counts
 
     def total(self, word: str) -> int:
-        found = self.totals.get(word)
-        if found is None:
-            if len(self.totals) >= self.limit:
-                self.totals.clear()
-            cuts = [0, *(i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.joined), len(word)]
-            if len(cuts) > 2:
-                found = sum(self.total(word[a:b]) for a, b in pairwise(cuts))
-            else:
-                found = self.table(word)[-1]
-            if len(word) <= 64:
-                self.totals[word] = found
-        return found
+        cuts = [0, *(i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.joined), len(word)]
+        if len(cuts) > 2:
+            return sum(self.totals[word[a:b]] for a, b in pairwise(cuts))
+        return self.table(word)[-1]
 
     def words(self, text: str) -> list[str]:
         if not text:
@@ -105,12 +120,12 @@ class PrefixCounter:
         return list(map(SPACE_SIGN.__add__, text.split(" ")))
 
     def count(self, text: str) -> int:
-        return sum(map(self.total, self.words(text)))
+        return sum(map(self.totals.__getitem__, self.words(text)))
 
     def prefixes(self, text: str) -> np.ndarray:
         """Tokens of each prefix of ``text``: entry n is for its first n characters."""
         words = self.words(text)
-        before = accumulate(map(self.total, words), initial=0)
+        before = accumulate(map(self.totals.__getitem__, words), initial=0)
         parts = [np.array(self.table(w)[1:]) + b for w, b in zip(words, before, strict=False)]
         # the model puts one space sign before a text; it is no character of it
         table = np.concatenate([[0], *parts])[1:] if text else np.zeros(1, np.int64)
@@ -129,7 +144,7 @@ def count_tokens(text: Column, model_path: str) -> Column:
     @F.arrow_udf("bigint")
     def count(texts: pa.Array) -> pa.Array:
         counter = prefix_counter(model_path)
-        return pa.array([counter.count(t or "") for t in texts.to_pylist()], pa.int64())
+        return pa.array([counter.count(t.as_py() or "") for t in texts], pa.int64())
 
     return count(text)
 

@@ -13,7 +13,7 @@ word; without labels every score is 0; further columns are kept.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 from zlib import crc32
 
@@ -23,6 +23,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.bpe import RecentCache
 from orderlens.llm.ftrl import Penalties, fit, temperature
 from orderlens.llm.language import sampled
 
@@ -94,28 +95,23 @@ class Restorer:
         return min((cost + self.cost[a][b][0], text) for (a, b), (cost, text) in paths.items())[1]
 
 
-class RestoredWords(dict):
-    """Plain lower-case word behind each token between spaces, found once per process; emptied when full."""
+class RestoredWords:
+    """Plain lower-case words behind the tokens between spaces."""
 
-    def __init__(self, restorer: Restorer, limit: int = 700_000):
-        super().__init__()
-        self.restorer, self.limit = restorer, limit
+    def __init__(self, restorer: Restorer):
+        self.restorer = restorer
+        self.known = RecentCache(self.restore)
 
-    def __missing__(self, token: str) -> str:
-        if len(self) >= self.limit:
-            self.clear()
+    def restore(self, token: str) -> str:
         word = token.strip(EDGES)
         disguised = REPEATED.search(word) if word.isalpha() else 3 <= len(word) <= 40 and MIXED.search(word)
         # a closing exclamation mark is more often one than a letter
-        found = self.restorer.decode(word.rstrip("!")) if disguised else word if word.isalpha() else ""
-        if len(token) <= 64:
-            self[token] = found
-        return found
+        return self.restorer.decode(word.rstrip("!")) if disguised else word if word.isalpha() else ""
 
     def of(self, text: str) -> set[str]:
         """The distinct words of ``text``; letters set apart by single signs are one word."""
         text = text.lower()
-        found = set(map(self.__getitem__, set(text.split())))
+        found = set(map(self.known.__getitem__, set(text.split())))
         found.update(self.restorer.decode(m[0]) for m in SPACED.finditer(text) if len(m[0]) <= 80)
         return found
 
@@ -132,7 +128,6 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
     temperature: float
-    _known: dict = field(default_factory=dict)
 
     @cached_property
     def restored(self) -> RestoredWords:
@@ -142,17 +137,15 @@ class ToxicityModel:
     def by_feature(self) -> dict[int, float]:
         return dict(zip(self.features.tolist(), self.weights.tolist(), strict=True))
 
-    def telling(self, word: str) -> tuple[int, ...]:
-        if word not in self._known:
-            if len(self._known) > 1_000_000:
-                self._known.clear()
-            self._known[word] = tuple(f for f in word_features(word) if f in self.by_feature)
-        return self._known[word]
+    @cached_property
+    def telling(self) -> RecentCache:
+        """Features with a weight, by word."""
+        return RecentCache(lambda word: tuple(f for f in word_features(word) if f in self.by_feature))
 
     def score(self, text: str | None) -> float:
         if not len(self.features):
             return 0.0
-        found = {f for word in self.restored.of(text or "") for f in self.telling(word)}
+        found = {f for word in self.restored.of(text or "") for f in self.telling[word]}
         total = self.bias + sum(map(self.by_feature.__getitem__, found))
         return float(1 / (1 + np.exp(np.clip(-total / self.temperature, -50, 50))))
 
@@ -194,6 +187,6 @@ def toxicity_of(text: Column, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array([model.score(t) for t in texts.to_pylist()], pa.float64())
+        return pa.array([model.score(t.as_py()) for t in texts], pa.float64())
 
     return score(text)
