@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 from collections.abc import Callable
 from functools import cached_property, lru_cache
 
@@ -17,6 +18,10 @@ PRETOKEN = regex.compile(
 )
 
 
+#: For the signs of most Latin texts the standard library finds the same pre-tokens in half the time.
+_LATIN = re.compile("[\t\n\r -~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017f\u00a1\u00ab\u00bb\u00bf\u2013\u2014\u2018-\u201e\u2026]*")
+_LATIN_PRETOKEN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?[0-9]+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+
 #: A pair's value holds its rank above these bits and the merged symbol in them.
 SYMBOL_BITS = 20
 NO_MERGE = 1 << 62
@@ -110,16 +115,9 @@ def byte_vocabulary(path: str) -> ByteVocabulary:
     return ByteVocabulary(path)
 
 
-def space_pieces(text: str) -> list[str] | None:
-    """``text`` cut before each space, or None where a pre-token could cross such a cut.
-
-    A pre-token holds a space only as its first character or in a run of white
-    space, so cuts are safe without two spaces in a row or one at the end.
-    """
-    if "  " in text or text.endswith(" "):
-        return None
-    first, *rest = text.split(" ")
-    return [first, *map(" ".__add__, rest)]
+def pretokens(text: str) -> list[str]:
+    """The pieces that merging works on, one by one."""
+    return _LATIN_PRETOKEN.findall(text) if _LATIN.fullmatch(text) else PRETOKEN.findall(text)
 
 
 class RecentCache(dict):
@@ -129,7 +127,7 @@ class RecentCache(dict):
     of generation, and those of the generation before.
     """
 
-    def __init__(self, find: Callable[[str], object], size: int = 120_000, longest: int = 32):
+    def __init__(self, find: Callable[[str], object], size: int = 300_000, longest: int = 32):
         super().__init__()
         self.find, self.size, self.longest = find, size, longest
         self.before: dict[str, object] = {}

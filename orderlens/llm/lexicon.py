@@ -30,7 +30,10 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.bpe import PRETOKEN, ByteVocabulary, RecentCache, byte_vocabulary, merge_words, space_pieces
+from orderlens.llm.bpe import ByteVocabulary, byte_vocabulary, merge_words, pretokens
+
+#: Words whose ids a process remembers; beyond that it keeps those of the texts at hand.
+KNOWN_WORDS = 400_000
 
 
 class Transducer:
@@ -148,40 +151,32 @@ class Encoder:
         special = {s: np.array([i], "<u4").tobytes() for s, i in vocabulary.special.items()}
         self.special = special
         self.cut = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
-        # pieces between spaces repeat so often that the ids of recent ones are kept
-        self.known = RecentCache(lambda piece: None)
-
-    def learn(self, pieces: set[str]) -> dict[str, bytes]:
-        """Ids of each piece; all words of new pieces go through the lexicon in one walk, the rest are merged."""
-        found = {p: self.known[p] for p in pieces}
-        new = {p: PRETOKEN.findall(p) for p, ids in found.items() if ids is None}
-        words = list(set(chain.from_iterable(new.values())))
-        encoded = [w.encode() for w in words]
+        self.known: dict[str, bytes] = {}
+
+    def learn(self, words: set[str]) -> None:
+        """Find the ids of new words: all walk through the lexicon in step, and the rest are merged."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {w: self.known[w] for w in words & self.known.keys()}
+        new = list(words - self.known.keys())
+        encoded = [w.encode() for w in new]
         ids = [None if i is None else i.tobytes() for i in self.lexicon.lookup(encoded)]
         unseen = [k for k, i in enumerate(ids) if i is None]
         for k, merged in zip(unseen, merge_words([encoded[k] for k in unseen], self.vocabulary), strict=True):
             ids[k] = merged
-        own = dict(zip(words, ids, strict=True)).__getitem__
-        for piece, parts in new.items():
-            found[piece] = b"".join(map(own, parts))
-            if piece in self.known:
-                self.known[piece] = found[piece]
-        return found
-
-    def split(self, text: str) -> list[str]:
-        return space_pieces(text) or PRETOKEN.findall(text)
+        self.known.update(zip(new, ids, strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         parts = []
         for text in texts:
             own = self.cut.split(text) if self.cut and any(s in text for s in self.special) else [text]
-            parts.append([p for part in own for p in ([part] if part in self.special else self.split(part))])
-        ids = self.learn(set(chain.from_iterable(parts)) - self.special.keys()) | self.special
-        return [b"".join(map(ids.__getitem__, own)) for own in parts]
+            parts.append([w for part in own for w in ([part] if part in self.special else pretokens(part))] if len(own) > 1 else pretokens(text))
+        self.learn(set(chain.from_iterable(parts)) - self.special.keys())
+        self.known.update(self.special)
+        return [b"".join(map(self.known.__getitem__, own)) for own in parts]
 
 
-def in_portions(texts: pa.Array, encode: Callable[[list[str]], list[bytes]], characters: int = 1_000_000) -> list[bytes]:
+def in_portions(texts: pa.Array, encode: Callable[[list[str]], list[bytes]], characters: int = 2_000_000) -> list[bytes]:
     """``encode`` over texts of about so many characters at a time, which bounds the memory for their pieces."""
     out, portion, held = [], [], 0
     for text in texts:
