@@ -32,6 +32,8 @@ IP = r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9]){11,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+# So many terms (a few MB) go to every executor; more are joined by a shuffle.
+BROADCAST_TERMS = 100_000
 WORDS = r"[^\p{L}]+"
 
 
@@ -103,6 +105,8 @@ def disclosing_terms(docs: DataFrame, rules: DisclosureRules = DisclosureRules()
     )
     near = materialize(near)
     terms = near.select("term").distinct()
+    if terms.count() <= BROADCAST_TERMS:
+        terms = F.broadcast(terms)
     held = docs.select("doc_id", F.explode(F.array_distinct(F.split(F.lower(text), WORDS))).alias("term")).join(terms, "term")
     held = materialize(held)
     documents = docs.count()
