@@ -25,7 +25,6 @@ from orderlens.functions.rules import (
     performance_flag,
     performance_tier,
 )
-from orderlens.functions.skew import frequent_values, salted_join
 from orderlens.functions.sqltext import margin_sql, ratio_sql
 from orderlens.sources.raw import TYPED_ORDER_LINES_CTE
 from orderlens.sources.schemas import (
@@ -41,32 +40,20 @@ def enriched_orders(
     customers: DataFrame,
     products: DataFrame,
     carry: tuple[str, ...] = (),
-    hot_share: float | None = None,
 ) -> DataFrame:
     """Order lines joined to every customer and product row of equal ID.
 
     Lines with a NULL or unmatched ID drop; a key listed twice yields two rows.
     ``profit`` is rounded per line; ``order_year`` and ``order_month`` come
     from ``order_date``.  Order columns named in ``carry`` are kept at the end.
-
-    With ``hot_share`` set, IDs holding at least that share of the lines are
-    found first (a row count and one aggregation, run when the plan is built)
-    and their lines are spread over several tasks by ``salted_join``.
     """
     require_columns(orders, ORDER_LINE_COLUMNS, "order lines")
     require_columns(customers, CUSTOMER_COLUMNS, "customers")
     require_columns(products, PRODUCT_COLUMNS, "products")
     c = customers.select(*CUSTOMER_COLUMNS)
     p = products.select(*PRODUCT_COLUMNS)
-    if hot_share is None:
-        joined = orders.join(c, "customer_id", "inner").join(p, "product_id", "inner")
-    else:
-        hot = frequent_values(orders, ["customer_id", "product_id"], hot_share)
-        # inner joins drop NULL IDs anyway; filtering first lets the scan skip them
-        keyed = orders.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
-        # salts hash columns the joins read anyway, so the scan stays pruned
-        with_customer = salted_join(keyed, c, "customer_id", hot["customer_id"], spread=["order_id", "product_id"])
-        joined = salted_join(with_customer, p, "product_id", hot["product_id"], spread=["order_id", "customer_id"])
+    # adaptive execution splits the partition of a customer or product with very many lines
+    joined = orders.join(c, "customer_id", "inner").join(p, "product_id", "inner")
     return joined.select(
         "order_id",
         "customer_id",

@@ -482,7 +482,8 @@ def validate_profit_mart(enriched: DataFrame, mart: DataFrame) -> DataFrame:
         return F.countDistinct(F.col(c)) + F.max((present & F.col(c).isNull()).cast("int"))
 
     def mismatch(a: Column, b: Column) -> Column:
-        return F.when(F.coalesce(F.abs(a - b) >= 0.01, F.lit(True)), 1).otherwise(0)
+        same = a.isNull() & b.isNull()
+        return F.when(~same & F.coalesce(F.abs(a - b) >= 0.01, F.lit(True)), 1).otherwise(0)
 
     stats = joined.agg(
         F.count_if(more_than_two_decimals("total_profit")).alias("profit_scale"),

@@ -26,13 +26,12 @@ from orderlens.operators import (
     reports,
     trends,
 )
+from orderlens.plans.round_trip import scratch_folder
 from orderlens.sources.raw import RawTables, load_raw_tables, read_table
 
 # Parameters the jobs run with: recency is measured from a fixed date so that
 # reruns give the same tables.
 JOB_RULES = Rules(as_of=dt.date(2025, 1, 1))
-# IDs holding at least this share of all order lines are joined map-side.
-HOT_KEY_SHARE = 0.01
 
 
 def raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
@@ -41,7 +40,7 @@ def raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
 
 def enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_tables(spark, data_dir)
-    return enrich.enriched_orders(raw.orders, raw.customers, raw.products, hot_share=HOT_KEY_SHARE)
+    return enrich.enriched_orders(raw.orders, raw.customers, raw.products)
 
 
 def customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,29 +60,41 @@ def mart_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- typed tables and builds -------------------------------------------------
 
 
+def _written(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a table under ``folder`` and return what was written."""
+    df.write.parquet(f"{folder}/{name}")
+    return df.sparkSession.read.parquet(f"{folder}/{name}")
+
+
 def raw_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed order lines; also registers the raw and typed tables as views."""
+    """Write the typed customers, products and order lines, register them as views and return the lines."""
     from orderlens.sources.views import register_raw_views
 
     raw = raw_tables(spark, data_dir)
-    register_raw_views(spark, data_dir, raw)
-    return raw.orders
+    folder = scratch_folder(spark, "typed")
+    written = RawTables(
+        customers=_written(raw.customers, folder, "customers"),
+        products=_written(raw.products, folder, "products"),
+        orders=_written(raw.orders, folder, "order_lines"),
+    )
+    register_raw_views(spark, data_dir, written)
+    return written.orders
 
 
 def enriched_orders_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enriched_lines(spark, data_dir)
+    return _written(enriched_lines(spark, data_dir), scratch_folder(spark, "build"), "enriched_orders")
 
 
 def customer_metrics_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customer_table(spark, data_dir)
+    return _written(customer_table(spark, data_dir), scratch_folder(spark, "build"), "customer_metrics")
 
 
 def product_performance_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    return product_table(spark, data_dir)
+    return _written(product_table(spark, data_dir), scratch_folder(spark, "build"), "product_performance")
 
 
 def profit_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mart_table(spark, data_dir)
+    return _written(mart_table(spark, data_dir), scratch_folder(spark, "build"), "profit_mart")
 
 
 # --- profit reports ----------------------------------------------------------
@@ -452,7 +463,7 @@ def validate_customer_product_metrics(spark: SparkSession, data_dir: str) -> Dat
 
 def validate_enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_tables(spark, data_dir)
-    enriched = enrich.enriched_orders(raw.orders, raw.customers, raw.products, hot_share=HOT_KEY_SHARE)
+    enriched = enrich.enriched_orders(raw.orders, raw.customers, raw.products)
     return quality.validate_enriched_orders(raw.orders, enriched, raw.customers, raw.products)
 
 
@@ -483,7 +494,7 @@ def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
     raw = raw_tables(spark, data_dir)
     register_raw_views(spark, data_dir, raw)
-    enriched = enrich.enriched_orders(raw.orders, raw.customers, raw.products, hot_share=HOT_KEY_SHARE)
+    enriched = enrich.enriched_orders(raw.orders, raw.customers, raw.products)
     register_views(
         {
             "enriched_customers": enrich.customer_metrics(raw.orders, raw.customers, JOB_RULES),
@@ -510,10 +521,13 @@ def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- file formats -----------------------------------------------------------------------
 
 
+def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return affinity.product_pair_affinity(read_table(spark, data_dir, "order_records"))
+
+
 def file_format_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw tables as workbooks, JSON arrays and CSV files, read them back and compare."""
     from orderlens.plans.round_trip import file_format_round_trip as round_trip
-    from orderlens.plans.round_trip import scratch_folder
     from orderlens.sources.schemas import CUSTOMER_SHEET_SCHEMA, ORDER_RECORDS_SCHEMA, PRODUCT_CATALOG_SCHEMA
 
     def as_declared(name, schema):
@@ -537,7 +551,6 @@ INGEST_FILES_PER_RUN = 10_000
 def order_ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the landing files in arrival order, a bounded number per run, until none is pending."""
     from orderlens.plans.incremental import OrderIngest
-    from orderlens.plans.round_trip import scratch_folder
 
     ingest = OrderIngest(spark, scratch_folder(spark, "order-ingest"))
     ingest.run(read_table(spark, data_dir, "order_records"), INGEST_FILES_PER_RUN)
@@ -546,7 +559,6 @@ def order_ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order files of a folder and report each customer's last order date."""
-    from orderlens.plans.round_trip import scratch_folder
     from orderlens.streaming.trends import customer_recency_table, order_stream, run_customer_recency
 
     state = scratch_folder(spark, "stream-customer-recency")
@@ -556,7 +568,6 @@ def stream_customer_recency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order files of a folder, enrich them and keep monthly trends."""
-    from orderlens.plans.round_trip import scratch_folder
     from orderlens.streaming.trends import monthly_trends_table, order_stream, run_monthly_trends
 
     raw = raw_tables(spark, data_dir)
@@ -571,6 +582,5 @@ def stream_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every table and report into a new run folder and publish it."""
     from orderlens.plans.refresh import nightly_refresh as rebuild
-    from orderlens.plans.round_trip import scratch_folder
 
     return rebuild(spark, data_dir, scratch_folder(spark, "warehouse"), JOB_RULES)

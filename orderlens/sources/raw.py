@@ -29,7 +29,7 @@ from orderlens.sources.schemas import (
     require_columns,
 )
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # File names of the three inputs inside a data folder.
 TABLE_FILES = {
@@ -106,25 +106,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session's parallelism.
-
-    A Parquet row group is read by one task, so a large file written as one
-    row group would otherwise be typed, joined and aggregated on one core.
-    Inputs that already arrive in many partitions are left as they are, so
-    no shuffle is added at scale.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # sessions without access to the physical plan keep the scan as it is
-        return df
-    if partitions >= target:
-        return df
-    return df.repartition(target)
-
-
 def load_raw_tables(
     spark: SparkSession,
     data_dir: str,
@@ -146,12 +127,12 @@ def load_raw_tables(
     return RawTables(
         customers=type_customers(read("customer_sheet")),
         products=type_products(read("product_catalog")),
-        orders=type_order_lines(spread_input(read("order_records"))),
+        orders=type_order_lines(read("order_records")),
     )
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return type_order_lines(spread_input(read_table(spark, data_dir, "order_records")))
+    return type_order_lines(read_table(spark, data_dir, "order_records"))
 
 
 __all__ = [

@@ -27,11 +27,17 @@ ORDER_FILES = "order_records*.parquet"
 
 
 def order_stream(spark: SparkSession, source_dir: str, glob: str = ORDER_FILES, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw order records as a stream of landing files under ``source_dir``."""
-    reader = spark.readStream.schema(ORDER_RECORDS_SCHEMA).option("pathGlobFilter", glob)
+    """Raw order records as a stream of the landing files, or folders of files, that match ``glob`` in ``source_dir``.
+
+    Raises an error if nothing matches.
+    """
+    path = f"{source_dir}/{glob}"
+    # a stream would wait for files forever; a batch read of the same path fails
+    spark.read.schema(ORDER_RECORDS_SCHEMA).parquet(path)
+    reader = spark.readStream.schema(ORDER_RECORDS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(path)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:

@@ -29,11 +29,11 @@ def _orders(spark, rows):
 def small(spark):
     # made-up customers, products and lines for the test, dated relative to AS_OF
     customers = spark.createDataFrame(
-        [("1", "Ann Lee", "USA"), ("2", "Bo Chen", "Canada"), ("3", "Cy Diaz", "Mexico")],
+        [("7", "Ida Holm", "Norway"), ("8", "Raj Patel", "India"), ("9", "Lea Roy", "France")],
         "customer_id string, customer_name string, country string",
     )
     products = spark.createDataFrame(
-        [("101", "Laptop", "Electronics", "Computers"), ("102", "Chair", "Furniture", "Chairs"), ("103", "Desk", "Furniture", "Tables")],
+        [("L1", "Lamp", "Lighting", "Table Lamps"), ("B2", "Bench", "Garden", "Seating"), ("V3", "Vase", "Decor", "Ceramics")],
         "product_id string, product_name string, category string, sub_category string",
     )
 
@@ -43,10 +43,11 @@ def small(spark):
     orders = _orders(
         spark,
         [
-            (1001, "1", "101", d(0), 2, 1200, 240),
-            (1002, "2", "102", d(45), 1, 300, 75),
-            (1003, "3", "103", d(15), 1, 450, 90),
-            (1004, "1", "103", d(60), 3, 1350, 270),
+            (1, "7", "L1", d(12), 5, 640, 32),
+            (2, "8", "B2", d(70), 2, 260, 91),
+            (3, "9", "V3", d(200), 4, 88, 11),
+            (4, "7", "V3", d(5), 7, 112, 9),
+            (5, "8", "L1", d(33), 1, 160, 8),
         ],
     )
     return orders, customers, products
@@ -55,18 +56,18 @@ def small(spark):
 def test_customer_metrics(small):
     orders, customers, _ = small
     got = {r.customer_id: r for r in enrich.customer_metrics(orders, customers, RULES).collect()}
-    assert (got["1"].total_orders, got["1"].total_sales, got["1"].average_order_value, got["1"].total_profit) == (2, 2550.0, 1275.0, 510.0)
-    assert (got["1"].days_since_order, got["1"].customer_segment, got["1"].activity_status) == (0, "Regular", "Active")
-    assert (got["2"].days_since_order, got["2"].activity_status) == (45, "At Risk")
-    assert (got["3"].days_since_order, got["3"].activity_status) == (15, "Active")
+    assert (got["7"].total_orders, got["7"].total_sales, got["7"].average_order_value, got["7"].total_profit) == (2, 752.0, 376.0, 41.0)
+    assert (got["7"].days_since_order, got["7"].customer_segment, got["7"].activity_status) == (5, "Regular", "Active")
+    assert (got["8"].days_since_order, got["8"].activity_status) == (33, "At Risk")
+    assert (got["9"].days_since_order, got["9"].activity_status) == (200, "Inactive")
 
 
 def test_product_performance(small):
     orders, _, products = small
     got = {r.product_id: r for r in enrich.product_performance(orders, products, RULES).collect()}
-    assert (got["101"].units_sold, got["101"].profit_margin, got["101"].performance_flag, got["101"].performance_tier) == (2, 20.0, "Low Stock", "High Performing")
-    assert (got["102"].profit_margin, got["102"].margin_range) == (25.0, "Excellent (25%+)")
-    assert (got["103"].total_orders, got["103"].units_sold, got["103"].total_sales, got["103"].total_profit) == (2, 4, 1800.0, 360.0)
+    assert (got["L1"].units_sold, got["L1"].profit_margin, got["L1"].performance_flag, got["L1"].performance_tier) == (6, 5.0, "Low Margin", "Needs Improvement")
+    assert (got["B2"].profit_margin, got["B2"].margin_range, got["B2"].performance_flag) == (35.0, "Excellent (25%+)", "Low Stock")
+    assert (got["V3"].total_orders, got["V3"].units_sold, got["V3"].total_sales, got["V3"].total_profit) == (2, 11, 200.0, 20.0)
 
 
 def test_segment_and_status_thresholds(spark):
@@ -169,7 +170,7 @@ def test_executive_summary_empty_year(small):
     orders, customers, products = small
     enriched = enrich.enriched_orders(orders, customers, products)
     rows = {r.metric_category: r for r in reports.executive_summary(enriched, year=1999).collect()}
-    assert rows["Total Business Metrics"].total_orders == 4 and rows["Total Business Metrics"].total_sales == 3300.0
+    assert rows["Total Business Metrics"].total_orders == 5 and rows["Total Business Metrics"].total_sales == 1260.0
     empty = rows["1999 Performance"]
     assert (empty.total_customers, empty.total_products, empty.total_orders, empty.countries_served) == (0, 0, 0, 0)
     assert empty.total_sales is None and empty.total_profit is None and empty.overall_profit_margin is None

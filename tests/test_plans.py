@@ -4,11 +4,13 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from orderlens.operators import enrich, profit, reports, trends
 from orderlens.plans import jobs
-from orderlens.sources.raw import load_raw_tables
+from orderlens.sources.raw import load_raw_tables, parse_iso_date
+from orderlens.streaming.trends import order_stream
 
 # Jobs that use Python on purpose (reading and writing files) or run side effects.
 PYTHON_OR_SIDE_EFFECTS = {
@@ -63,31 +65,46 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
         assert _rows(report(base)) == _rows(report(shuffled.orderBy(F.rand(5))))
 
 
-def test_salted_join_matches_plain_join_and_spreads_hot_keys(spark):
-    from orderlens.functions.skew import SALT_SPLITS, frequent_values, salted_join
-
-    # one made-up key owns half of the lines; the dimension lists it twice
-    fact = spark.createDataFrame(
-        [(i, "hot" if i % 2 == 0 else f"k{i % 50}", i * 1.5) for i in range(4000)] + [(9999, None, 0.0)],
-        "line long, key string, amount double",
-    )
-    dim = spark.createDataFrame(
-        [("hot", "H1"), ("hot", "H2")] + [(f"k{i}", f"N{i}") for i in range(50)] + [(None, "nobody")],
-        "key string, label string",
-    )
-    hot = frequent_values(fact, ["key"], 0.1)["key"]
-    assert hot == ["hot"]
-    salted = salted_join(fact, dim, "key", hot, spread=["line"])
-    assert _rows(salted.select("line", "key", "amount", "label")) == _rows(fact.join(dim, "key").select("line", "key", "amount", "label"))
-    # copies of one line are spread too
-    copies = spark.createDataFrame([(1, "hot", 1.0)] * 3000 + [(2, "cold", 1.0)], "line long, key string, amount double")
-    salted_copies = copies.withColumn("_probe", F.lit(1))
-    hot_copies = salted_join(salted_copies, dim, "key", ["hot"], spread=["line"])
-    assert hot_copies.count() == 6000 + 0
-    spread_salts = (
-        copies.where(F.col("key") == "hot")
-        .select(F.pmod(F.xxhash64(F.col("line"), F.monotonically_increasing_id()), F.lit(SALT_SPLITS)).alias("s"))
-        .distinct()
-        .count()
-    )
-    assert spread_salts == SALT_SPLITS
+def test_a_customer_with_very_many_lines_is_split(spark, data_root):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        raw = load_raw_tables(spark, os.path.join(data_root, "sf0.01"))
+        lines = raw.orders.repartition(16)
+        df = enrich.enriched_orders(lines, raw.customers, raw.products)
+        df.collect()
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_builds_return_what_they_wrote(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    assert _rows(jobs.profit_mart_build(spark, folder)) == _rows(jobs.mart_table(spark, folder))
+    assert _rows(jobs.customer_metrics_build(spark, folder)) == _rows(jobs.customer_table(spark, folder))
+    assert all("order_lines" in f for f in jobs.raw_tables_load(spark, folder).inputFiles())
+
+
+def test_a_date_with_a_line_break_is_no_date(spark):
+    rows = spark.createDataFrame([("2022-03-14",), ("2022-03-14\n",)], "d string")
+    assert [r[0] is None for r in rows.select(parse_iso_date(F.col("d"))).collect()] == [False, True]
+
+
+def test_streams_read_folders_of_files_and_need_a_match(spark, data_root, tmp_path):
+    source = os.path.join(data_root, "sf0.001")
+    for table in ("customer_sheet", "product_catalog", "order_records"):
+        spark.read.parquet(f"{source}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    for job in (jobs.stream_monthly_trends, jobs.stream_customer_recency):
+        found = _rows(job(spark, str(tmp_path)))
+        assert found and found == _rows(job(spark, source))
+    with pytest.raises(AnalysisException):
+        order_stream(spark, f"{tmp_path}/nothing")
