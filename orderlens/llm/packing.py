@@ -33,6 +33,7 @@ from orderlens.llm.bpe import byte_vocabulary
 
 #: The vocabulary's own split pattern, as its library reads it.
 LIBRARY_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+LONG_WORD = 10_000
 PIECE_TYPE = "array<struct<piece:int,start:bigint,length:int,ids:binary>>"
 
 
@@ -54,7 +55,8 @@ class TextEncoder:
     def encode(self, text: str) -> bytes:
         """Little-endian 32-bit ids."""
         # a very long word takes the faster library quadratic time
-        if SETTLED.fullmatch(text) and not any(s in text for s in self.special) and max(map(len, text.split()), default=0) < 10_000:
+        short = len(text) < LONG_WORD or max(map(len, text.split()), default=0) < LONG_WORD
+        if short and SETTLED.fullmatch(text) and not any(s in text for s in self.special):
             return self.fast.encode_to_numpy(text).astype("<u4", copy=False).tobytes()
         return np.array(self.exact.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
