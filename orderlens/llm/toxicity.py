@@ -13,8 +13,10 @@ word; without labels every score is 0; further columns are kept.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -36,6 +38,8 @@ SEPARATORS = " .-_*"
 LOOKALIKE_COST, DROP_COST, REPEAT_COST = 1.0, 0.5, 0.5
 MIXED = regex.compile(r"\p{L}")
 SPACED = regex.compile(r"(?<![^\s])(?:[\p{L}0-9@$!][ .\-_*]){3,}[\p{L}0-9@$!](?![^\s.,;:!?])")
+#: Every match of SPACED begins like this, and few texts have it at all.
+SPACED_START = re.compile(r"(?<!\S)(?:[\w@$!][ .\-_*]){3}")
 REPEATED = regex.compile(r"(\p{L})\1\1")
 EDGES = ".,;:?\"'()[]{}<>|#*%&/\\-_=~"
 BUCKETS = 1 << 18
@@ -108,12 +112,16 @@ class RestoredWords:
         # a closing exclamation mark is more often one than a letter
         return self.restorer.decode(word.rstrip("!")) if disguised else word if word.isalpha() else ""
 
+    def spaced(self, text: str) -> list[str]:
+        """Words whose letters are set apart by single signs."""
+        if not SPACED_START.search(text):
+            return []
+        return [self.restorer.decode(m[0]) for m in SPACED.finditer(text) if len(m[0]) <= 80]
+
     def of(self, text: str) -> set[str]:
-        """The distinct words of ``text``; letters set apart by single signs are one word."""
+        """The distinct words of ``text``."""
         text = text.lower()
-        found = set(map(self.known.__getitem__, set(text.split())))
-        found.update(self.restorer.decode(m[0]) for m in SPACED.finditer(text) if len(m[0]) <= 80)
-        return found
+        return {*map(self.known.__getitem__, set(text.split())), *self.spaced(text)}
 
 
 def word_features(word: str) -> tuple[int, ...]:
@@ -137,15 +145,21 @@ class ToxicityModel:
     def by_feature(self) -> dict[int, float]:
         return dict(zip(self.features.tolist(), self.weights.tolist(), strict=True))
 
+    def weighted(self, word: str) -> tuple[int, ...]:
+        """The features of ``word`` that have a weight."""
+        return tuple(f for f in word_features(word) if f in self.by_feature)
+
     @cached_property
     def telling(self) -> RecentCache:
-        """Features with a weight, by word."""
-        return RecentCache(lambda word: tuple(f for f in word_features(word) if f in self.by_feature))
+        """Features with a weight, by token between spaces."""
+        return RecentCache(lambda token: self.weighted(self.restored.restore(token)))
 
     def score(self, text: str | None) -> float:
         if not len(self.features):
             return 0.0
-        found = {f for word in self.restored.of(text or "") for f in self.telling[word]}
+        text = (text or "").lower()
+        words = chain(map(self.telling.__getitem__, set(text.split())), map(self.weighted, self.restored.spaced(text)))
+        found = set(chain.from_iterable(words))
         total = self.bias + sum(map(self.by_feature.__getitem__, found))
         return float(1 / (1 + np.exp(np.clip(-total / self.temperature, -50, 50))))
 
