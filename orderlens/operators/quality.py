@@ -242,9 +242,11 @@ def dq_reconcile_totals(
     a = totals(source, measure, "source_total")
     b = totals(summary, other, "summary_total")
     if keys:
-        cond = reduce(lambda x, y: x & y, [a[k].eqNullSafe(b[k]) for k in keys])
+        # own names, since the summary may come from the source itself
+        b = b.withColumnsRenamed({k: f"_summary_{k}" for k in keys})
+        cond = reduce(lambda x, y: x & y, [F.col(k).eqNullSafe(F.col(f"_summary_{k}")) for k in keys])
         joined = a.join(b, cond, "full").select(
-            *(F.coalesce(a[k], b[k]).alias(k) for k in keys), "source_total", "summary_total"
+            *(F.coalesce(k, f"_summary_{k}").alias(k) for k in keys), "source_total", "summary_total"
         )
     else:
         # two single-row totals
@@ -529,10 +531,21 @@ def validate_sql_reports(
     date_ranges: DataFrame,
     years: tuple[int, int] = (2020, 2025),
 ) -> DataFrame:
-    """Cross-checks of the report set: totals, coverage, date validity, rank order and date ranges."""
+    """Cross-checks of the report set: totals, coverage, date validity, rank order and date ranges.
+
+    ``group_totals_<report>`` counts the groups of a report whose profit differs from their lines'.
+    """
     totals = dq_reconcile_report_totals(enriched, profit_reports).agg(
         F.count_if(~F.col("passed")).cast("bigint").alias("measured")
     ).select(F.lit("report_totals").alias("check_name"), "measured")
+    groups = [
+        dq_reconcile_totals(
+            enriched, report, "profit", [k for k in MART_KEYS if k in report.columns], summary_measure="total_profit"
+        )
+        .agg(F.count_if(~F.col("passed")).cast("bigint").alias("measured"))
+        .select(F.lit(f"group_totals_{name}").alias("check_name"), "measured")
+        for name, report in profit_reports.items()
+    ]
     coverage = dq_dimension_coverage(enriched, customer_summary, ["customer_name", "country"]).select(
         F.concat(F.lit("coverage_"), F.col("column_name")).alias("check_name"), "measured"
     )
@@ -549,7 +562,7 @@ def validate_sql_reports(
             | (F.col("min_date") > F.col("max_date"))
         ).cast("bigint").alias("measured")
     ).select(F.lit("date_range_consistency").alias("check_name"), "measured")
-    return _union([totals, coverage, dates, ranks, span]).withColumn("passed", F.col("measured") == 0)
+    return _union([totals, *groups, coverage, dates, ranks, span]).withColumn("passed", F.col("measured") == 0)
 
 
 # Reference queries (DuckDB) over views named order_records, customer_sheet, product_catalog.

@@ -387,6 +387,7 @@ def approx_customer_profit_quartiles(spark: SparkSession, data_dir: str) -> Data
 
 
 # --- data-quality checks and validation suites ---------------------------------------
+# Suites that look at a table several times write it first and check what was written.
 
 DATE_YEARS = (2020, 2025)
 
@@ -428,7 +429,7 @@ def dq_date_validity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_reconcile_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched = enriched_lines(spark, data_dir)
+    enriched = enriched_orders_build(spark, data_dir)
     return quality.dq_reconcile_report_totals(enriched, _profit_reports(enriched))
 
 
@@ -457,23 +458,23 @@ def validate_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_customer_product_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.validate_customer_product_metrics(
-        customer_table(spark, data_dir), product_table(spark, data_dir), JOB_RULES
+        customer_metrics_build(spark, data_dir), product_performance_build(spark, data_dir), JOB_RULES
     )
 
 
 def validate_enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_tables(spark, data_dir)
-    enriched = enrich.enriched_orders(raw.orders, raw.customers, raw.products)
-    return quality.validate_enriched_orders(raw.orders, enriched, raw.customers, raw.products)
+    return quality.validate_enriched_orders(raw.orders, enriched_orders_build(spark, data_dir), raw.customers, raw.products)
 
 
 def validate_profit_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched = enriched_lines(spark, data_dir)
-    return quality.validate_profit_mart(enriched, profit.profit_aggregations(enriched))
+    enriched = enriched_orders_build(spark, data_dir)
+    mart_rows = _written(profit.profit_aggregations(enriched), scratch_folder(spark, "build"), "profit_mart")
+    return quality.validate_profit_mart(enriched, mart_rows)
 
 
 def validate_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched = enriched_lines(spark, data_dir)
+    enriched = enriched_orders_build(spark, data_dir)
     return quality.validate_sql_reports(
         enriched,
         read_table(spark, data_dir, "order_records"),

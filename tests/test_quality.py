@@ -6,7 +6,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators import enrich, profit, quality
+from orderlens.operators import enrich, profit, quality, reports, trends
+from orderlens.plans import jobs
 from orderlens.sources.raw import parse_iso_date, type_order_lines
 
 TS = dt.datetime(2024, 1, 1)
@@ -164,3 +165,65 @@ def test_rank_order(spark):
     bad = spark.createDataFrame([(1, 9.0), (2, 10.0)], "customer_rank int, customer_profit double")
     assert quality.dq_rank_order(ok, "customer_rank", "customer_profit").first().measured == 0
     assert quality.dq_rank_order(bad, "customer_rank", "customer_profit").first().measured == 1
+
+
+def _failed(report):
+    return {(r.check_name, r.asDict().get("column_name")) for r in report.where(~F.col("passed")).collect()}
+
+
+def test_validate_raw_tables(spark, clean):
+    _, orders, customers, products = clean
+    assert not _failed(quality.validate_raw_tables(spark, {"customers": customers, "products": products, "orders": orders}))
+    damaged = {"customers": customers.limit(0), "products": products.drop("category"), "orders": orders.withColumn("sales", F.lit("x"))}
+    assert _failed(quality.validate_raw_tables(spark, damaged)) == {
+        ("row_count", None), ("required_column", "category"), ("required_column", "sales")
+    }
+
+
+def test_validate_customer_product_metrics(clean):
+    _, orders, customers, products = clean
+    cust = enrich.customer_metrics(orders, customers, jobs.JOB_RULES)
+    prod = enrich.product_performance(orders, products, jobs.JOB_RULES)
+    assert not _failed(quality.validate_customer_product_metrics(cust, prod, jobs.JOB_RULES))
+    bad_cust = cust.withColumns({"customer_segment": F.lit("High Value"), "average_order_value": F.col("average_order_value") + 1})
+    bad_prod = prod.withColumn("profit_margin", F.col("profit_margin") + 1)
+    assert _failed(quality.validate_customer_product_metrics(bad_cust, bad_prod, jobs.JOB_RULES)) == {
+        ("aov_mismatch", "average_order_value"), ("segment_mismatch", "customer_segment"), ("margin_mismatch", "profit_margin")
+    }
+
+
+def test_derived_metric_counts_missing_values(spark):
+    df = spark.createDataFrame([(10.0, 2, 5.0), (10.0, 2, 5.5), (10.0, 2, None), (10.0, 0, 1.0)], "total double, n int, mean double")
+    got = quality.dq_derived_metric(df, "t", "mean_mismatch", "mean", F.col("total") / F.col("n"), 0.01, where=F.col("n") > 0)
+    assert (got.first().measured, got.first().passed) == (2, False)
+
+
+def test_validate_sql_reports_compares_groups(clean):
+    raw, orders, customers, products = clean
+    enriched = enrich.enriched_orders(orders, customers, products)
+    yearly = profit.yearly_profit(enriched)
+
+    def validate(report):
+        return _failed(quality.validate_sql_reports(
+            enriched, raw, {"yearly_profit": report}, reports.customer_summary(enriched),
+            trends.top_ranked_customers(enriched), reports.yearly_date_range(enriched),
+        ))
+
+    assert not validate(yearly)
+    # profit moved from one year to another leaves the overall total as it was
+    moved = F.when(F.col("order_year") == 2022, 5).when(F.col("order_year") == 2023, -5).otherwise(0)
+    assert validate(yearly.withColumn("total_profit", F.col("total_profit") + moved)) == {("group_totals_yearly_profit", None)}
+
+
+def test_views_count_their_rows(spark, clean, tmp_path):
+    raw, _, customers, products = clean
+
+    def counts(folder, listed):
+        for name, df in (("order_records", raw), ("customer_sheet", customers), ("product_catalog", listed)):
+            df.write.parquet(f"{folder}/{name}.parquet")
+        return {r.view_name: r.row_count for r in jobs.sql_over_views(spark, str(folder)).collect()}
+
+    whole = counts(tmp_path / "whole", products)
+    assert (whole["orders"], whole["enriched_orders"], whole["enriched_products"], whole["customers_raw"]) == (3, 3, 2, 2)
+    # lines of an unlisted product are not enriched
+    assert counts(tmp_path / "short", products.where("product_id = 'p1'"))["enriched_orders"] == 1
