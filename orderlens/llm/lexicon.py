@@ -21,7 +21,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.lineage import materialize
 from orderlens.llm.bpe import ByteVocabulary, byte_vocabulary, merge_words, pretokens
 
 #: Words whose ids a process remembers; beyond that it keeps those of the texts at hand.
@@ -121,10 +122,14 @@ class Transducer:
 
 
 def frequent_words(docs: DataFrame, size: int, text_column: str = "text") -> list[str]:
-    """The ``size`` words found most often in all texts; ties by the word itself."""
+    """The words found most often in all texts: all above the lowest frequency that leaves no more than ``size``."""
     words = docs.select(F.explode(F.split(text_column, r"[^\p{L}]+")).alias("word")).where("word <> ''")
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return [r.word for r in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
+    counts = materialize(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    # 16 steps for each doubling of the frequency: at most a thousand rows for any corpus
+    step = F.floor(16 * F.log2("n"))
+    steps = counts.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("step")).collect()
+    fitting = [row.step for row, total in zip(steps, accumulate(row.words for row in steps), strict=True) if total <= size]
+    return [r.word for r in counts.where(step >= fitting[-1]).select("word").collect()] if fitting else []
 
 
 def share_lexicon(docs: DataFrame, vocabulary_path: str, size: int) -> str:
