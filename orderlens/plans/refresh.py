@@ -34,7 +34,7 @@ from orderlens.operators import (
     reports,
     trends,
 )
-from orderlens.sources.files import _filesystem
+from orderlens.sources import small_files
 from orderlens.sources.raw import RawTables, load_raw_tables, read_table
 
 
@@ -166,21 +166,9 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _publish(warehouse: str, run: str) -> None:
-    fs, root = _filesystem(warehouse)
-    with fs.open_output_stream(f"{root}/CURRENT.tmp") as out:
-        out.write(run.encode("utf-8"))
-    fs.move(f"{root}/CURRENT.tmp", f"{root}/CURRENT")
-
-
-def current_run(warehouse: str) -> str | None:
+def current_run(spark: SparkSession, warehouse: str) -> str | None:
     """The published run folder name, if any."""
-    fs, root = _filesystem(warehouse)
-    try:
-        with fs.open_input_stream(f"{root}/CURRENT") as f:
-            return f.read().decode("utf-8").strip()
-    except FileNotFoundError:
-        return None
+    return small_files.read_text(spark, f"{warehouse}/CURRENT")
 
 
 def nightly_refresh(
@@ -234,6 +222,6 @@ def nightly_refresh(
     for f in failures[1:]:
         failed = failed.unionByName(f)
     _write(failed, f"{out}/validation_failures")
-    _publish(warehouse, run)
+    small_files.write_text(spark, f"{warehouse}/CURRENT", run)
     counts = [(name, spark.read.parquet(f"{out}/{name}").count()) for name in names]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

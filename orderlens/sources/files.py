@@ -13,9 +13,12 @@ from __future__ import annotations
 
 import logging
 import math
+import re
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow.fs as pafs
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +26,7 @@ from pyspark.sql import types as T
 
 from orderlens.sources import workbook
 from orderlens.sources.schemas import normalise_names, snake_case
+from orderlens.sources.small_files import qualified
 
 log = logging.getLogger(__name__)
 
@@ -56,12 +60,49 @@ def source_json(spark: SparkSession, path: str, schema: T.StructType | None = No
     return normalise_names(reader.json(path))
 
 
-def source_excel(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _workbook_columns(files: DataFrame) -> list[str]:
+    """Column names of all header rows, in the order in which they first stand there."""
+
+    def headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for content in batch["content"]:
+                names = [snake_case(h or "") for h in (workbook.read_sheet(bytes(content)) or [[]])[0]]
+                yield pd.DataFrame({"name": names, "at": range(len(names))})
+
+    found = files.select("content").mapInPandas(headers, "name string, at int")
+    return [r.name for r in found.where("name <> ''").groupBy("name").agg(F.min("at").alias("at")).orderBy("at", "name").collect()]
+
+
+def inferred_types(text: DataFrame) -> T.StructType:
+    """The narrowest of bigint, double, date and timestamp that holds every value of each text column, else string.
+
+    Digits after a leading zero are codes rather than numbers and stay text.
+    """
+    kinds = {"bigint": T.LongType(), "double": T.DoubleType(), "date": T.DateType(), "timestamp": T.TimestampType()}
+    forms = {"bigint": r"^-?(0|[1-9]\d*)$", "double": r"^-?(0|[1-9]\d*)(\.\d+)?([eE][-+]?\d+)?$", "date": r"^\d{4}-\d\d-\d\d$", "timestamp": r"^\d{4}-\d\d-\d\d[ T]"}
+    checks = [
+        F.every(F.when(F.col(c).isNotNull(), F.col(c).rlike(forms[kind]) & F.col(c).try_cast(kind).isNotNull())).alias(f"{c}:{kind}")
+        for c in text.columns
+        for kind in kinds
+    ]
+    fits = text.agg(*checks).first()
+    return T.StructType(
+        [T.StructField(c, next((t for kind, t in kinds.items() if fits[f"{c}:{kind}"]), T.StringType())) for c in text.columns]
+    )
+
+
+def source_excel(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """The first sheet of every workbook under ``path``; the header row names the columns.
 
     Cells are read as text and cast to the declared types; a header that names
-    no declared column is ignored and a missing column reads as NULL.
+    no declared column is ignored and a missing column reads as NULL.  Without a
+    schema, all columns are read and their types inferred, which reads the files twice more.
     """
+    if schema is None:
+        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true").load(path)
+        names = _workbook_columns(files)
+        text = source_excel(spark, path, T.StructType([T.StructField(n, T.StringType()) for n in names]))
+        return source_excel(spark, path, inferred_types(text)) if names else text
     fields = [f.name for f in schema.fields]
     text_schema = T.StructType([T.StructField(n, T.StringType()) for n in fields])
 
@@ -105,67 +146,50 @@ def _file_count(df: DataFrame, rows_per_file: int) -> int:
     return max(MIN_FILES, math.ceil(df.count() / rows_per_file))
 
 
-def _filesystem(path: str):
-    """A pyarrow filesystem and the path within it (plain paths and file: URIs are local)."""
-    import pyarrow.fs as pafs
-    from urllib.parse import urlparse
-
-    if path.startswith("file:"):
-        return pafs.LocalFileSystem(), urlparse(path).path
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path
-
-
-def _write_blobs(df: DataFrame, path: str, files: int, render: Callable[[list[pd.DataFrame]], bytes], suffix: str) -> int:
-    """Write one file per partition of a round-robin split; returns the rows written.
+def write_workbooks(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> int:
+    """Write ``df`` as several one-sheet workbooks of text cells (NULL leaves a cell empty).
 
-    Round-robin spreads rows evenly even when many of them are copies of one
-    row, and Spark makes it repeatable, so a retried task rewrites the same
-    file name with the same rows.
+    Returns the rows written.  Spark has no writer for workbooks, so each task stores
+    its own file where Spark would write ``path``; this works for local, HDFS, S3 and
+    Google storage.  Round-robin spreads rows evenly even when many of them are copies
+    of one row, and Spark makes it repeatable, so a retried task rewrites the same file.
     """
-    from pyspark import TaskContext
-
-    def write_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [b for b in batches if len(b)]
-        rows = sum(len(b) for b in parts)
-        if rows:
-            fs, root = _filesystem(path)
-            fs.create_dir(root, recursive=True)
-            target = f"{root}/part-{TaskContext.get().partitionId():05d}{suffix}"
-            with fs.open_output_stream(target + ".tmp") as out:
-                out.write(render(parts))
-            fs.move(target + ".tmp", target)
-        yield pd.DataFrame({"rows": [rows]})
-
-    written = df.repartition(files).mapInPandas(write_partition, "rows long")
-    return int(written.agg(F.sum("rows")).first()[0] or 0)
-
-
-def write_workbooks(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> int:
-    """Write ``df`` as several one-sheet workbooks of text cells (NULL leaves a cell empty)."""
     header = df.columns
     text = df.select(*(F.col(c).cast("string").alias(c) for c in header))
+    folder = qualified(df.sparkSession, path).replace("s3a://", "s3://", 1)
 
-    def render(parts: list[pd.DataFrame]) -> bytes:
+    def write_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = [
             [None if v is None or (isinstance(v, float) and math.isnan(v)) else v for v in r]
-            for part in parts
-            for r in part.itertuples(index=False)
+            for batch in batches
+            for r in batch.itertuples(index=False)
         ]
-        return workbook.write_sheet(list(header), rows)
-
-    return _write_blobs(text, path, _file_count(df, rows_per_file), render, ".xlsx")
+        if rows:
+            task = TaskContext.get()
+            # Hadoop writes local paths as file:/x, Arrow reads them as file:///x
+            system, root = pafs.FileSystem.from_uri(re.sub("^file:/+", "file:///", folder))
+            system.create_dir(root, recursive=True)
+            draft = f"{root}/_part-{task.partitionId():05d}-{task.taskAttemptId()}.tmp"
+            with system.open_output_stream(draft) as out:
+                out.write(workbook.write_sheet(list(header), rows))
+            system.move(draft, f"{root}/part-{task.partitionId():05d}.xlsx")
+        yield pd.DataFrame({"rows": [len(rows)]})
+
+    written = text.repartition(_file_count(df, rows_per_file)).mapInPandas(write_partition, "rows long")
+    return int(written.agg(F.sum("rows")).first()[0] or 0)
 
 
 def write_json_arrays(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> int:
-    """Write ``df`` as several files, each one JSON array with one object per line."""
-    docs = df.select(F.to_json(F.struct(*df.columns)).alias("doc"))
+    """Write ``df`` as several files, each one JSON array with one object per line; returns the number of files."""
+    docs = df.select(F.to_json(F.struct(*df.columns)).alias("value"))
 
-    def render(parts: list[pd.DataFrame]) -> bytes:
-        return ("[\n" + ",\n".join(doc for part in parts for doc in part["doc"]) + "\n]\n").encode("utf-8")
+    def as_array(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        objects = [doc for batch in batches for doc in batch["value"]]
+        yield pd.DataFrame({"value": ["[\n" + ",\n".join(objects) + "\n]"]})
 
-    return _write_blobs(docs, path, _file_count(df, rows_per_file), render, ".json")
+    files = _file_count(df, rows_per_file)
+    docs.repartition(files).mapInPandas(as_array, "value string").write.text(path)
+    return files
 
 
 def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> int:

@@ -197,9 +197,9 @@ def test_nightly_rebuild_is_repeatable_and_published(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     warehouse = tempfile.mkdtemp(prefix="warehouse-")
     first = nightly_refresh(spark, folder, warehouse, JOB_RULES, run="first")
-    assert current_run(warehouse) == "first"
+    assert current_run(spark, warehouse) == "first"
     second = nightly_refresh(spark, folder, warehouse, JOB_RULES, run="second")
-    assert current_run(warehouse) == "second"
+    assert current_run(spark, warehouse) == "second"
     assert _rows(first) == _rows(second)
     for table in ("profit_mart_build", "customer_ranking", "validate_profit_mart"):
         a = spark.read.parquet(f"{warehouse}/first/{table}")
