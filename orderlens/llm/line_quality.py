@@ -1,15 +1,15 @@
 """Quality rules from line frequencies across documents.
 
-Lines are normalised (lower case, digits as 0, trimmed) and hashed.  For each
-host, every line is counted once per distinct document; exact copies of a
-document are one document.  A line above the host's limit is boilerplate.  It is
-removed, and a document that keeps too few of its words is rejected, as is one
-that fails the base rules (too short, or mostly repeating itself).
+Lines are normalised (lower case, digits as 0, trimmed) and hashed with their
+host.  Every line is counted once per distinct document of its host; exact copies
+of a document are one document.  A line that enough documents hold is boilerplate,
+however large the host is.  It is removed, and a document that keeps too few of
+its words is rejected, as is one that fails the base rules (too short, or mostly
+repeating itself).
 
-Since a boilerplate line is in at least a fixed share of its host's documents, a
-host's list is no longer than the mean number of lines per document over that
-share.  The lists are joined to the documents by host; every other step works
-inside one row.
+Lines are counted and found again by the hash of host and line, so the lines of a
+large host are spread over all tasks.  Only the places of a document's own
+boilerplate lines come back to it.
 
 Defined results: a null text has no words and is rejected; a null host is a host
 of its own; an empty table gives an empty result; further columns are kept as
@@ -23,12 +23,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.lineage import materialize
 from orderlens.llm.text import SPACE, WORD, let
 
 SYMBOLS = "#*$%&|<>"
-# Lists with up to this many hashes in all (8 MB) go to every executor; longer ones are joined by a shuffle on the host.
-BROADCAST_LINES = 1_000_000
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -37,21 +34,20 @@ class LineRules:
     """Limits of the quality rules.
 
     A line is boilerplate if at least ``min_documents`` distinct documents of
-    its host hold it, and more than ``max_share`` of them.  A document is
-    depleted if less than ``min_left`` of its words are outside boilerplate.
+    its host hold it.  A document is depleted if less than ``min_left`` of its
+    words are outside boilerplate.
     """
 
     min_documents: int = 20
-    max_share: float = 0.02
     min_left: float = 0.3
     min_words: int = 50
     max_repeat_percent: int = 50
 
 
-def _line_hashes(text: Column) -> Column:
-    """Hash of each normalised line, in order; 0 for lines without a word."""
+def _line_hashes(host: Column, text: Column) -> Column:
+    """Hash of the host and each normalised line, in order; 0 for lines without a word."""
     lines = F.split(F.lower(F.regexp_replace(text, "[0-9]+", "0")), "\n")
-    return F.transform(lines, lambda line: let(F.trim(line), lambda t: F.when(t == "", F.lit(0).cast("bigint")).otherwise(F.xxhash64(t))))
+    return F.transform(lines, lambda line: let(F.trim(line), lambda t: F.when(t == "", F.lit(0).cast("bigint")).otherwise(F.xxhash64(host, t))))
 
 
 def _repeat_words(words: Column) -> Column:
@@ -98,34 +94,37 @@ def base_measures(text: Column) -> dict[str, Column]:
     }
 
 
+def _line_words(text: Column) -> Column:
+    """Number of words of each line, in order."""
+    return F.transform(F.split(text, "\n"), lambda line: F.size(F.filter(F.split(line, SPACE), lambda w: w != "")))
+
+
 def boilerplate_lines(docs: DataFrame, rules: LineRules, host_column: str = "source") -> DataFrame:
-    """(host, boilerplate): hashes of each host's lines above the limit."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    host = F.coalesce(F.col(host_column).cast("string"), F.lit(""))
-    whole = docs.select(host.alias("host"), F.xxhash64(text).alias("document"), F.array_distinct(_line_hashes(text)).alias("lines"))
-    # line 0 stands for the document itself, so that a host's size comes from the same count
-    lines = whole.select("host", "document", F.explode(F.array_union(F.array(F.lit(0).cast("bigint")), "lines")).alias("line"))
-    held = lines.distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
-    held = held.where((F.col("documents") >= rules.min_documents) | (F.col("line") == 0))
-    sizes = held.where("line = 0").select("host", F.col("documents").alias("size"))
-    above = held.where("line <> 0").join(sizes, "host").where(F.col("documents") > F.col("size") * rules.max_share)
-    return above.groupBy("host").agg(F.collect_list("line").alias("boilerplate"))
+    """(document, places, lost): where each distinct document has boilerplate lines, and the words in them."""
+    text, host = F.coalesce(F.col("text"), F.lit("")), F.coalesce(F.col(host_column).cast("string"), F.lit(""))
+    whole = docs.select(
+        F.xxhash64(host, text).alias("document"), _line_hashes(host, text).alias("lines"), _line_words(text).alias("words")
+    ).dropDuplicates(["document"])
+    held = whole.select(F.explode(F.array_distinct("lines")).alias("line")).where("line <> 0")
+    common = held.groupBy("line").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") >= rules.min_documents)
+    placed = whole.select("document", F.posexplode(F.arrays_zip("lines", "words")).alias("place", "at"))
+    placed = placed.select("document", "place", F.col("at.lines").alias("line"), F.col("at.words").alias("words")).where("line <> 0")
+    found = placed.join(common.select("line"), "line")
+    return found.groupBy("document").agg(F.collect_list("place").alias("places"), F.sum("words").alias("lost"))
 
 
 def line_quality(docs: DataFrame, rules: LineRules = LineRules(), host_column: str = "source") -> DataFrame:
     """``docs`` with the base measures, ``base_failed``, ``words_left``, ``kept`` and ``clean_text``."""
-    lists = materialize(boilerplate_lines(docs, rules, host_column).withColumnRenamed("host", "_host"))
-    held = lists.agg(F.coalesce(F.sum(F.size("boilerplate")), F.lit(0)) + F.count(F.lit(1))).first()[0]
-    if held <= BROADCAST_LINES:
-        lists = F.broadcast(lists)
-    text = F.coalesce(F.col("text"), F.lit(""))
-    measured = docs.withColumns(base_measures(F.col("text")) | {"_key": F.coalesce(F.col(host_column).cast("string"), F.lit(""))})
-    joined = measured.join(lists, F.col("_key") == F.col("_host"), "left")
-    marked = F.arrays_zip(F.split(text, "\n").alias("line"), _line_hashes(text).alias("hash"))
-    dropped = F.filter(marked, lambda x: F.array_contains(F.col("boilerplate"), x["hash"]))
-    lost = F.aggregate(dropped, F.lit(0), lambda n, x: n + F.size(F.filter(F.split(x["line"], SPACE), lambda w: w != "")))
-    left = F.filter(marked, lambda x: ~F.array_contains(F.col("boilerplate"), x["hash"]))
-    clean = F.array_join(F.transform(left, lambda x: x["line"]), "\n")
+    text, host = F.coalesce(F.col("text"), F.lit("")), F.coalesce(F.col(host_column).cast("string"), F.lit(""))
+    marks = boilerplate_lines(docs, rules, host_column).withColumnRenamed("document", "_document")
+    measured = docs.withColumns(base_measures(F.col("text")) | {"_key": F.xxhash64(host, text)})
+    joined = measured.join(marks, F.col("_key") == F.col("_document"), "left")
+
+    def without_places(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("places"))
+        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+
+    clean = let(F.split(text, "\n"), without_places)
     n_words, repeats = F.col("_words.n_words").cast("bigint"), F.col("_words.n_repeat_words").cast("bigint")
     return (
         joined.withColumns({"n_words": n_words, "n_repeat_words": repeats})
@@ -133,10 +132,10 @@ def line_quality(docs: DataFrame, rules: LineRules = LineRules(), host_column: s
             {
                 "base_failed": (F.col("n_words") < rules.min_words)
                 | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")),
-                "words_left": F.col("n_words") - F.when(F.col("boilerplate").isNull(), F.lit(0)).otherwise(lost),
-                "clean_text": F.when(F.col("boilerplate").isNull(), F.col("text")).otherwise(clean),
+                "words_left": F.col("n_words") - F.coalesce("lost", F.lit(0)),
+                "clean_text": F.when(F.col("places").isNull(), F.col("text")).otherwise(clean),
             }
         )
         .withColumn("kept", ~F.col("base_failed") & (F.col("words_left") >= rules.min_left * F.col("n_words")))
-        .drop("_words", "_key", "_host", "boilerplate")
+        .drop("_words", "_key", "_document", "places", "lost")
     )
