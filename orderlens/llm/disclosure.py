@@ -3,13 +3,14 @@
 Emails, IP addresses, payment cards and phone numbers are found by their form.
 They are the protected entities.  A term discloses an entity as far as seeing the
 term tells that the entity is meant: their pointwise mutual information, as a
-share of the entity's own information.  Both are estimated over all documents from
-how often the term stands near the entity and how often it stands anywhere.
+share of the entity's own information.  Both are estimated over all distinct texts
+from how often the term stands near the entity and how often it stands anywhere.
 Terms above the threshold are generalised; those found with the entity only are
 removed.
 
 An entity must be seen with a term in several different contexts.  Copies of a
-passage are one context, so they give no evidence.
+passage are one context, so they give no evidence, and copies of a text are one
+text, so they take none away.  The terms found are replaced in every copy.
 
 Defined results: a null text counts as empty; rows repeated under one id count as
 they stand; further columns are kept.
@@ -107,10 +108,11 @@ def disclosing_terms(docs: DataFrame, rules: DisclosureRules = DisclosureRules()
     terms = near.select("term").distinct()
     if terms.count() <= BROADCAST_TERMS:
         terms = F.broadcast(terms)
-    held = docs.select("doc_id", F.explode(F.array_distinct(F.split(F.lower(text), WORDS))).alias("term")).join(terms, "term")
+    whole = F.xxhash64(text).alias("whole")
+    held = docs.select("doc_id", whole, F.explode(F.array_distinct(F.split(F.lower(text), WORDS))).alias("term")).join(terms, "term")
     held = materialize(held)
-    documents = docs.count()
-    frequency = held.groupBy("term").agg(F.count(F.lit(1)).alias("anywhere"))
+    documents = docs.select(whole).distinct().count()
+    frequency = held.select("whole", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("anywhere"))
     judged = near.join(frequency, "term")
     information = F.log2(F.greatest(F.lit(documents) / F.col("entity_contexts"), F.lit(1.0)))
     shared = F.log2(F.least(F.col("together") / F.col("anywhere"), F.lit(1.0))) + information
