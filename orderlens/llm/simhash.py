@@ -22,7 +22,7 @@ table gives an empty result; further columns are ignored.
 
 from __future__ import annotations
 
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +52,7 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     spans = zip(starts, ends[min(shingle_words, len(words)) - 1 :], strict=False)
     counts, total = np.zeros(64, np.int64), 0
     while True:
-        hashes = np.array([digest(joined[a:b], SEED) for (a, b), _ in zip(spans, range(_BLOCK), strict=False)], "<u8")
+        hashes = np.array([digest(joined[a:b], SEED) for a, b in islice(spans, _BLOCK)], "<u8")
         if not len(hashes):
             break
         bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
