@@ -1,6 +1,7 @@
 """Language identification: sparse multinomial logistic regression on TF-IDF character n-grams.
 
-The model is fitted on a bounded sample of labelled documents.  Their n-gram
+The model is fitted on a bounded sample of each language's labelled documents, so
+that rare languages are learned in tables of every size.  Their n-gram
 counts are made on the executors; only these hashed counts reach the driver,
 where the weights are learned and the scores calibrated on held-back examples.
 Every document is then classified from its whole text.
@@ -71,8 +72,15 @@ def sampled(docs: DataFrame, size: int, key: str = "doc_id") -> DataFrame:
     return docs.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(share)) == 0)
 
 
-def fit_language_model(labelled: DataFrame, sample_size: int = 3000, penalties: Penalties = Penalties()) -> LanguageModel:
-    """Learn from rows (doc_id, text, lang) with a language; at most about ``sample_size`` are used."""
+def sampled_by_language(docs: DataFrame, size: int) -> DataFrame:
+    """About ``size`` rows of each language chosen by a hash of the id, all rows of a language that has no more."""
+    shares = docs.groupBy("lang").agg(F.greatest(F.floor(F.count(F.lit(1)) / size), F.lit(1)).alias("_share"))
+    chosen = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.col("_share")) == 0
+    return docs.join(F.broadcast(shares), "lang").where(chosen).drop("_share")
+
+
+def fit_language_model(labelled: DataFrame, per_language: int = 1000, penalties: Penalties = Penalties()) -> LanguageModel:
+    """Learn from rows (doc_id, text, lang) with a language; about ``per_language`` of each are used."""
 
     @F.arrow_udf("struct<features:array<int>,counts:array<int>>")
     def counted(texts: pa.Array) -> pa.Array:
@@ -84,7 +92,7 @@ def fit_language_model(labelled: DataFrame, sample_size: int = 3000, penalties:
         )
 
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rows = sampled(known, sample_size).select("doc_id", "lang", counted(F.col("text")).alias("c")).toArrow().sort_by("doc_id")
+    rows = sampled_by_language(known, per_language).select("doc_id", "lang", counted(F.col("text")).alias("c")).toArrow().sort_by("doc_id")
     languages = sorted(set(rows["lang"].to_pylist()))
     if not languages:
         return LanguageModel([], np.zeros(BUCKETS), np.zeros((BUCKETS, 0)), 1.0)
@@ -94,7 +102,11 @@ def fit_language_model(labelled: DataFrame, sample_size: int = 3000, penalties:
     held = np.bincount(np.concatenate(lists[0]), minlength=BUCKETS)
     idf = np.log((1 + len(labels)) / (1 + held)) + 1
     examples = [_tf_idf(f, c, idf) for f, c in zip(*lists, strict=True)]
-    kept_back = np.arange(len(labels)) % 5 == 0 if len(labels) >= 50 else np.zeros(len(labels), bool)
+    kept_back = np.zeros(len(labels), bool)
+    if len(labels) >= 50:
+        # every fifth of each language, so that one with few examples is still learned
+        for language in range(len(languages)):
+            kept_back[np.flatnonzero(labels == language)[4::5]] = True
     train = np.flatnonzero(~kept_back)
     weights = fit([examples[i] for i in train], labels[train], len(languages), BUCKETS, penalties)
     check = np.flatnonzero(kept_back)
