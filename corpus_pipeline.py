@@ -29,8 +29,10 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters or of uncertain language."""
+    """Drop documents without letters or of uncertain language; only the former if no document has a language to learn."""
     model = language.fit_language_model(docs.select("doc_id", "text", "lang"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", language.language_of(F.col("text"), model))
     certain = (F.col("_found.lang") != language.UNDETERMINED) & (F.col("_found.score") >= MIN_LANGUAGE_SCORE)
     return found.where(certain).select(*docs.columns)
