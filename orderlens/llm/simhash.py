@@ -166,7 +166,12 @@ def simhash_components(
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The document with the smallest id of each component, with all its columns."""
+    """The document with the smallest id of each component, with all its columns; one row of each id."""
     parts = simhash_components(docs, shingle_words=shingle_words, max_bits=max_bits)
-    repeats = parts.where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    rows = parts.groupBy("doc_id").agg(F.max(F.col("component_id") != F.col("doc_id")).alias("repeats"), F.count(F.lit(1)).alias("rows"))
+    known = materialize(rows.where(F.col("repeats") | (F.col("rows") > 1)))
+    single = docs.join(known, "doc_id", "left_anti").select(*docs.columns)
+    delivered_again = known.where(~F.col("repeats"))
+    if delivered_again.isEmpty():
+        return single
+    return single.unionByName(docs.join(delivered_again, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns))

@@ -58,7 +58,7 @@ def test_components_of_odd_rows(spark):
     assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (2, 1), (3, 3), (4, 4), (5, 3), (8, 8), (8, 8), (9, 8)]
     kept = simhash.without_near_duplicates(spark.createDataFrame(rows, DOCS))
     assert kept.columns == ["doc_id", "text", "source", "fingerprint"]
-    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 8, 8]
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 8]
 
 
 def test_empty_table(spark):
