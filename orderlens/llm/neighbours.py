@@ -11,6 +11,10 @@ its own.  The best candidates of all curves are merged and ranked by inner produ
 structure need little; vectors spread evenly in many dimensions have no order that a
 curve could keep, and need a large share for a high recall.
 
+Vectors that differ too little for the curve's cells share a key.  Each curve orders
+them by their finer place along its own first direction, so that a large group of
+them is in another order on every curve and a query meets other members each time.
+
 Equal vectors are searched once and share their result, so a vector that a third of
 the rows hold costs no more than another.
 
@@ -71,20 +75,25 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return key.astype(np.int64)
 
 
-def curve_keys(vectors: np.ndarray, settings: CurveSettings) -> np.ndarray:
-    """One key per row and curve; directions and shifts follow from the curve's number."""
+def curve_keys(vectors: np.ndarray, settings: CurveSettings) -> tuple[np.ndarray, np.ndarray]:
+    """One key per row and curve, and the place along the curve's first direction that orders equal keys.
+
+    Directions and shifts follow from the curve's number.
+    """
     vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     width = vectors.shape[1]
     dimensions = min(settings.dimensions, width)
-    keys = []
+    keys, fine = [], []
     for curve in range(settings.curves):
         random = np.random.default_rng(curve)
         directions = np.linalg.qr(random.normal(size=(width, dimensions)))[0]
         # most components of a projected unit vector lie within three standard deviations
-        spread = np.clip(vectors @ directions * np.sqrt(width) / 6 + 0.5, 0, 1)
+        projected = vectors @ directions
+        spread = np.clip(projected * np.sqrt(width) / 6 + 0.5, 0, 1)
         cells = (spread + random.uniform(size=dimensions)) / 2 * (1 << settings.bits)
         keys.append(hilbert_keys(np.minimum(cells, (1 << settings.bits) - 1), settings.bits))
-    return np.stack(keys, axis=1)
+        fine.append(projected[:, 0])
+    return np.stack(keys, axis=1), np.stack(fine, axis=1)
 
 
 def _usable(vector: Column) -> Column:
@@ -126,14 +135,18 @@ def nearest_neighbours(
     members = rows.withColumn("_n", smallest).where(F.col("_n") <= k + 1).groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     nodes = rows.groupBy("vector").agg(F.min("id").alias("node"), F.max("searched").alias("searched"))
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("array<struct<key:bigint,fine:double>>")
     def keys(batch: pa.Array) -> pa.Array:
-        found = curve_keys(batch.flatten().to_numpy().reshape(len(batch), -1).astype(np.float64), settings)
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1, dtype=np.int32) * settings.curves), pa.array(found.ravel()))
+        found, fine = curve_keys(batch.flatten().to_numpy().reshape(len(batch), -1).astype(np.float64), settings)
+        places = pa.StructArray.from_arrays([pa.array(found.ravel()), pa.array(fine.ravel())], ["key", "fine"])
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1, dtype=np.int32) * settings.curves), places)
 
     nodes = materialize(nodes.withColumn("keys", keys("vector")))
-    on_curves = nodes.select("node", F.posexplode("keys").alias("curve", "key"))
-    placed = with_global_positions(on_curves, [F.col("curve"), F.col("key"), F.col("node")])
+    on_curves = nodes.select("node", F.posexplode("keys").alias("curve", "place"))
+    on_curves = on_curves.select("node", "curve", "place.key", "place.fine")
+    # vectors of one direction can tie even in their finer place; the hash orders them anew on each curve
+    order = [F.col("curve"), F.col("key"), F.col("fine"), F.xxhash64("curve", "node"), F.col("node")]
+    placed = with_global_positions(on_curves, order)
     per_curve = F.col("_n") / settings.curves
     blocks = F.ceil(per_curve / settings.block)
     placed = placed.select(
