@@ -1,8 +1,9 @@
 """Toxicity scores after noisy-channel deobfuscation.
 
 Words can be disguised by look-alike signs (``1d10t``), spacing (``i d i o t``) and
-repetition (``idiiiot``).  Each disguised word becomes a lattice of the letters its
-characters may stand for; Viterbi decoding picks the path that is likeliest under
+repetition (``idiiiot``).  Each disguised word or chain of words becomes a lattice of
+the letters its characters may stand for, where a sign that stands for none is either
+dropped or ends a word; Viterbi decoding picks the path that is likeliest under
 a character trigram model counted over all documents of the corpus.  The restored
 text is scored by a sparse logistic regression on words and word beginnings,
 fitted on a bounded sample of labelled documents.
@@ -34,7 +35,6 @@ LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l",
 }
-SEPARATORS = " .-_*"
 LOOKALIKE_COST, DROP_COST, REPEAT_COST = 1.0, 0.5, 0.5
 MIXED = regex.compile(r"\p{L}")
 SPACED = regex.compile(r"(?<![^\s])(?:[\p{L}0-9@$!][ .\-_*]){3,}[\p{L}0-9@$!](?![^\s.,;:!?])")
@@ -79,24 +79,40 @@ class Restorer:
         pairs = counts.sum(axis=2, keepdims=True)
         self.cost = (-np.log((counts + 0.01) / (pairs + 0.01 * LETTERS))).tolist()
 
-    def decode(self, word: str) -> str:
-        """The likeliest letters behind ``word``."""
-        paths = {(0, 0): (0.0, "")}
+    def decode(self, run: str) -> list[str]:
+        """The likeliest words behind ``run``."""
+        # a path is its cost and its letters, each linked to the one before, so a step costs the same at any length
+        paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
+        settled: list[str] = []
         previous = ""
-        for sign in word.lower():
-            options = [(LOOKALIKE_COST * (i > 0), c) for i, c in enumerate(LOOKALIKES.get(sign, sign if sign.isalpha() else ""))]
-            dropped = REPEAT_COST if sign == previous else DROP_COST if sign in SEPARATORS or not options else None
-            following: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, text) in paths.items():
+        for sign in run.lower():
+            options = [(LOOKALIKE_COST * (i > 0), c) for i, c in enumerate(LOOKALIKES.get(sign, sign if sign.isalpha() else " "))]
+            dropped = REPEAT_COST if sign == previous else DROP_COST if options[0][1] == " " else None
+            following: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            for (a, b), (cost, letters) in paths.items():
                 if dropped is not None and cost + dropped < following.get((a, b), (np.inf,))[0]:
-                    following[a, b] = (cost + dropped, text)
+                    following[a, b] = (cost + dropped, letters)
                 for own, letter in options:
-                    code = ord(letter) - 96 if "a" <= letter <= "z" else 27
+                    code = 0 if letter == " " else ord(letter) - 96 if "a" <= letter <= "z" else 27
                     total = cost + own + self.cost[a][b][code]
                     if total < following.get((b, code), (np.inf,))[0]:
-                        following[b, code] = (total, text + letter)
+                        following[b, code] = (total, (letters, letter))
+            if len(following) == 1:
+                # all that follows continues this path
+                [(state, (cost, letters))] = following.items()
+                settled += _linked(letters)
+                following = {state: (cost, None)}
             paths, previous = following, sign
-        return min((cost + self.cost[a][b][0], text) for (a, b), (cost, text) in paths.items())[1]
+        best = min(paths, key=lambda state: paths[state][0] + self.cost[state[0]][state[1]][0])
+        return "".join(settled + _linked(paths[best][1])).split()
+
+
+def _linked(letters: tuple | None) -> list[str]:
+    found = []
+    while letters:
+        letters, letter = letters
+        found.append(letter)
+    return found[::-1]
 
 
 class RestoredWords:
@@ -106,22 +122,22 @@ class RestoredWords:
         self.restorer = restorer
         self.known = RecentCache(self.restore)
 
-    def restore(self, token: str) -> str:
+    def restore(self, token: str) -> list[str]:
         word = token.strip(EDGES)
-        disguised = REPEATED.search(word) if word.isalpha() else 3 <= len(word) <= 40 and MIXED.search(word)
+        disguised = REPEATED.search(word) if word.isalpha() else len(word) >= 3 and MIXED.search(word)
         # a closing exclamation mark is more often one than a letter
-        return self.restorer.decode(word.rstrip("!")) if disguised else word if word.isalpha() else ""
+        return self.restorer.decode(word.rstrip("!")) if disguised else [word] if word.isalpha() else []
 
     def spaced(self, text: str) -> list[str]:
         """Words whose letters are set apart by single signs."""
         if not SPACED_START.search(text):
             return []
-        return [self.restorer.decode(m[0]) for m in SPACED.finditer(text) if len(m[0]) <= 80]
+        return [word for m in SPACED.finditer(text) for word in self.restorer.decode(m[0])]
 
     def of(self, text: str) -> set[str]:
         """The distinct words of ``text``."""
         text = text.lower()
-        return {*map(self.known.__getitem__, set(text.split())), *self.spaced(text)}
+        return {*chain.from_iterable(map(self.known.__getitem__, set(text.split()))), *self.spaced(text)}
 
 
 def word_features(word: str) -> tuple[int, ...]:
@@ -152,7 +168,7 @@ class ToxicityModel:
     @cached_property
     def telling(self) -> RecentCache:
         """Features with a weight, by token between spaces."""
-        return RecentCache(lambda token: self.weighted(self.restored.restore(token)))
+        return RecentCache(lambda token: tuple(f for word in self.restored.restore(token) for f in self.weighted(word)))
 
     def score(self, text: str | None) -> float:
         if not len(self.features):
