@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import disclosure, language, lexicon, neighbours, packing, secret_scan, simhash, token_counts, toxicity
+from orderlens.llm import (
+    alignment,
+    disclosure,
+    language,
+    lexicon,
+    neighbours,
+    packing,
+    secret_scan,
+    simhash,
+    token_counts,
+    toxicity,
+)
 from orderlens.llm import line_quality as lines
 from orderlens.llm.text import count_kind, spans_text
 
@@ -124,3 +135,15 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors found for every twentieth one, among all others."""
     vectors = read(spark, data_dir, "embeddings").select("vec_id", "embedding")
     return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how common their links are."""
+    paths = (vocabulary(name, tokenizer_dir) for name in (BYTE_VOCABULARY, PIECE_MODEL))
+    found = alignment.align_tokens(read(spark, data_dir, "documents").select("doc_id", "text"), *paths)
+    groups = F.col("aligned.groups")
+    return found.select(
+        "doc_id",
+        *(F.col(f"aligned.{c}").alias(c) for c in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")),
+        F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"),
+    )
