@@ -13,10 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.functions.lineage import materialize
 from orderlens.functions.rules import Rules
 from orderlens.operators import (
     affinity,
     approx,
+    cleaning,
     customer_scores,
     enrich,
     mart,
@@ -24,6 +26,7 @@ from orderlens.operators import (
     profit,
     quality,
     reports,
+    tracing,
     trends,
 )
 from orderlens.plans.round_trip import scratch_folder
@@ -97,6 +100,28 @@ def profit_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(mart_table(spark, data_dir), scratch_folder(spark, "build"), "profit_mart")
 
 
+def order_lines_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the usable order lines as one table and the others, with their reasons, as another; return both."""
+    sheets = (read_table(spark, data_dir, name) for name in ("customer_sheet", "product_catalog"))
+    checked = materialize(cleaning.order_lines_clean(read_table(spark, data_dir, "order_records"), *sheets))
+    folder, rejected = scratch_folder(spark, "clean"), F.col("reject_reason").isNotNull()
+    return _written(checked.where(~rejected), folder, "order_lines").unionByName(
+        _written(checked.where(rejected), folder, "order_lines_quarantine")
+    )
+
+
+def landing_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return tracing.landing_file_lineage(raw.orders, raw.customers, raw.products, enriched_orders_build(spark, data_dir))
+
+
+def dq_reconcile_mart_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the mart, then compare it as stored with the enriched lines, group by group."""
+    enriched = enriched_orders_build(spark, data_dir)
+    stored = _written(profit.profit_aggregations(enriched), scratch_folder(spark, "build"), "profit_mart")
+    return tracing.dq_reconcile_mart_groups(enriched, stored)
+
+
 # --- profit reports ----------------------------------------------------------
 
 
