@@ -21,6 +21,7 @@ from orderlens.operators import (
     cleaning,
     customer_scores,
     enrich,
+    forecast,
     mart,
     metrics_reports,
     profit,
@@ -544,6 +545,21 @@ def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.product_affinity(enriched_lines(spark, data_dir))
 
 
+# --- forecasts --------------------------------------------------------------------------
+
+FORECAST_FROM = dt.date(2024, 10, 1)
+
+
+def repeat_purchase_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's chance to order in the quarter from October 2024, by a model that is trained and saved."""
+    return forecast.repeat_purchase_forecast(raw_tables(spark, data_dir).orders, FORECAST_FROM, scratch_folder(spark, "purchase-model"))
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's expected units in the quarter from October 2024."""
+    return forecast.product_demand_forecast(raw_tables(spark, data_dir).orders, FORECAST_FROM, scratch_folder(spark, "demand-model"))
+
+
 # --- file formats -----------------------------------------------------------------------
 
 
