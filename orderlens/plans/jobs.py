@@ -585,6 +585,14 @@ def file_format_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def workbook_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the three inputs as workbooks and report the column types found when loading them."""
+    from orderlens.plans.round_trip import workbook_type_inference as infer
+    from orderlens.sources.raw import TABLE_FILES
+
+    return infer(spark, {name: read_table(spark, data_dir, name) for name in TABLE_FILES}, scratch_folder(spark, "workbooks"))
+
+
 # --- incremental and streaming ----------------------------------------------------------
 
 INGEST_FILES_PER_RUN = 10_000

@@ -70,6 +70,26 @@ def file_format_round_trip(
     )
 
 
+def column_profile(df: DataFrame, table: str) -> DataFrame:
+    """Per column: its type, filled values and distinct values among them; every value is looked at once."""
+    names = [f"'{c}', cast(`{c}` as string)" for c in df.columns]
+    values = df.selectExpr(f"stack({len(names)}, {', '.join(names)}) as (column_name, value)")
+    distinct = values.groupBy("column_name", "value").agg(F.count("value").alias("filled"))
+    types = F.create_map(*(F.lit(x) for f in df.schema.fields for x in (f.name, f.dataType.simpleString().removesuffix("_ntz"))))
+    return distinct.groupBy("column_name").agg(F.sum("filled").alias("filled_cells"), F.count("value").alias("distinct_values")).select(
+        F.lit(table).alias("table_name"), "column_name", types[F.col("column_name")].alias("inferred_type"), "filled_cells", "distinct_values"
+    )
+
+
+def workbook_type_inference(spark: SparkSession, tables: dict[str, DataFrame], folder: str, rows_per_file: int = 50_000) -> DataFrame:
+    """Write each table as workbooks, load it with the types of its cells and profile its columns."""
+    profiles = []
+    for name, table in tables.items():
+        write_workbooks(table, f"{folder}/{name}", rows_per_file)
+        profiles.append(column_profile(source_excel(spark, f"{folder}/{name}"), name))
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder name under the session's checkpoint folder (shared storage on a cluster)."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"

@@ -17,6 +17,7 @@ import re
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException
@@ -60,35 +61,47 @@ def source_json(spark: SparkSession, path: str, schema: T.StructType | None = No
     return normalise_names(reader.json(path))
 
 
-def _workbook_columns(files: DataFrame) -> list[str]:
-    """Column names of all header rows, in the order in which they first stand there."""
+def _workbooks(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true").load(path)
 
-    def headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for content in batch["content"]:
-                names = [snake_case(h or "") for h in (workbook.read_sheet(bytes(content)) or [[]])[0]]
-                yield pd.DataFrame({"name": names, "at": range(len(names))})
 
-    found = files.select("content").mapInPandas(headers, "name string, at int")
-    return [r.name for r in found.where("name <> ''").groupBy("name").agg(F.min("at").alias("at")).orderBy("at", "name").collect()]
+def _fits_bigint(text: str) -> bool:
+    return text.lstrip("-").isdigit() and -(2**63) <= int(text) < 2**63
 
 
-def inferred_types(text: DataFrame) -> T.StructType:
-    """The narrowest of bigint, double, date and timestamp that holds every value of each text column, else string.
+def workbook_schema(spark: SparkSession, path: str) -> T.StructType:
+    """Columns of all workbooks under ``path`` and the types of their cells, in the order of the header rows.
 
-    Digits after a leading zero are codes rather than numbers and stay text.
+    All filled cells of a column in all files decide: date cells give date or timestamp,
+    whole numbers bigint, other numbers double, and anything else or nothing string.
+    Text stays text even where it looks like a number.  Each file adds one row of counts
+    per column, so the result does not depend on how rows are dealt over files.
     """
-    kinds = {"bigint": T.LongType(), "double": T.DoubleType(), "date": T.DateType(), "timestamp": T.TimestampType()}
-    forms = {"bigint": r"^-?(0|[1-9]\d*)$", "double": r"^-?(0|[1-9]\d*)(\.\d+)?([eE][-+]?\d+)?$", "date": r"^\d{4}-\d\d-\d\d$", "timestamp": r"^\d{4}-\d\d-\d\d[ T]"}
-    checks = [
-        F.every(F.when(F.col(c).isNotNull(), F.col(c).rlike(forms[kind]) & F.col(c).try_cast(kind).isNotNull())).alias(f"{c}:{kind}")
-        for c in text.columns
-        for kind in kinds
-    ]
-    fits = text.agg(*checks).first()
-    return T.StructType(
-        [T.StructField(c, next((t for kind, t in kinds.items() if fits[f"{c}:{kind}"]), T.StringType())) for c in text.columns]
-    )
+    kinds = ("whole", "number", "date", "timestamp", "other")
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for content in batch["content"]:
+                rows = workbook.read_cells(bytes(content)) or [[]]
+                found = {i: [snake_case(h[1]), i, *[0] * len(kinds)] for i, h in enumerate(rows[0]) if h and h[1]}
+                for row in rows[1:]:
+                    for i, cell in enumerate(row):
+                        if cell and i in found:
+                            kind = "whole" if cell[0] == "number" and _fits_bigint(cell[1]) else cell[0]
+                            found[i][2 + (kinds.index(kind) if kind in kinds else len(kinds) - 1)] += 1
+                yield pd.DataFrame(list(found.values()), columns=["name", "at", *kinds])
+
+    counts = _workbooks(spark, path).select("content").mapInPandas(count, ", ".join(["name string", "at int", *(f"{k} long" for k in kinds)]))
+    columns = counts.groupBy("name").agg(F.min("at").alias("at"), *(F.sum(k).alias(k) for k in kinds)).orderBy("at", "name").collect()
+
+    def cell_type(r) -> T.DataType:
+        filled = sum(r[k] for k in kinds)
+        narrowest = (
+            (r.date, T.DateType()), (r.date + r.timestamp, T.TimestampNTZType()), (r.whole, T.LongType()), (r.whole + r.number, T.DoubleType())
+        )
+        return next((t for n, t in narrowest if filled and n == filled), T.StringType())
+
+    return T.StructType([T.StructField(r.name, cell_type(r)) for r in columns])
 
 
 def source_excel(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -96,13 +109,9 @@ def source_excel(spark: SparkSession, path: str, schema: T.StructType | None = N
 
     Cells are read as text and cast to the declared types; a header that names
     no declared column is ignored and a missing column reads as NULL.  Without a
-    schema, all columns are read and their types inferred, which reads the files twice more.
+    schema, all columns are read with the types of their cells, which reads the files once more.
     """
-    if schema is None:
-        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true").load(path)
-        names = _workbook_columns(files)
-        text = source_excel(spark, path, T.StructType([T.StructField(n, T.StringType()) for n in names]))
-        return source_excel(spark, path, inferred_types(text)) if names else text
+    schema = workbook_schema(spark, path) if schema is None else schema
     fields = [f.name for f in schema.fields]
     text_schema = T.StructType([T.StructField(n, T.StringType()) for n in fields])
 
@@ -120,8 +129,7 @@ def source_excel(spark: SparkSession, path: str, schema: T.StructType | None = N
                 }
                 yield pd.DataFrame(out, columns=fields, dtype=object)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true").load(path)
-    text = files.select("content").mapInPandas(parse, text_schema)
+    text = _workbooks(spark, path).select("content").mapInPandas(parse, text_schema)
     return text.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields))
 
 
@@ -146,23 +154,31 @@ def _file_count(df: DataFrame, rows_per_file: int) -> int:
     return max(MIN_FILES, math.ceil(df.count() / rows_per_file))
 
 
+def _cell_type(kind: T.DataType) -> T.DataType:
+    """The type that a cell of a workbook can hold; it knows no time zones."""
+    if isinstance(kind, T.TimestampType):
+        return T.TimestampNTZType()
+    return kind if isinstance(kind, (T.NumericType, T.BooleanType, T.DateType, T.TimestampNTZType)) else T.StringType()
+
+
 def write_workbooks(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> int:
-    """Write ``df`` as several one-sheet workbooks of text cells (NULL leaves a cell empty).
+    """Write ``df`` as several one-sheet workbooks (NULL leaves a cell empty).
 
+    Numbers, dates and timestamps become cells of their kind, all else text.
     Returns the rows written.  Spark has no writer for workbooks, so each task stores
     its own file where Spark would write ``path``; this works for local, HDFS, S3 and
     Google storage.  Round-robin spreads rows evenly even when many of them are copies
     of one row, and Spark makes it repeatable, so a retried task rewrites the same file.
     """
     header = df.columns
-    text = df.select(*(F.col(c).cast("string").alias(c) for c in header))
+    typed = df.select(*(F.col(f.name).cast(_cell_type(f.dataType)).alias(f.name) for f in df.schema.fields))
     folder = qualified(df.sparkSession, path).replace("s3a://", "s3://", 1)
 
-    def write_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [
-            [None if v is None or (isinstance(v, float) and math.isnan(v)) else v for v in r]
+            [None if isinstance(v, float) and not math.isfinite(v) else v for v in r]
             for batch in batches
-            for r in batch.itertuples(index=False)
+            for r in zip(*(c.to_pylist() for c in batch.columns), strict=True)
         ]
         if rows:
             task = TaskContext.get()
@@ -173,9 +189,9 @@ def write_workbooks(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE
             with system.open_output_stream(draft) as out:
                 out.write(workbook.write_sheet(list(header), rows))
             system.move(draft, f"{root}/part-{task.partitionId():05d}.xlsx")
-        yield pd.DataFrame({"rows": [len(rows)]})
+        yield pa.RecordBatch.from_arrays([pa.array([len(rows)])], ["rows"])
 
-    written = text.repartition(_file_count(df, rows_per_file)).mapInPandas(write_partition, "rows long")
+    written = typed.repartition(_file_count(df, rows_per_file)).mapInArrow(write_partition, "rows long")
     return int(written.agg(F.sum("rows")).first()[0] or 0)
 
 

@@ -37,6 +37,36 @@ def test_workbook_types_are_inferred(spark):
     assert set(map(tuple, read.select(*table.columns).collect())) == set(rows)
 
 
+def test_cells_keep_their_kind(spark):
+    # values are made up for the test; text that looks like a number or date stays text
+    moment = dt.datetime(2024, 2, 29, 23, 59, 59, 123000)
+    rows = [(2**60, 5.0, 0.1, moment, "2024-01-01", "", True), (None, -7.0, 1e300, None, "5", None, None), (3, None, -2.5, dt.datetime(1999, 1, 1), "x" * 40_000, "a", False)]
+    table = spark.createDataFrame(rows, "whole bigint, round double, part double, at timestamp_ntz, text string, blank string, yes boolean")
+    for files in (1, 3):
+        folder = tempfile.mkdtemp(prefix="workbooks-")
+        write_workbooks(table, folder, files)
+        read = source_excel(spark, folder)
+        assert dict(read.dtypes) == {
+            "whole": "bigint", "round": "bigint", "part": "double", "at": "timestamp_ntz", "text": "string", "blank": "string", "yes": "string",
+        }
+        assert {(r.at, r.text, r.blank, r.part) for r in read.collect()} == {(r[3], r[4], r[5], r[2]) for r in rows}
+
+
+def test_column_types_do_not_depend_on_the_files(spark, data_root):
+    from orderlens.plans.round_trip import workbook_type_inference
+    from orderlens.sources.raw import TABLE_FILES, read_table
+
+    tables = {name: read_table(spark, f"{data_root}/odd", name).limit(3000).cache() for name in TABLE_FILES}
+    found = [sorted(map(tuple, workbook_type_inference(spark, tables, tempfile.mkdtemp(prefix="types-"), n).collect())) for n in (100_000, 400)]
+    assert found[0] == found[1]
+    kinds = {(t, c): (kind, filled, distinct) for t, c, kind, filled, distinct in found[0]}
+    for name, table in tables.items():
+        for column in table.columns:
+            counts = table.selectExpr(f"count({column})", f"count(distinct {column})").first()
+            assert kinds[name, column][1:] == tuple(counts), (name, column)
+    assert [kinds["order_records", c][0] for c in ("order_id", "order_date", "price", "received_at")] == ["bigint", "string", "double", "timestamp"]
+
+
 def test_small_files_are_replaced(spark):
     folder = tempfile.mkdtemp(prefix="small-") + "/new"
     assert small_files.names(spark, folder) == [] and small_files.read_text(spark, f"{folder}/a") is None
