@@ -13,7 +13,7 @@ passage are one context, so they give no evidence, and copies of a text are one
 text, so they take none away.  The terms found are replaced in every copy.
 
 Defined results: a null text counts as empty; rows repeated under one id count as
-they stand; further columns are kept.
+they stand; further columns are kept, but one named like a result gives way to it.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.lineage import materialize
+from orderlens.llm.stored import later_copies, stored
 from orderlens.llm.text import merged_spans, pattern_spans, replace_spans
 
 KINDS = ("email", "ip", "card", "phone")
@@ -33,8 +33,6 @@ IP = r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9]){11,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-# So many terms (a few MB) go to every executor; more are joined by a shuffle.
-BROADCAST_TERMS = 100_000
 WORDS = r"[^\p{L}]+"
 
 
@@ -45,7 +43,6 @@ class DisclosureRules:
     reach: int = 60
     min_contexts: int = 3
     threshold: float = 0.9
-    min_letters: int = 4
 
 
 def _digits(text: Column) -> Column:
@@ -82,8 +79,16 @@ def personal_spans(text: Column) -> Column:
     )
 
 
-def disclosing_terms(docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> DataFrame:
-    """(doc_id, removed, generalised): the disclosing terms that each document holds."""
+def _terms(text: Column) -> Column:
+    return F.filter(F.array_distinct(F.split(F.lower(text), WORDS)), lambda t: t != "")
+
+
+def terms_near_entities(docs: DataFrame, texts: int, rules: DisclosureRules) -> DataFrame:
+    """(term, together, limit) of each term that stands near one entity in enough contexts.
+
+    The term discloses an entity if it stands in at most ``limit`` of the distinct texts:
+    then its share of texts with the entity tells ``threshold`` of the entity's information.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
     located = docs.select(text.alias("text"), personal_spans(F.col("text")).alias("spans")).where(F.size("spans") > 0)
     first = F.greatest(F.col("span.start") - rules.reach, F.lit(0))
@@ -95,30 +100,32 @@ def disclosing_terms(docs: DataFrame, rules: DisclosureRules = DisclosureRules()
         .select(F.lower("span.value").alias("entity"), F.lower(around).alias("context"))
         .distinct()
     )
-    seen = contexts.groupBy("entity").agg(F.count(F.lit(1)).alias("entity_contexts")).where(F.col("entity_contexts") >= rules.min_contexts)
-    near = (
-        contexts.join(seen, "entity")
-        .select("entity", "entity_contexts", F.explode(F.array_distinct(F.split("context", WORDS))).alias("term"))
-        .where(F.length("term") >= rules.min_letters)
-        .groupBy("entity", "entity_contexts", "term")
+    # the empty term stands for the context itself, so that one count gives both
+    counted = (
+        contexts.select("entity", F.explode(F.array_append(_terms(F.col("context")), F.lit(""))).alias("term"))
+        .groupBy("entity", "term")
         .agg(F.count(F.lit(1)).alias("together"))
         .where(F.col("together") >= rules.min_contexts)
     )
-    near = materialize(near)
-    terms = near.select("term").distinct()
-    if terms.count() <= BROADCAST_TERMS:
-        terms = F.broadcast(terms)
-    whole = F.xxhash64(text).alias("whole")
-    held = docs.select("doc_id", whole, F.explode(F.array_distinct(F.split(F.lower(text), WORDS))).alias("term")).join(terms, "term")
-    held = materialize(held)
-    documents = docs.select(whole).distinct().count()
-    frequency = held.select("whole", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("anywhere"))
-    judged = near.join(frequency, "term")
-    information = F.log2(F.greatest(F.lit(documents) / F.col("entity_contexts"), F.lit(1.0)))
-    shared = F.log2(F.least(F.col("together") / F.col("anywhere"), F.lit(1.0))) + information
-    disclosed = judged.where((information > 0) & (shared >= rules.threshold * information))
-    only = disclosed.groupBy("term").agg(F.max(F.col("together") >= F.col("anywhere")).alias("only"))
-    return held.join(only, "term").groupBy("doc_id").agg(
+    entities = counted.where("term = ''").select("entity", F.log2(F.lit(texts) / F.col("together")).alias("information"))
+    limit = F.col("together") * F.pow(F.lit(2.0), (1 - rules.threshold) * F.col("information"))
+    return (
+        counted.where("term <> ''").join(entities.where("information > 0"), "entity")
+        .groupBy("term").agg(F.max("together").alias("together"), F.max(limit).alias("limit"))
+    )
+
+
+def disclosing_terms(docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> DataFrame:
+    """(doc_id, removed, generalised): the disclosing terms that each document holds."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    copies = later_copies(docs)
+    near = stored(terms_near_entities(docs, docs.count() - copies.count(), rules))
+    words = docs.join(copies, "doc_id", "left_anti").select(F.explode(_terms(text)).alias("term"))
+    frequency = words.groupBy("term").agg(F.count(F.lit(1)).alias("anywhere"))
+    judged = frequency.join(near, "term").where(F.col("anywhere") <= F.col("limit"))
+    disclosing = stored(judged.select("term", (F.col("together") >= F.col("anywhere")).alias("only")))
+    held = docs.select("doc_id", F.explode(_terms(text)).alias("term")).join(disclosing, "term")
+    return held.groupBy("doc_id").agg(
         F.collect_set(F.when(F.col("only"), F.col("term"))).alias("removed"),
         F.collect_set(F.when(~F.col("only"), F.col("term"))).alias("generalised"),
     )
@@ -126,13 +133,16 @@ def disclosing_terms(docs: DataFrame, rules: DisclosureRules = DisclosureRules()
 
 def sanitise(docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> DataFrame:
     """``docs`` with ``personal`` spans, all ``spans`` and ``clean_text``, where spans are replaced by their kind."""
-    terms = disclosing_terms(docs, rules).withColumnRenamed("doc_id", "_of")
+    terms = disclosing_terms(docs, rules).select(
+        F.col("doc_id").alias("_of"), F.col("removed").alias("_removed"), F.col("generalised").alias("_generalised")
+    )
+    terms = stored(terms)
     text = F.coalesce(F.col("text"), F.lit(""))
     found = docs.join(terms, F.col("doc_id") == F.col("_of"), "left")
     searched = F.when(F.col("_of").isNotNull(), text).otherwise(F.lit(""))
     revealing = [
         pattern_spans(searched, r"\p{L}+", kind, rank, lambda m, c=column: F.array_contains(F.col(c), F.lower(m)))
-        for rank, (kind, column) in enumerate((("removed", "removed"), ("generalised", "generalised")), len(KINDS))
+        for rank, (kind, column) in enumerate((("removed", "_removed"), ("generalised", "_generalised")), len(KINDS))
     ]
     found = found.withColumns({"personal": personal_spans(F.col("text")), "_terms": F.concat(*revealing)})
     found = found.withColumn("spans", F.array_sort(F.concat("personal", "_terms")))
@@ -140,4 +150,4 @@ def sanitise(docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> Dat
         F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))
     )
     clean = replace_spans(F.col("text"), F.col("spans"), label)
-    return found.withColumn("clean_text", clean).drop("_of", "_terms", "removed", "generalised")
+    return found.withColumn("clean_text", clean).drop("_of", "_terms", "_removed", "_generalised")
