@@ -9,7 +9,8 @@ map the same pages.  Words outside the lexicon are merged exactly, so results
 never depend on which words were frequent.
 
 Defined results: a null text counts as empty and has no ids; special strings
-inside a text become their special ids; further columns are kept.
+inside a text become their special ids; further columns are kept, but one named
+``ids`` gives way to the result.
 """
 
 from __future__ import annotations

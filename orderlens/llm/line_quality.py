@@ -3,17 +3,18 @@
 Lines are normalised (lower case, digits as 0, trimmed) and hashed with their
 host.  Every line is counted once per distinct document of its host; exact copies
 of a document are one document.  A line that enough documents hold is boilerplate,
-however large the host is.  It is removed, and a document that keeps too few of
-its words is rejected, as is one that fails the base rules (too short, or mostly
-repeating itself).
+however large the host is.  One of its documents keeps it, so that no text is lost
+altogether: of a group of near copies, one stays whole.  From the others the line is
+removed, and a document that keeps too few of its words is rejected, as is one that
+fails the base rules (too short, or mostly repeating itself).
 
 Lines are counted and found again by the hash of host and line, so the lines of a
 large host are spread over all tasks.  Only the places of a document's own
 boilerplate lines come back to it.
 
 Defined results: a null text has no words and is rejected; a null host is a host
-of its own; an empty table gives an empty result; further columns are kept as
-they are.
+of its own; an empty table gives an empty result; further columns are kept, but one
+named like a result gives way to it.
 """
 
 from __future__ import annotations
@@ -100,28 +101,30 @@ def _line_words(text: Column) -> Column:
 
 
 def boilerplate_lines(docs: DataFrame, rules: LineRules, host_column: str = "source") -> DataFrame:
-    """(document, places, lost): where each distinct document has boilerplate lines, and the words in them."""
+    """(document, places, lost): where each distinct document loses boilerplate lines, and the words in them."""
     text, host = F.coalesce(F.col("text"), F.lit("")), F.coalesce(F.col(host_column).cast("string"), F.lit(""))
     whole = docs.select(
         F.xxhash64(host, text).alias("document"), _line_hashes(host, text).alias("lines"), _line_words(text).alias("words")
     ).dropDuplicates(["document"])
-    held = whole.select(F.explode(F.array_distinct("lines")).alias("line")).where("line <> 0")
-    common = held.groupBy("line").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") >= rules.min_documents)
+    held = whole.select("document", F.explode(F.array_distinct("lines")).alias("line")).where("line <> 0")
+    # the order of hashes is the same for every line, so one document keeps all lines that a group shares
+    counted = held.groupBy("line").agg(F.count(F.lit(1)).alias("documents"), F.min("document").alias("keeper"))
+    common = counted.where(F.col("documents") >= rules.min_documents)
     placed = whole.select("document", F.posexplode(F.arrays_zip("lines", "words")).alias("place", "at"))
     placed = placed.select("document", "place", F.col("at.lines").alias("line"), F.col("at.words").alias("words")).where("line <> 0")
-    found = placed.join(common.select("line"), "line")
+    found = placed.join(common.select("line", "keeper"), "line").where(F.col("document") != F.col("keeper"))
     return found.groupBy("document").agg(F.collect_list("place").alias("places"), F.sum("words").alias("lost"))
 
 
 def line_quality(docs: DataFrame, rules: LineRules = LineRules(), host_column: str = "source") -> DataFrame:
     """``docs`` with the base measures, ``base_failed``, ``words_left``, ``kept`` and ``clean_text``."""
     text, host = F.coalesce(F.col("text"), F.lit("")), F.coalesce(F.col(host_column).cast("string"), F.lit(""))
-    marks = boilerplate_lines(docs, rules, host_column).withColumnRenamed("document", "_document")
+    marks = boilerplate_lines(docs, rules, host_column).select(*(F.col(c).alias(f"_{c}") for c in ("document", "places", "lost")))
     measured = docs.withColumns(base_measures(F.col("text")) | {"_key": F.xxhash64(host, text)})
     joined = measured.join(marks, F.col("_key") == F.col("_document"), "left")
 
     def without_places(lines: Column) -> Column:
-        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("places"))
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_places"))
         return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
 
     clean = let(F.split(text, "\n"), without_places)
@@ -132,10 +135,10 @@ def line_quality(docs: DataFrame, rules: LineRules = LineRules(), host_column: s
             {
                 "base_failed": (F.col("n_words") < rules.min_words)
                 | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")),
-                "words_left": F.col("n_words") - F.coalesce("lost", F.lit(0)),
-                "clean_text": F.when(F.col("places").isNull(), F.col("text")).otherwise(clean),
+                "words_left": F.col("n_words") - F.coalesce("_lost", F.lit(0)),
+                "clean_text": F.when(F.col("_places").isNull(), F.col("text")).otherwise(clean),
             }
         )
         .withColumn("kept", ~F.col("base_failed") & (F.col("words_left") >= rules.min_left * F.col("n_words")))
-        .drop("_words", "_key", "_document", "places", "lost")
+        .drop("_words", "_key", "_document", "_places", "_lost")
     )
