@@ -17,15 +17,22 @@ from orderlens.plans.round_trip import scratch_folder
 MIN_LANGUAGE_SCORE = 0.5
 
 
+def _boxed(docs: DataFrame) -> DataFrame:
+    """What the operators read, and all other columns in one, so that no name clashes with a result."""
+    return docs.select("doc_id", "text", "source", F.struct(*(c for c in docs.columns if c != "text")).alias("_row"))
+
+
 def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """The columns of ``docs`` from ``changed``, its ``clean_text`` as text and the length that goes with it."""
-    updated = {"text": F.col("clean_text")} | ({"n_chars": F.length("clean_text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return changed.select(*(updated[c].alias(c) if c in updated else F.col(c) for c in docs.columns))
+    """The columns of ``docs`` from the boxed rows ``changed``, ``clean_text`` as text and the length that goes with it."""
+    updated = {"text": F.col("clean_text")}
+    if "n_chars" in docs.columns:
+        updated["n_chars"] = F.length("clean_text").cast(docs.schema["n_chars"].dataType)
+    return changed.select(*(updated.get(c, F.col("_row").getField(c)).alias(c) for c in docs.columns))
 
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove boilerplate lines; drop documents that fail the base rules or keep too little."""
-    return _with_text(docs, line_quality.line_quality(docs).where("kept"))
+    return _with_text(docs, line_quality.line_quality(_boxed(docs)).where("kept"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,7 +52,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data and the terms that reveal whose it is."""
-    return _with_text(docs, disclosure.sanitise(docs))
+    return _with_text(docs, disclosure.sanitise(_boxed(docs)))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
