@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.stored import later_copies
 from orderlens.llm.text import let
 
 NO_LETTERS = r"[^\p{L}]+"
@@ -48,10 +49,9 @@ def distinct_terms(text: Column) -> Column:
 
 def lexicon(docs: DataFrame, band: TermBand = TermBand(), id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(term, code): the terms within the band; the code's first byte is the term's subset."""
-    whole = F.xxhash64(F.coalesce(F.col(text_column), F.lit("")))
-    first = docs.groupBy(whole.alias("whole")).agg(F.min(id_column).alias(id_column)).select(id_column)
-    texts = first.count()
-    terms = docs.join(first, id_column, "left_semi").select(F.explode(distinct_terms(F.col(text_column))).alias("term"))
+    copies = later_copies(docs, id_column, text_column)
+    texts = docs.count() - copies.count()
+    terms = docs.join(copies, id_column, "left_anti").select(F.explode(distinct_terms(F.col(text_column))).alias("term"))
     counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
     within = counts.where(F.col("documents").between(band.min_share * texts, band.max_share * texts))
     mixed = F.xxhash64("term")
