@@ -19,6 +19,7 @@ table gives an empty result; further columns are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,8 @@ from orderlens.llm.text import let
 NO_LETTERS = r"[^\p{L}]+"
 #: Bits of a subset's hash within an entry; the subset's number stands above them.
 HASH_BITS = 16
+#: Bits that stand for a term within its subset.
+TERM_BITS = 22
 
 
 @dataclass(frozen=True)
@@ -48,7 +51,7 @@ def distinct_terms(text: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, band: TermBand = TermBand(), id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(term, code): the terms within the band; the code's first byte is the term's subset."""
+    """(term, code): the terms within the band; the code begins with the number of the term's subset."""
     copies = later_copies(docs, id_column, text_column)
     texts = docs.count() - copies.count()
     terms = docs.join(copies, id_column, "left_anti").select(F.explode(distinct_terms(F.col(text_column))).alias("term"))
@@ -56,9 +59,9 @@ def lexicon(docs: DataFrame, band: TermBand = TermBand(), id_column: str = "doc_
     within = counts.where(F.col("documents").between(band.min_share * texts, band.max_share * texts))
     mixed = F.xxhash64("term")
     subset = F.pmod(mixed, F.lit(band.subsets))
-    # 40 bits tell the terms of one subset apart
-    code = F.shiftleft(subset, 40).bitwiseOR(F.shiftrightunsigned(mixed, 24))
-    return within.select("term", code.alias("code"))
+    # the other bits tell the terms of one subset apart
+    code = F.shiftleft(subset, TERM_BITS).bitwiseOR(F.shiftrightunsigned(mixed, 64 - TERM_BITS))
+    return within.select("term", code.cast("int").alias("code"))
 
 
 def _subset_hashes(codes: Column) -> Column:
@@ -66,7 +69,7 @@ def _subset_hashes(codes: Column) -> Column:
 
     def hashed(ordered: Column) -> Column:
         def subset(at: Column) -> Column:
-            return F.shiftright(F.get(ordered, at), 40)
+            return F.shiftright(F.get(ordered, at), TERM_BITS)
 
         starts = F.filter(F.sequence(F.lit(0), F.size(ordered) - 1), lambda i: (i == 0) | (subset(i) != subset(i - 1)))
 
@@ -84,21 +87,21 @@ def _subset_hashes(codes: Column) -> Column:
 
 
 def fingerprints(
-    docs: DataFrame, terms: DataFrame, band: TermBand = TermBand(), id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, terms: DataFrame, band: TermBand = TermBand(), id_columns: Sequence[str] = ("doc_id",), text_column: str = "text"
 ) -> DataFrame:
-    """(id, fingerprint array<int>) of each document; ``terms`` is the lexicon."""
+    """The id columns and ``fingerprint array<int>`` of each document; ``terms`` is the lexicon."""
     text = F.coalesce(F.col(text_column), F.lit(""))
     # a term of every document: it keeps those without any other
     own = F.lit(0).cast("bigint")
-    known = terms.select("term", "code").unionByName(docs.sparkSession.range(1).select(own.alias("term"), F.lit(-1).cast("bigint").alias("code")))
+    known = terms.select("term", "code").unionByName(docs.sparkSession.range(1).select(own.alias("term"), F.lit(-1).alias("code")))
     held = docs.select(
-        F.col(id_column), F.xxhash64(text).alias("whole"), F.explode(F.array_append(distinct_terms(text), own)).alias("term")
+        *id_columns, F.xxhash64(text).alias("whole"), F.explode(F.array_append(distinct_terms(text), own)).alias("term")
     )
     # the band bounds the lexicon, whatever the number of documents
-    found = held.join(F.broadcast(known), "term").groupBy(id_column, "whole").agg(F.collect_set("code").alias("codes"))
+    found = held.join(F.broadcast(known), "term").groupBy(*id_columns, "whole").agg(F.collect_set("code").alias("codes"))
     codes = F.filter("codes", lambda c: c >= 0)
     without = F.array((F.lit(band.subsets << HASH_BITS) + F.pmod(F.col("whole"), F.lit(1 << HASH_BITS))).cast("int"))
-    return found.select(id_column, F.when(F.size(codes) == 0, without).otherwise(_subset_hashes(codes)).alias("fingerprint"))
+    return found.select(*id_columns, F.when(F.size(codes) == 0, without).otherwise(_subset_hashes(codes)).alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column) -> Column:

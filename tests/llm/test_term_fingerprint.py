@@ -34,13 +34,13 @@ def test_fingerprints_follow_the_terms_within_the_band(spark):
     assert sorted(found) == list(range(len(texts)))
     held = [frozenset(codes[hashed[t]] for t in terms(text) & within) for text in texts]
     for i, own in enumerate(held):
-        subsets = sorted({c >> 40 for c in own}) or [64]
+        subsets = sorted({c >> term_fingerprint.TERM_BITS for c in own}) or [64]
         assert [e >> term_fingerprint.HASH_BITS for e in found[i]] == subsets
     # a subset's hash is equal exactly where its terms are
     seen = {}
     for i, own in enumerate(held):
         for entry in found[i] if own else []:
-            part = frozenset(c for c in own if c >> 40 == entry >> term_fingerprint.HASH_BITS)
+            part = frozenset(c for c in own if c >> term_fingerprint.TERM_BITS == entry >> term_fingerprint.HASH_BITS)
             assert seen.setdefault(entry, part) == part
     assert found[0] == found[304] and found[300] == found[301] != found[302]
 
