@@ -6,10 +6,10 @@ bytes overlap.  How often a pair of ids is linked in the corpus tells which toke
 vocabulary best stands for a token of the other.
 
 The distinct pairs, which the two vocabularies bound and not the corpus, get a minimal
-perfect hash.  A first pass over the documents counts the links of each task in a dense
-vector with one place for each pair, and the vectors are added up in a tree, a few at a
-time.  A second pass aligns the documents again and looks their counts up; keys are
-compared, so a number that is no pair is told.
+perfect hash.  A first pass over the documents finds the pairs of each task.  Their
+counts go into a dense vector with one place for each pair, and the tasks' vectors are
+added up in a tree, a few at a time.  A second pass aligns the documents again and looks
+their counts up; keys are compared, so a number that is no pair is told.
 
 Both tokenizers begin anew at a space after another sign, so texts are cut there and
 each distinct part is tokenised once as long as a task remembers it.
@@ -34,14 +34,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.lineage import materialize
 from orderlens.llm.bpe import byte_vocabulary
-from orderlens.llm.packing import TextEncoder
+from orderlens.llm.packing import LONG_WORD, SETTLED, TextEncoder
 from orderlens.llm.pair_hash import PairHash
 from orderlens.llm.shared_arrays import share_arrays, shared_arrays
 
 SPACE_SIGN = "▁"
 #: Parts of texts whose tokens a process remembers.
-KNOWN_PARTS = 400_000
+KNOWN_PARTS = 600_000
+#: Parts tokenised in one call.
+TOGETHER = 20_000
 #: Characters aligned at a time.
 PORTION = 2_000_000
 #: Entries of a count vector in one row, and vectors added up at a time.
@@ -62,7 +65,8 @@ def parts_of(text: str) -> list[str]:
 class Aligner:
     """Tokens, groups and links of text parts, found once for each part and kept in step by its row."""
 
-    def __init__(self, byte_path: str, piece_path: str):
+    def __init__(self, byte_path: str, piece_path: str, with_groups: bool = True):
+        self.with_groups = with_groups
         self.encoder = TextEncoder(byte_path)
         # special strings are ordinary text here
         self.encoder.special, self.encoder.exact.encode_special_tokens = [], True
@@ -90,24 +94,41 @@ class Aligner:
         if len(self.rows) + len(new) > KNOWN_PARTS and self.rows:
             self.forget()
             new = list(parts)
-        if not new:
-            return
-        a = [np.frombuffer(self.encoder.encode(" " + part), "<u4").tolist() for part in new]
+        # the piece vocabulary gives this sign back as a space
+        broken = [part for part in new if SPACE_SIGN in part]
+        if broken:
+            new = [part for part in new if SPACE_SIGN not in part]
+        # parts that end without white space can be tokenised side by side, as in a text
+        side_by_side = [part for part in new if part and not part[-1].isspace()]
+        settled = [part for part in side_by_side if len(part) < LONG_WORD and SETTLED.fullmatch(part)]
+        rest = set(new).difference(settled)
+        for start in range(0, len(settled), TOGETHER):
+            self._add_joined(settled[start : start + TOGETHER])
+        for part in rest:
+            self._add_joined([part])
+        for part in broken:
+            self._add([part], np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(1, np.int64))
+
+    def _add_joined(self, new: list[str]) -> None:
+        text = " ".join(new)
+        a = np.frombuffer(self.encoder.encode(" " + text), "<u4").astype(np.int64)
         # the library puts a space before a text, but not before an empty one
-        b = [ids or [self.alone] for ids in self.pieces.encode(new, num_threads=1)]
-        whole = np.ones(len(new), np.int64)
-        for i, part in enumerate(new):
-            own = (" " + part).encode()
-            if any(b"".join(map(tokens.__getitem__, ids[i])) != own for tokens, ids in zip(self.tokens, (a, b), strict=True)):
-                whole[i], a[i], b[i] = 0, [], []
-        self._add(new, a, b, whole)
-
-    def _add(self, new: list[str], a: list[list[int]], b: list[list[int]], whole: np.ndarray) -> None:
-        sizes = [np.fromiter(map(len, ids), np.int64, len(new)) for ids in (a, b)]
-        a_ids, b_ids = (np.fromiter(chain.from_iterable(ids), np.int64, size.sum()) for ids, size in zip((a, b), sizes, strict=True))
-        # all new parts stand side by side, so an end belongs to one part only
+        b = np.array(self.pieces.encode(text, num_threads=1) or [self.alone], np.int64)
+        own = (" " + text).encode()
+        if all(b"".join(map(tokens.__getitem__, ids.tolist())) == own for tokens, ids in zip(self.tokens, (a, b), strict=True)):
+            self._add(new, a, b, np.fromiter((len(part.encode()) + 1 for part in new), np.int64, len(new)))
+        elif len(new) == 1:
+            self._add(new, a[:0], b[:0], np.zeros(1, np.int64))
+        else:
+            for part in new:
+                self._add_joined([part])
+
+    def _add(self, new: list[str], a_ids: np.ndarray, b_ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Align parts that stand side by side, each of so many bytes; none for a part that is not given back."""
+        part_ends = np.cumsum(sizes)
         a_ends, b_ends = np.cumsum(self.lengths[0][a_ids]), np.cumsum(self.lengths[1][b_ids])
-        owner = np.repeat(np.arange(len(new)), sizes[0])
+        owner = np.searchsorted(part_ends, a_ends)
+        tokens = [np.bincount(np.searchsorted(part_ends, ends), minlength=len(new)) for ends in (a_ends, b_ends)]
         shared = np.intersect1d(a_ends, b_ends, assume_unique=True)
         group_owner = owner[np.searchsorted(a_ends, shared)]
         # between two neighbouring ends lies the overlap of exactly one token of each kind
@@ -116,6 +137,17 @@ class Aligner:
         links = a_ids[at] << 32 | b_ids[np.searchsorted(b_ends, ends)]
         held = np.bincount(owner[at], minlength=len(new))
 
+        self.groups += self._written(shared, group_owner, (a_ids, b_ids), (a_ends, b_ends), held) if self.with_groups else [""] * len(new)
+        self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
+        groups = np.bincount(group_owner, minlength=len(new))
+        self.numbers = np.concatenate([self.numbers, np.stack([*tokens, groups, sizes > 0], axis=1)])
+        self.links = np.concatenate([self.links, links])
+        self.link_starts = np.concatenate([self.link_starts, self.link_starts[-1] + np.cumsum(held)])
+
+    @staticmethod
+    def _written(shared: np.ndarray, group_owner: np.ndarray, tokens: tuple, ends: tuple, held: np.ndarray) -> list[str]:
+        """The ids of each part's groups as text; ``held`` is zero for parts without tokens."""
+        (a_ids, b_ids), (a_ends, b_ends) = tokens, ends
         side = np.concatenate([2 * np.searchsorted(shared, a_ends), 2 * np.searchsorted(shared, b_ends) + 1])
         order = np.argsort(side, kind="stable")
         side, ids = side[order], np.concatenate([a_ids, b_ids])[order]
@@ -124,13 +156,7 @@ class Aligner:
         kind = np.where(~last, 0, np.where(side % 2 == 0, 1, 2 + ends_part[side // 2]))
         text = "".join([f"{i}{',|;'[k] if k < 3 else '\n'}" for i, k in zip(ids.tolist(), kind.tolist(), strict=True)])
         written = iter(text.split("\n"))
-        self.groups += [next(written) if n else "" for n in held.tolist()]
-
-        self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
-        groups = np.bincount(group_owner, minlength=len(new))
-        self.numbers = np.concatenate([self.numbers, np.stack([*sizes, groups, whole], axis=1)])
-        self.links = np.concatenate([self.links, links])
-        self.link_starts = np.concatenate([self.link_starts, self.link_starts[-1] + np.cumsum(held)])
+        return [next(written) if n else "" for n in held.tolist()]
 
     def portions(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For some texts at a time: the row of every part, where each text's parts begin, and which texts have tokens."""
@@ -163,41 +189,40 @@ def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _aligner(byte_path: str, piece_path: str) -> Aligner:
-    return Aligner(byte_path, piece_path)
-
-
-def _parts_with_tokens(aligner: Aligner, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Distinct parts of the texts that have tokens, and how often each stands there."""
-    for rows, starts, usable in aligner.portions(texts):
-        times = np.bincount(rows[np.repeat(usable, np.diff(starts))], minlength=1)
-        found = np.flatnonzero(times)
-        yield found, times[found]
+def _aligner(byte_path: str, piece_path: str, with_groups: bool) -> Aligner:
+    return Aligner(byte_path, piece_path, with_groups)
 
 
 def linked_pairs(docs: DataFrame, byte_path: str, piece_path: str, text_column: str = "text") -> DataFrame:
-    """The distinct linked pairs of ids as one number: the first id above 32 bits of the second."""
+    """(pair, links): the pairs of ids linked in each task's documents, and how many links hold them.
+
+    A pair is one number: the first id above 32 bits of the second.
+    """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, known = _aligner(byte_path, piece_path), np.zeros(0, np.int64)
+        aligner, known, counts = _aligner(byte_path, piece_path, False), np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
-            for rows, _ in _parts_with_tokens(aligner, batch.column(0)):
-                known = np.union1d(known, aligner.links_of(rows)[0])
-        yield pa.RecordBatch.from_arrays([pa.array(known)], ["pair"])
+            for rows, starts, usable in aligner.portions(batch.column(0)):
+                times = np.bincount(rows[np.repeat(usable, np.diff(starts))], minlength=1)
+                found = np.flatnonzero(times)
+                links, sizes = aligner.links_of(found)
+                known, place = np.unique(np.concatenate([known, links]), return_inverse=True)
+                added = np.concatenate([counts, np.repeat(times[found], sizes)])
+                counts = np.zeros(len(known), np.int64)
+                np.add.at(counts, place, added)
+        yield pa.RecordBatch.from_arrays([pa.array(known), pa.array(counts)], ["pair", "links"])
 
-    return docs.select(text_column).mapInArrow(pairs, "pair bigint").distinct()
+    return docs.select(text_column).mapInArrow(pairs, "pair bigint, links bigint")
 
 
-def pair_counts(docs: DataFrame, hashed: PairHash, shared: str, byte_path: str, piece_path: str, text_column: str = "text") -> np.ndarray:
-    """How many links hold each pair, by its place in ``hashed``, which the executors know as ``shared``."""
-    size = len(hashed.keys)
+def pair_counts(linked: DataFrame, hashed: PairHash) -> np.ndarray:
+    """How many links hold each pair, by its place in ``hashed``: the tasks' dense vectors, added up in a tree."""
+    size, shared = len(hashed.keys), share_arrays(linked.sparkSession, hashed.arrays)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, pairs, counts = _aligner(byte_path, piece_path), PairHash(shared_arrays(shared)), np.zeros(size, np.int64)
+        pairs, counts = PairHash(shared_arrays(shared)), np.zeros(size, np.int64)
         for batch in batches:
-            for rows, times in _parts_with_tokens(aligner, batch.column(0)):
-                links, sizes = aligner.links_of(rows)
-                np.add.at(counts, pairs.verified(links), np.repeat(times, sizes))
+            np.add.at(counts, pairs.verified(batch.column(0).to_numpy()), batch.column(1).to_numpy())
         task = TaskContext.get().partitionId()
         for at in range(0, size, SLICE):
             values = pa.array([counts[at : at + SLICE].tobytes()], pa.binary())
@@ -209,8 +234,7 @@ def pair_counts(docs: DataFrame, hashed: PairHash, shared: str, byte_path: str,
         return pa.table({"task": [task // FAN_IN], "start": [start], "counts": pa.array([total.tobytes()], pa.binary())})
 
     schema = "task bigint, start bigint, counts binary"
-    vectors = docs.select(text_column).mapInArrow(count, schema)
-    tasks = docs.rdd.getNumPartitions()
+    vectors, tasks = linked.mapInArrow(count, schema), linked.rdd.getNumPartitions()
     while tasks > 1:
         vectors = vectors.groupBy("start", F.floor(F.col("task") / FAN_IN).alias("_sum")).applyInArrow(add, schema)
         tasks = -(-tasks // FAN_IN)
@@ -226,9 +250,9 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, text_column:
     group, such as ``12,7|300;5|8,9``.
     """
     spark = docs.sparkSession
-    pairs = linked_pairs(docs, byte_path, piece_path, text_column).toArrow().column("pair").to_numpy()
-    hashed = PairHash.build(pairs)
-    counts = pair_counts(docs, hashed, share_arrays(spark, hashed.arrays), byte_path, piece_path, text_column)
+    linked = materialize(linked_pairs(docs, byte_path, piece_path, text_column))
+    hashed = PairHash.build(linked.select("pair").distinct().toArrow().column("pair").to_numpy())
+    counts = pair_counts(linked, hashed)
     second = hashed.keys & ((1 << 32) - 1)
     highest = np.zeros(int(second.max(initial=0)) + 1, np.int64)
     np.maximum.at(highest, second, counts)
@@ -236,7 +260,7 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, text_column:
 
     @F.arrow_udf(ALIGNED)
     def align(texts: pa.Array) -> pa.Array:
-        aligner, arrays = _aligner(byte_path, piece_path), shared_arrays(shared)
+        aligner, arrays = _aligner(byte_path, piece_path, True), shared_arrays(shared)
         pairs, found, groups = PairHash(arrays), [np.zeros((0, 6), np.int64)], []
         for rows, starts, usable in aligner.portions(texts):
             own, turn = np.unique(rows, return_inverse=True)
