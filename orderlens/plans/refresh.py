@@ -25,6 +25,7 @@ from orderlens.functions.rules import Rules
 from orderlens.operators import (
     affinity,
     approx,
+    cleaning,
     customer_scores,
     enrich,
     mart,
@@ -32,6 +33,7 @@ from orderlens.operators import (
     profit,
     quality,
     reports,
+    tracing,
     trends,
 )
 from orderlens.sources import small_files
@@ -128,6 +130,10 @@ def report_builders(rules: Rules, year: int = 2023, years: tuple[int, int] = (20
             .unionByName(quality.dq_key_uniqueness(c.raw.orders, "order_records", "order_id")),
             "dq_metric_bounds": lambda c: quality.dq_metric_bounds(c.customers, c.products),
             "dq_date_validity": lambda c: quality.dq_date_validity(c.enriched, c.raw_orders, years),
+            "product_pair_affinity": lambda c: affinity.product_pair_affinity(c.raw_orders),
+            "order_lines_clean": lambda c: cleaning.order_lines_clean(c.raw_orders, c.raw.customers, c.raw.products),
+            "landing_file_lineage": lambda c: tracing.landing_file_lineage(c.raw.orders, c.raw.customers, c.raw.products, c.enriched),
+            "dq_reconcile_mart_groups": lambda c: tracing.dq_reconcile_mart_groups(c.enriched, c.mart),
             "dq_reconcile_report_totals": lambda c: quality.dq_reconcile_report_totals(c.enriched, _profit_reports(c)),
         }
     )
