@@ -15,6 +15,7 @@ from orderlens.streaming.trends import order_stream
 # Jobs that use Python on purpose (reading and writing files) or run side effects.
 PYTHON_OR_SIDE_EFFECTS = {
     "file_format_round_trip",
+    "workbook_type_inference",
     "order_ingest_incremental",
     "stream_customer_recency",
     "stream_monthly_trends",
