@@ -280,29 +280,40 @@ def distinct_order_products(enriched: DataFrame) -> DataFrame:
 
 
 def executive_summary(enriched: DataFrame, year: int = 2023) -> DataFrame:
-    """All-time headline metrics and one year's, as two rows, from a single pass over the lines.
+    """All-time headline metrics and one year's, as two rows.
 
-    The year's measures are conditional aggregates, so an empty year gives
-    zero counts and NULL sums and margin.
+    Lines are first summed by customer name and country, and by product name, with a
+    mark for names seen in the year; the distinct names are counted over those few rows.
+    An empty year gives zero counts and NULL sums and margin.
     """
     in_year = F.col("order_year") == year
+    seen = F.coalesce(F.max(in_year), F.lit(False))
+    buyers = enriched.groupBy("customer_name", "country").agg(
+        seen.alias("y_seen"), F.lit(True).alias("a_seen"), N().alias("a_lines"), F.count_if(in_year).alias("y_lines"),
+        *(F.sum(c).alias(f"a_{c}") for c in ("sales", "profit")),
+        *(F.sum(F.when(in_year, F.col(c))).alias(f"y_{c}") for c in ("sales", "profit")),
+    )
+    products = enriched.where("product_name is not null").groupBy("product_name").agg(seen.alias("seen"))
+
+    def total(c: str) -> Column:
+        return F.sum(c).cast("decimal(28,4)")
 
-    def measures(cond: Column | None, prefix: str) -> list[Column]:
-        def pick(c: str) -> Column:
-            return F.col(c) if cond is None else F.when(cond, F.col(c))
+    def measures(p: str) -> list[Column]:
+        def names(c: str) -> Column:
+            return F.countDistinct(F.when(F.col(f"{p}seen"), F.col(c)))
 
-        rows = N() if cond is None else F.count_if(cond)
         return [
-            F.countDistinct(pick("customer_name")).alias(f"{prefix}customers"),
-            F.countDistinct(pick("product_name")).alias(f"{prefix}products"),
-            rows.alias(f"{prefix}orders"),
-            F.round(F.sum(pick("sales")), 2).cast("double").alias(f"{prefix}sales"),
-            F.round(F.sum(pick("profit")), 2).cast("double").alias(f"{prefix}profit"),
-            margin_percent(F.sum(pick("profit")), F.sum(pick("sales")), 2, 4).alias(f"{prefix}margin"),
-            F.countDistinct(pick("country")).alias(f"{prefix}countries"),
+            names("customer_name").alias(f"{p}customers"),
+            names("country").alias(f"{p}countries"),
+            F.coalesce(F.sum(f"{p}lines"), F.lit(0)).alias(f"{p}orders"),
+            F.round(total(f"{p}sales"), 2).cast("double").alias(f"{p}sales"),
+            F.round(total(f"{p}profit"), 2).cast("double").alias(f"{p}profit"),
+            margin_percent(total(f"{p}profit"), total(f"{p}sales"), 2, 4).alias(f"{p}margin"),
         ]
 
-    wide = enriched.agg(*measures(None, "a_"), *measures(in_year, "y_"))
+    sold = products.agg(N().alias("a_products"), F.count_if("seen").alias("y_products"))
+    # both sides are a single row
+    wide = buyers.agg(*measures("a_"), *measures("y_")).join(F.broadcast(sold), F.lit(True))
 
     def row(label: str, prefix: str) -> Column:
         return F.struct(

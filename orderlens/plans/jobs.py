@@ -19,6 +19,7 @@ from orderlens.operators import (
     affinity,
     approx,
     cleaning,
+    clusters,
     customer_scores,
     enrich,
     forecast,
@@ -26,6 +27,7 @@ from orderlens.operators import (
     metrics_reports,
     profit,
     quality,
+    recommend,
     reports,
     tracing,
     trends,
@@ -542,7 +544,23 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return affinity.product_affinity(enriched_lines(spark, data_dir))
+    raw = raw_tables(spark, data_dir)
+    return affinity.product_affinity(raw.orders, raw.products)
+
+
+def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return affinity.category_affinity(enriched_lines(spark, data_dir))
+
+
+def customer_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four groups of customers who buy alike."""
+    return clusters.customer_behaviour_clusters(raw_tables(spark, data_dir).orders, JOB_RULES.as_of)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for each customer that it hasn't bought yet."""
+    raw = raw_tables(spark, data_dir)
+    return recommend.product_recommendations(raw.orders, raw.products)
 
 
 # --- forecasts --------------------------------------------------------------------------

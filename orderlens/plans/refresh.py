@@ -26,12 +26,15 @@ from orderlens.operators import (
     affinity,
     approx,
     cleaning,
+    clusters,
     customer_scores,
     enrich,
+    forecast,
     mart,
     metrics_reports,
     profit,
     quality,
+    recommend,
     reports,
     tracing,
     trends,
@@ -101,7 +104,10 @@ def report_builders(rules: Rules, year: int = 2023, years: tuple[int, int] = (20
         "approx_country_reach": e(approx.approx_country_reach),
         "approx_customer_profit_quartiles": e(approx.approx_customer_profit_quartiles),
         "rfm_scores": lambda c: customer_scores.rfm_scores(c.raw.orders, c.raw.customers, rules),
-        "product_affinity": e(affinity.product_affinity),
+        "product_affinity": lambda c: affinity.product_affinity(c.raw.orders, c.raw.products),
+        "category_affinity": e(affinity.category_affinity),
+        "customer_behaviour_clusters": lambda c: clusters.customer_behaviour_clusters(c.raw.orders, rules.as_of or dt.date.today()),
+        "product_recommendations": lambda c: recommend.product_recommendations(c.raw.orders, c.raw.products),
     }
     for name in (
         "customer_summary", "customer_order_summary", "subcategory_summary", "country_summary",
@@ -140,6 +146,14 @@ def report_builders(rules: Rules, year: int = 2023, years: tuple[int, int] = (20
     return builders
 
 
+def forecast_builders(folder: str, start: dt.date) -> dict[str, Callable[[Core], DataFrame]]:
+    """Forecasts for the quarter from ``start``; their models are saved under ``folder``."""
+    return {
+        "repeat_purchase_forecast": lambda c: forecast.repeat_purchase_forecast(c.raw.orders, start, f"{folder}/repeat_purchase"),
+        "product_demand_forecast": lambda c: forecast.product_demand_forecast(c.raw.orders, start, f"{folder}/product_demand"),
+    }
+
+
 def landing_check_builders() -> dict[str, Callable[[Core], DataFrame]]:
     """Extra landing checks written with every rebuild (not part of the report set)."""
     return {
@@ -184,12 +198,14 @@ def nightly_refresh(
     rules: Rules,
     run: str | None = None,
     parallel_jobs: int = 8,
+    forecast_from: dt.date = dt.date(2024, 10, 1),
 ) -> DataFrame:
     """Rebuild every table from the landing data; returns (table_name, row_count) per report of the new run.
 
     Failing validation checks are also written, as ``validation_failures``,
-    and so are the landing checks of ``landing_check_builders``; those extra
-    tables are not listed in the result.
+    and so are the typed ``customers`` and ``products`` and the landing checks of
+    ``landing_check_builders``; those extra tables are not listed in the result.
+    Forecasts are for the quarter from ``forecast_from``.
     """
     run = run or f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     out = f"{warehouse.rstrip('/')}/{run}"
@@ -200,7 +216,7 @@ def nightly_refresh(
         return spark.read.parquet(f"{out}/{name}")
 
     orders = stored("raw_tables_load", raw.orders)
-    customers_raw, products_raw = raw.customers, raw.products
+    customers_raw, products_raw = stored("customers", raw.customers), stored("products", raw.products)
     typed = RawTables(customers=customers_raw, products=products_raw, orders=orders)
     enriched = stored("enriched_orders_build", enrich.enriched_orders(orders, customers_raw, products_raw))
     core = Core(
@@ -212,7 +228,7 @@ def nightly_refresh(
         mart=stored("profit_mart_build", profit.profit_aggregations(enriched)),
     )
     names = ["raw_tables_load", "enriched_orders_build", "customer_metrics_build", "product_performance_build", "profit_mart_build"]
-    builders = report_builders(rules)
+    builders = report_builders(rules) | forecast_builders(f"{out}/models", forecast_from)
     extras = landing_check_builders()
     # reports are independent jobs over the stored core tables; submit a few at a time
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:

@@ -18,15 +18,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from orderlens.functions.measures import MONEY
 from orderlens.sources.schemas import (
     CUSTOMER_COLUMNS,
+    CUSTOMER_SHEET_SCHEMA,
     ORDER_LINE_COLUMNS,
+    ORDER_RECORDS_SCHEMA,
+    PRODUCT_CATALOG_SCHEMA,
     PRODUCT_COLUMNS,
     REQUIRED_ORDER_COLUMNS,
     normalise_names,
     require_columns,
+    snake_case,
 )
 
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -106,6 +111,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+DECLARED = {
+    "customer_sheet": (CUSTOMER_SHEET_SCHEMA, CUSTOMER_COLUMNS),
+    "product_catalog": (PRODUCT_CATALOG_SCHEMA, PRODUCT_COLUMNS),
+    "order_records": (ORDER_RECORDS_SCHEMA, REQUIRED_ORDER_COLUMNS),
+}
+
+
+def read_declared(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one raw input with its declared column types; other columns are left out.
+
+    The file's own schema only tells which columns it has and how it spells them.  A
+    missing required column fails here, by name, as would a column stored as another type
+    when it is read.
+    """
+    schema, required = DECLARED[name]
+    found = read_table(spark, data_dir, name)
+    require_columns(normalise_names(found), required, name.replace("_", " "))
+    types = {f.name: f.dataType for f in schema} | {"sales": schema["price"].dataType if "price" in schema.names else None}
+    declared = [StructField(c, types[snake_case(c)]) for c in found.columns if types.get(snake_case(c))]
+    return spark.read.schema(StructType(declared)).parquet(table_path(data_dir, name))
+
+
 def load_raw_tables(
     spark: SparkSession,
     data_dir: str,
@@ -122,7 +149,7 @@ def load_raw_tables(
 
     def read(name: str) -> DataFrame:
         substitute = (fallbacks or {}).get(name)
-        return source_with_fallback(lambda: read_table(spark, data_dir, name), substitute, allow_fallback)
+        return source_with_fallback(lambda: read_declared(spark, data_dir, name), substitute, allow_fallback)
 
     return RawTables(
         customers=type_customers(read("customer_sheet")),
@@ -141,6 +168,7 @@ __all__ = [
     "load_raw_tables",
     "order_lines",
     "parse_iso_date",
+    "read_declared",
     "read_table",
     "table_path",
     "type_customers",
