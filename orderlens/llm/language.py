@@ -66,17 +66,14 @@ def _tf_idf(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> tuple[
     return features, values / (np.linalg.norm(values) or 1)
 
 
-def sampled(docs: DataFrame, size: int, key: str = "doc_id") -> DataFrame:
-    """About ``size`` rows chosen by a hash of the key, all rows if there are no more."""
-    share = max(1, docs.count() // size)
-    return docs.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(share)) == 0)
+def sampled_by(docs: DataFrame, label: str, size: int) -> DataFrame:
+    """About ``size`` rows of each label chosen by a hash of the id, all rows of a label that has no more.
 
-
-def sampled_by_language(docs: DataFrame, size: int) -> DataFrame:
-    """About ``size`` rows of each language chosen by a hash of the id, all rows of a language that has no more."""
-    shares = docs.groupBy("lang").agg(F.greatest(F.floor(F.count(F.lit(1)) / size), F.lit(1)).alias("_share"))
-    chosen = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.col("_share")) == 0
-    return docs.join(F.broadcast(shares), "lang").where(chosen).drop("_share")
+    ``one_in`` tells how many rows each chosen one stands for.
+    """
+    shares = docs.groupBy(label).agg(F.greatest(F.floor(F.count(F.lit(1)) / size), F.lit(1)).alias("one_in"))
+    chosen = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.col("one_in")) == 0
+    return docs.join(F.broadcast(shares), label).where(chosen)
 
 
 def fit_language_model(labelled: DataFrame, per_language: int = 1000, penalties: Penalties = Penalties()) -> LanguageModel:
@@ -92,7 +89,7 @@ def fit_language_model(labelled: DataFrame, per_language: int = 1000, penalties:
         )
 
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rows = sampled_by_language(known, per_language).select("doc_id", "lang", counted(F.col("text")).alias("c")).toArrow().sort_by("doc_id")
+    rows = sampled_by(known, "lang", per_language).select("doc_id", "lang", counted(F.col("text")).alias("c")).toArrow().sort_by("doc_id")
     languages = sorted(set(rows["lang"].to_pylist()))
     if not languages:
         return LanguageModel([], np.zeros(BUCKETS), np.zeros((BUCKETS, 0)), 1.0)

@@ -38,7 +38,7 @@ OUTSIDE = -1
 
 
 class Known(dict):
-    """Answers found once for each key."""
+    """Answers found once for each key, for keys as few as the vocabulary's tokens."""
 
     def __init__(self, find):
         super().__init__()
@@ -75,7 +75,7 @@ class PrefixCounter:
         # two characters that no piece holds side by side always belong to different tokens
         self.joined = {piece[i : i + 2] for piece in pieces for i in range(len(piece) - 1)}
         self.totals = RecentCache(self.total, size=400_000)
-        self.alone, self.fits = Known(lambda token: self._encodes_to(token)), Known(lambda pair: self._encodes_to(*pair))
+        self.alone, self.fits = Known(lambda token: self._encodes_to(token)), RecentCache(lambda pair: self._encodes_to(*pair))
 
     def _encodes_to(self, *tokens: int) -> bool:
         """Whether the tokens' joint text is encoded as these tokens."""

@@ -6,7 +6,8 @@ the letters its characters may stand for, where a sign that stands for none is e
 dropped or ends a word; Viterbi decoding picks the path that is likeliest under
 a character trigram model counted over all documents of the corpus.  The restored
 text is scored by a sparse logistic regression on words and word beginnings,
-fitted on a bounded sample of labelled documents.
+fitted on a bounded sample of the documents of each label, so that rare toxic ones are
+learned too; scores then follow the labels' true shares.
 
 Defined results: null and empty texts get the score of a text without any known
 word; without labels every score is 0; further columns are kept.
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.bpe import RecentCache
 from orderlens.llm.ftrl import Penalties, fit, temperature
-from orderlens.llm.language import sampled
+from orderlens.llm.language import sampled_by
 
 #: Letters that a sign may stand for, the usual one first.
 LOOKALIKES = {
@@ -181,9 +182,9 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labelled: DataFrame, sample_size: int = 10_000, penalties: Penalties = Penalties(rate=0.3, l1=1.0, passes=3)
+    docs: DataFrame, labelled: DataFrame, per_label: int = 5000, penalties: Penalties = Penalties(rate=0.3, l1=1.0, passes=3)
 ) -> ToxicityModel:
-    """Count letters over all ``docs``; learn weights from about ``sample_size`` rows (doc_id, text, toxic)."""
+    """Count letters over all ``docs``; learn weights from rows (doc_id, text, toxic), about ``per_label`` of each label."""
     counts = trigram_counts(docs)
     restored = RestoredWords(Restorer(counts))
 
@@ -192,9 +193,9 @@ def fit_toxicity_model(
         found = [{f for w in restored.of(t or "") for f in word_features(w)} for t in texts.to_pylist()]
         return pa.array([sorted(f) for f in found], pa.list_(pa.int32()))
 
-    known = labelled.where(F.col("toxic").isNotNull())
-    rows = sampled(known, sample_size).select("doc_id", "toxic", features(F.col("text")).alias("f")).toArrow().sort_by("doc_id")
-    labels = (rows["toxic"].to_numpy() > 0).astype(int)
+    known = labelled.where(F.col("toxic").isNotNull()).withColumn("toxic", (F.col("toxic") > 0).cast("int"))
+    rows = sampled_by(known, "toxic", per_label).select("doc_id", "toxic", "one_in", features(F.col("text")).alias("f")).toArrow().sort_by("doc_id")
+    labels, one_in = rows["toxic"].to_numpy(), rows["one_in"].to_numpy()
     if len(set(labels.tolist())) < 2:
         return ToxicityModel(counts, np.zeros(0, int), np.zeros(0), 0.0, 1.0)
     # the last bucket is in every example and becomes the bias
@@ -208,8 +209,10 @@ def fit_toxicity_model(
     if len(check):
         totals = np.array([weights[examples[i][0]].sum() for i in check])
         scale = temperature(np.stack([np.zeros(len(check)), totals], axis=1), labels[check])
+    # the sample holds more of the rarer label than the corpus does
+    bias = weights[BUCKETS] + scale * np.log(one_in[labels == 1][0] / one_in[labels == 0][0])
     kept = np.flatnonzero(weights[:BUCKETS])
-    return ToxicityModel(counts, kept, weights[kept], float(weights[BUCKETS]), scale)
+    return ToxicityModel(counts, kept, weights[kept], float(bias), scale)
 
 
 def toxicity_of(text: Column, model: ToxicityModel) -> Column:

@@ -36,3 +36,13 @@ def test_decoding_time_grows_with_the_length_only(model):
     assert decode(run) == ["the", "river", "is", "fine"] * 5000
     assert decode("1" * 100_000)
     assert time.monotonic() - start < 20
+
+
+def test_rare_toxic_texts_are_learned_from_a_small_sample(spark):
+    # texts and labels are made up for the test: 20 of 8,000 are toxic
+    rng = random.Random(7)
+    plain = ["the", "weather", "is", "fine", "today", "walk", "garden", "tree", "river", "stone"]
+    rows = [(i, " ".join(rng.choices(plain, k=8) + ["blockhead"] * (i % 400 == 0)), int(i % 400 == 0)) for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    rare = toxicity.fit_toxicity_model(docs, docs, per_label=200)
+    assert rare.score("the river is fine blockhead") > 0.3 > 0.01 > rare.score("the river is fine today")
