@@ -1,5 +1,6 @@
 """Workbooks without a declared schema, sheet order, and small files replaced in one step."""
 
+import pytest
 import datetime as dt
 import io
 import tempfile
@@ -75,3 +76,14 @@ def test_small_files_are_replaced(spark):
         assert small_files.read_text(spark, f"{folder}/a") == text
     assert small_files.names(spark, folder) == ["a"]
     assert small_files.qualified(spark, folder).startswith("file:/")
+
+
+def test_inputs_are_read_with_declared_types(spark, tmp_path):
+    from orderlens.sources.raw import read_declared
+
+    sheet = spark.range(3).selectExpr("string(id) `Customer ID`", "'Ann' `Customer Name`", "'Peru' Country", "1 as note")
+    sheet.write.parquet(f"{tmp_path}/customer_sheet.parquet")
+    assert read_declared(spark, str(tmp_path), "customer_sheet").dtypes == [("Customer ID", "string"), ("Customer Name", "string"), ("Country", "string")]
+    sheet.select("note").write.parquet(f"{tmp_path}/product_catalog.parquet")
+    with pytest.raises(ValueError, match="product catalog lacks required.*product_id"):
+        read_declared(spark, str(tmp_path), "product_catalog")
