@@ -5,7 +5,8 @@ it; small stars do the same for the smaller neighbours.  Repeated, the links
 end as one star per component, centred on its smallest node.  A round costs a
 few shuffles of the links that are left and is written to the checkpoint
 folder, so nothing is gathered on the driver and a lost executor costs no more
-than its part of the last round.
+than its part of the last round.  Joins merge sorted links: sending one side to
+every task would gather it on the driver first, and it grows with the links.
 """
 
 from __future__ import annotations
@@ -30,10 +31,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while before[0]:
         both = links.unionByName(links.select(F.col("to").alias("from"), F.col("from").alias("to")))
         least = both.groupBy("from").agg(F.min("to").alias("low")).select("from", F.least("low", "from").alias("low"))
-        large = both.where(F.col("to") > F.col("from")).join(least, "from").select(F.col("to").alias("from"), F.col("low").alias("to"))
+        large = both.where(F.col("to") > F.col("from")).join(least.hint("merge"), "from").select(F.col("to").alias("from"), F.col("low").alias("to"))
         large = large.distinct()
         smallest = large.groupBy("from").agg(F.min("to").alias("low"))
-        small = large.join(smallest, "from").where(F.col("to") != F.col("low")).select(F.col("to").alias("from"), F.col("low").alias("to"))
+        small = large.join(smallest.hint("merge"), "from").where(F.col("to") != F.col("low")).select(F.col("to").alias("from"), F.col("low").alias("to"))
         links = materialize(small.unionByName(smallest.select("from", F.col("low").alias("to"))).distinct())
         after = _state(links)
         if after == before:

@@ -13,7 +13,8 @@ directly.  Under a key with more, they can differ only in the deleted bit and in
 the other segment; they are keyed again by that segment and by its one-bit
 neighbours.  Fingerprints that share such a key differ in at most two bits, so
 each key links at most 34 fingerprints to their smallest: no list of pairs is
-formed, however many near copies there are.
+formed, however many near copies there are.  Keys and links outnumber the
+documents, so joins merge them sorted and none is gathered to be sent to every task.
 
 Defined results: a null text counts as empty; empty texts have fingerprint zero
 and link like any other; rows repeated under one id are one document; an empty
@@ -107,7 +108,8 @@ def linked_fingerprints(prints: DataFrame) -> DataFrame:
     pairs = shared.where((members == 2) & (F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= 2)).select(
         _rotated(F.col("low"), back).alias("a"), _rotated(F.col("high"), back).alias("b")
     )
-    crowded = variants.join(shared.where(members > 2).select("key", (2 * negative <= members).alias("few_set")), "key")
+    large = shared.where(members > 2).select("key", (2 * negative <= members).alias("few_set"))
+    crowded = variants.join(large.hint("merge"), "key")
     # where the other segment lies after the rotation
     offset = F.when(~whole, 31 - slot_of_key).when(slot_of_key == WHOLE_FIRST, SEGMENT_BITS).otherwise(0)
     # under a deleted bit only fingerprints on either side of it are left to link:
@@ -143,24 +145,25 @@ def simhash_components(
         docs.select(F.col(id_column).alias("id"), fingerprint_column(F.col(text_column), shingle_words).alias("fingerprint"))
     )
     classes = prints.groupBy("fingerprint").agg(F.min("id").alias("root"), F.count(F.lit(1)).alias("copies"))
-    # few bytes, but each row becomes 64: spread over as many tasks as a shuffle has
+    roots = classes.select("fingerprint", "root")
+    # few bytes, but each row becomes 34: spread over as many tasks as a shuffle has.  By the
+    # fingerprint itself they would already lie together, in the few tasks that their bytes fill.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    roots = classes.select("fingerprint", "root").repartition(tasks, "fingerprint")
-    links = linked_fingerprints(roots) if max_bits else roots.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b")).limit(0)
+    links = linked_fingerprints(roots.repartition(tasks, F.xxhash64("fingerprint"))) if max_bits else roots.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b")).limit(0)
     links = links.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
     edges = (
-        links.join(roots.select(F.col("fingerprint").alias("a"), F.col("root").alias("from")), "a")
-        .join(roots.select(F.col("fingerprint").alias("b"), F.col("root").alias("to")), "b")
+        links.join(roots.select(F.col("fingerprint").alias("a"), F.col("root").alias("from")).hint("merge"), "a")
+        .join(roots.select(F.col("fingerprint").alias("b"), F.col("root").alias("to")).hint("merge"), "b")
         .select("from", "to")
     )
     merged = connected_components(edges)
     # only fingerprints with several documents or links need looking up
     known = (
-        classes.join(merged.withColumnRenamed("node", "root"), "root", "left")
+        classes.join(merged.withColumnRenamed("node", "root").hint("merge"), "root", "left")
         .where((F.col("copies") > 1) | F.col("component").isNotNull())
         .select("fingerprint", F.coalesce("component", "root").alias("component"))
     )
-    return prints.join(known, "fingerprint", "left").select(
+    return prints.join(known.hint("merge"), "fingerprint", "left").select(
         F.col("id").alias(id_column), "fingerprint", F.coalesce("component", "id").alias("component_id")
     )
 

@@ -63,3 +63,10 @@ def test_components_of_odd_rows(spark):
 
 def test_empty_table(spark):
     assert simhash.simhash_components(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_links_are_found_without_gathering_a_side_of_a_join(spark):
+    prints = spark.createDataFrame([(v,) for v in range(50)], "fingerprint bigint")
+    plan = simhash.linked_fingerprints(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert "Broadcast" not in plan
