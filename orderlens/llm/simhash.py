@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.lineage import materialize
 from orderlens.llm.components import connected_components
+from orderlens.llm.stored import stored
 
 SEED = 42
 SEGMENT_BITS = 32
@@ -172,7 +173,7 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: i
     """The document with the smallest id of each component, with all its columns; one row of each id."""
     parts = simhash_components(docs, shingle_words=shingle_words, max_bits=max_bits)
     rows = parts.groupBy("doc_id").agg(F.max(F.col("component_id") != F.col("doc_id")).alias("repeats"), F.count(F.lit(1)).alias("rows"))
-    known = materialize(rows.where(F.col("repeats") | (F.col("rows") > 1)))
+    known = stored(rows.where(F.col("repeats") | (F.col("rows") > 1)))
     single = docs.join(known, "doc_id", "left_anti").select(*docs.columns)
     delivered_again = known.where(~F.col("repeats"))
     if delivered_again.isEmpty():

@@ -70,3 +70,11 @@ def test_links_are_found_without_gathering_a_side_of_a_join(spark):
     plan = simhash.linked_fingerprints(prints)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan
     assert "Broadcast" not in plan
+
+
+def test_repeated_documents_are_left_out_by_a_table_of_known_size(spark, tmp_path):
+    rows = [(i, f"text number {i % 40}", "s", None) for i in range(50)]
+    spark.createDataFrame(rows, DOCS).write.parquet(str(tmp_path / "docs"))
+    kept = simhash.without_near_duplicates(spark.read.parquet(str(tmp_path / "docs")))
+    assert "ExistingRDD" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert kept.count() == 40
