@@ -37,11 +37,17 @@ from orderlens.functions.lineage import materialize
 from orderlens.functions.ranking import with_global_positions
 
 FOUND = "array<struct<query:bigint,node:bigint,score:double>>"
+#: Blocks into which a curve is cut before they grow, and how many times larger than given they may become.
+BLOCKS, LARGEST = 64, 16
 
 
 @dataclass(frozen=True)
 class CurveSettings:
-    """Number of curves, projected dimensions, bits per dimension, rows per block and share looked at on each side."""
+    """Number of curves, projected dimensions, bits per dimension, rows per block and share looked at on each side.
+
+    Blocks grow with the table, up to ``LARGEST`` times ``block``, so that fewer copies of the
+    queries travel to them.
+    """
 
     curves: int = 8
     dimensions: int = 8
@@ -101,6 +107,12 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(whole & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def highest(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) of each row's ``k`` highest scores and all that tie with the last of them; only these need sorting."""
+    last = max(scores.shape[1] - k, 0)
+    return np.nonzero(scores >= np.partition(scores, last, axis=1)[:, last, None])
+
+
 def _best(queries: np.ndarray, nodes: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     """Rows of the ``k`` highest scores of each query; ties to the smaller node, a node counts once."""
     order = np.lexsort((-scores, nodes, queries))
@@ -148,7 +160,8 @@ def nearest_neighbours(
     order = [F.col("curve"), F.col("key"), F.col("fine"), F.xxhash64("curve", "node"), F.col("node")]
     placed = with_global_positions(on_curves, order)
     per_curve = F.col("_n") / settings.curves
-    blocks = F.ceil(per_curve / settings.block)
+    size = F.greatest(F.lit(settings.block), F.least(F.lit(LARGEST * settings.block), F.ceil(per_curve / BLOCKS)))
+    blocks = F.ceil(per_curve / size)
     placed = placed.select(
         "node", "curve", blocks.alias("blocks"),
         F.floor((F.col("_pos") - 1 - F.col("curve") * per_curve) * blocks / per_curve).alias("block"),
@@ -172,10 +185,11 @@ def nearest_neighbours(
             q, n = queries[i].values.to_numpy(), nodes[i].values.to_numpy()
             a = sought[i].values.to_numpy().astype(np.float64).reshape(len(q), -1)
             b = values[i].values.to_numpy().astype(np.float64).reshape(len(n), -1)
-            scores = (a @ b.T).ravel()
-            left, right = np.repeat(q, len(n)), np.tile(n, len(q))
-            best = _best(left, right, scores, k + 1)
-            out.append((left[best], right[best], scores[best]))
+            scores = a @ b.T
+            row, column = highest(scores, k + 1)
+            left, right, kept = q[row], n[column], scores[row, column]
+            best = _best(left, right, kept, k + 1)
+            out.append((left[best], right[best], kept[best]))
         return _found(out)
 
     @F.arrow_udf(FOUND)

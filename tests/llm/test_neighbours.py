@@ -23,3 +23,10 @@ def test_neighbours_within_a_large_group_of_slightly_different_vectors(spark):
         hits += len(near & set(np.argsort(-scores)[:20].tolist()))
     assert len(found) == 100
     assert hits / 2000 >= 0.95
+
+
+def test_only_the_highest_scores_and_their_ties_are_left_to_sort():
+    scores = np.array([[3.0, 1.0, 3.0, 2.0, 2.0, 0.0], [0.0, 5.0, 4.0, 1.0, 2.0, 3.0]])
+    row, column = neighbours.highest(scores, 3)
+    assert list(zip(row.tolist(), column.tolist())) == [(0, 0), (0, 2), (0, 3), (0, 4), (1, 1), (1, 2), (1, 5)]
+    assert len(neighbours.highest(scores, 9)[0]) == 12
