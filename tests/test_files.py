@@ -87,3 +87,28 @@ def test_inputs_are_read_with_declared_types(spark, tmp_path):
     sheet.select("note").write.parquet(f"{tmp_path}/product_catalog.parquet")
     with pytest.raises(ValueError, match="product catalog lacks required.*product_id"):
         read_declared(spark, str(tmp_path), "product_catalog")
+
+
+def test_json_arrays_take_less_room_than_their_text(spark):
+    from pyspark.sql import functions as F
+
+    from orderlens.sources.files import source_json, write_json_arrays
+
+    folder = tempfile.mkdtemp(prefix="arrays-") + "/lines"
+    lines = spark.range(4000).selectExpr("id as order_id", "concat('customer ', id % 50) as customer_name", "if(id % 3 = 0, null, id / 4) as price")
+    write_json_arrays(lines, folder, 1000)
+    text = lines.agg(F.sum(F.length(F.to_json(F.struct(*lines.columns))))).first()[0]
+    stored = spark.read.format("binaryFile").load(folder).agg(F.sum("length")).first()[0]
+    assert stored < text / 3
+    assert set(source_json(spark, folder, lines.schema).collect()) == set(lines.collect())
+
+
+def test_difference_counts_repeats_and_shuffles_rows_once(spark):
+    from orderlens.plans.round_trip import multiset_difference
+
+    schema = "name string, amount double"
+    source = spark.createDataFrame([("a", 1.0), ("a", 1.0), (None, 2.0), (None, None), ("b", float("nan"))], schema)
+    read = spark.createDataFrame([("a", 1.0), (None, 2.0), (None, None), ("b", float("nan")), ("", 2.0)], schema)
+    found = multiset_difference(source, read, "t")
+    assert tuple(found.first()) == ("t", 5, 5, 2, False)
+    assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("hashpartitioning") == 1
