@@ -112,3 +112,14 @@ def test_difference_counts_repeats_and_shuffles_rows_once(spark):
     found = multiset_difference(source, read, "t")
     assert tuple(found.first()) == ("t", 5, 5, 2, False)
     assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("hashpartitioning") == 1
+
+
+def test_reading_a_cell_takes_few_calls():
+    import cProfile
+    import pstats
+
+    rows = [[i, f"name {i}", i / 4, dt.datetime(2024, 1, 1, i % 24)] for i in range(500)]
+    content = workbook.write_sheet(["id", "name", "amount", "at"], rows)
+    profile = cProfile.Profile()
+    assert len(profile.runcall(workbook.read_cells, content)) == 501
+    assert pstats.Stats(profile).total_calls < 15 * 4 * 501
