@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.functions.spread_join import spread_join
+from orderlens.operators.cleaning import order_lines_clean
 from orderlens.operators.enrich import enriched_orders
 
 
@@ -42,3 +43,14 @@ def test_spread_join_has_the_rows_of_a_plain_join(spark, how):
         plain = lines.join(sheet, "k", how).select("order_id", "k", "v")
         assert found.count() == plain.count()
         assert found.exceptAll(plain).count() == 0
+
+
+def test_lines_of_one_customer_are_checked_in_many_tasks(spark, shuffled_joins):
+    records = spark.range(4000).selectExpr(
+        "id AS order_id", "'c1' AS customer_id", "'p1' AS product_id", "'2024-01-01' AS order_date", "1 AS quantity",
+        "2.0D AS price", "1.0D AS profit", "'f' AS source_file", "timestamp_ntz'2024-01-02 00:00:00' AS received_at",
+    )
+    checked = order_lines_clean(records, spark.sql("SELECT 'c1' AS customer_id"), spark.sql("SELECT 'p1' AS product_id"))
+    rows = checked.where("reject_reason IS NULL").groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in rows) == 4000
+    assert max(r["count"] for r in rows) < 2000
