@@ -66,12 +66,13 @@ def _tf_idf(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> tuple[
     return features, values / (np.linalg.norm(values) or 1)
 
 
-def sampled_by(docs: DataFrame, label: str, size: int) -> DataFrame:
+def sampled_by(docs: DataFrame, label: str, size: int, counted: DataFrame | None = None) -> DataFrame:
     """About ``size`` rows of each label chosen by a hash of the id, all rows of a label that has no more.
 
-    ``one_in`` tells how many rows each chosen one stands for.
+    ``one_in`` tells how many rows each chosen one stands for.  Where the chosen rows are
+    joined to others later, ``counted`` has the rows of the whole join.
     """
-    shares = docs.groupBy(label).agg(F.greatest(F.floor(F.count(F.lit(1)) / size), F.lit(1)).alias("one_in"))
+    shares = (docs if counted is None else counted).groupBy(label).agg(F.greatest(F.floor(F.count(F.lit(1)) / size), F.lit(1)).alias("one_in"))
     chosen = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.col("one_in")) == 0
     return docs.join(F.broadcast(shares), label).where(chosen)
 

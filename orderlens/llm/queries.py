@@ -105,7 +105,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of each document; every third is held out from learning."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     labels = read(spark, data_dir, "labels").where(fold("doc_id", 3) != 1).select("doc_id", "toxic")
-    model = toxicity.fit_toxicity_model(docs, docs.join(labels, "doc_id"))
+    model = toxicity.fit_toxicity_model(docs, labels)
     scored = docs.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), toxicity.toxicity_of(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.bpe import RecentCache
 from orderlens.llm.ftrl import Penalties, fit, temperature
 from orderlens.llm.language import sampled_by
+from orderlens.llm.stored import stored
 
 #: Letters that a sign may stand for, the usual one first.
 LOOKALIKES = {
@@ -184,7 +185,10 @@ class ToxicityModel:
 def fit_toxicity_model(
     docs: DataFrame, labelled: DataFrame, per_label: int = 5000, penalties: Penalties = Penalties(rate=0.3, l1=1.0, passes=3)
 ) -> ToxicityModel:
-    """Count letters over all ``docs``; learn weights from rows (doc_id, text, toxic), about ``per_label`` of each label."""
+    """Count letters over all ``docs``; learn weights from those ``labelled`` (doc_id, toxic), about ``per_label`` of each label.
+
+    Labels are chosen before they meet the texts, so texts are not shuffled.
+    """
     counts = trigram_counts(docs)
     restored = RestoredWords(Restorer(counts))
 
@@ -193,8 +197,10 @@ def fit_toxicity_model(
         found = [{f for w in restored.of(t or "") for f in word_features(w)} for t in texts.to_pylist()]
         return pa.array([sorted(f) for f in found], pa.list_(pa.int32()))
 
-    known = labelled.where(F.col("toxic").isNotNull()).withColumn("toxic", (F.col("toxic") > 0).cast("int"))
-    rows = sampled_by(known, "toxic", per_label).select("doc_id", "toxic", "one_in", features(F.col("text")).alias("f")).toArrow().sort_by("doc_id")
+    known = labelled.where(F.col("toxic").isNotNull()).select("doc_id", (F.col("toxic") > 0).cast("int").alias("toxic"))
+    chosen = stored(sampled_by(known, "toxic", per_label, counted=docs.select("doc_id").join(known, "doc_id")))
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id")
+    rows = texts.select("doc_id", "toxic", "one_in", features(F.col("text")).alias("f")).toArrow().sort_by("doc_id")
     labels, one_in = rows["toxic"].to_numpy(), rows["one_in"].to_numpy()
     if len(set(labels.tolist())) < 2:
         return ToxicityModel(counts, np.zeros(0, int), np.zeros(0), 0.0, 1.0)

@@ -4,6 +4,7 @@ import time
 import pytest
 
 from orderlens.llm import toxicity
+from orderlens.llm.language import sampled_by
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +47,17 @@ def test_rare_toxic_texts_are_learned_from_a_small_sample(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
     rare = toxicity.fit_toxicity_model(docs, docs, per_label=200)
     assert rare.score("the river is fine blockhead") > 0.3 > 0.01 > rare.score("the river is fine today")
+
+
+def test_labels_are_chosen_before_they_meet_the_texts(spark):
+    # texts and labels are made up for the test
+    rng = random.Random(8)
+    plain = ["the", "weather", "is", "fine", "today", "walk", "garden", "tree", "river", "stone"]
+    rows = [(i, " ".join(rng.choices(plain, k=8) + ["blockhead"] * (i % 3 == 0))) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 3 = 0) AS toxic")
+    fitted = toxicity.fit_toxicity_model(docs, labels)
+    assert fitted.score("the river is fine blockhead") > 0.7 > 0.3 > fitted.score("the river is fine today")
+    # a document listed twice counts twice
+    chosen = sampled_by(labels, "toxic", 50, counted=docs.unionByName(docs).join(labels, "doc_id"))
+    assert {(r.toxic, r.one_in) for r in chosen.collect()} == {(1, 8), (0, 16)}
