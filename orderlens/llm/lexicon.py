@@ -88,6 +88,9 @@ class Transducer:
             final[place[state]] = accepts
         starts = np.cumsum([0, *(len(entries[w]) for w in words)])
         ids = np.array([i for w in words for i in entries[w]], "<u4")
+        # every key of a walk fits the type of the edges, also one that is no edge
+        edges = edges.astype(np.min_scalar_type(len(states) << 8))
+        targets, skipped, starts = (n.astype(np.min_scalar_type(n.max(initial=0))) for n in (targets, skipped, starts))
         return cls(dict(zip(cls.PARTS, (edges, targets, skipped, final, starts, ids), strict=True)))
 
     def save(self, folder: str) -> None:
@@ -107,7 +110,8 @@ class Transducer:
         active = np.flatnonzero(lengths)
         step = 0
         while len(active) and len(self.edges):
-            key = state[active] << 8 | text[begins[active] + step]
+            # with another type, every search would convert all edges
+            key = (state[active] << 8 | text[begins[active] + step]).astype(self.edges.dtype)
             edge = np.minimum(np.searchsorted(self.edges, key), len(self.edges) - 1)
             known = self.edges[edge] == key
             state[active[~known]] = -1

@@ -45,6 +45,15 @@ def test_transducer_shares_suffixes_and_knows_only_its_words():
     assert len(built.final) < 18
 
 
+def test_transducer_stores_small_numbers():
+    rng = random.Random(5)
+    words = {"".join(rng.choices("abcdefgh", k=rng.randint(1, 9))).encode(): [i, i + 1] for i in range(3000)}
+    built = lexicon.Transducer.compile(words)
+    assert all(getattr(built, part).itemsize <= 4 for part in built.PARTS)
+    assert [x.tolist() for x in built.lookup(list(words))] == list(words.values())
+    assert built.lookup([w + b"\xff" for w in words]) == [None] * len(words)
+
+
 def test_packing_places_every_token_once(spark, tokenizer_dir, odd_texts):
     path = f"{tokenizer_dir}/byte_bpe_50k.json"
     exact = Tokenizer.from_file(path)
